@@ -62,3 +62,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint(eager=True)
+
+
+def ship_by_value(*modules) -> None:
+    """Serialise these modules' functions with the tasks that use them.
+
+    Python tasks (``mapInArrow``, ``applyInPandas``) then run on executors whether or not the
+    package is installed there; an installed copy is simply not needed.
+    """
+    from pyspark import cloudpickle
+
+    for module in modules:
+        try:
+            cloudpickle.register_pickle_by_value(module)
+        except ValueError:
+            pass
