@@ -87,6 +87,8 @@ _PIECE_FIELDS = [
     T.StructField("encoding", T.StringType()),
     T.StructField("payload", T.BinaryType()),
     T.StructField("error", T.StringType()),
+    # Bytes before inflation, kept for error rows and gzip records (dead letters need them).
+    T.StructField("source", T.BinaryType()),
 ]
 
 
@@ -119,6 +121,7 @@ def _unbundle_rows(batches, keep: list[str], inflate: bool, nested: bool, limit:
                 easy.column("kind") if inflate else pa.nulls(n_easy, pa.string()),
                 pc.if_else(failed, pa.scalar(None, pa.binary()), easy.column("data").cast(pa.binary())),
                 easy.column("error"),
+                pa.nulls(n_easy, pa.binary()),
             ]
             if not inflate:
                 labels = pc.if_else(failed, pa.scalar(None, pa.string()), pa.scalar("plain"))
@@ -128,9 +131,9 @@ def _unbundle_rows(batches, keep: list[str], inflate: bool, nested: bool, limit:
         if not hard.num_rows:
             continue
         rows = {c: [] for c in keep}
-        agg_index, is_agg, enc, payload, error = [], [], [], [], []
+        agg_index, is_agg, enc, payload, error, source = [], [], [], [], [], []
 
-        def emit(src_row, i, a, e, p, err):
+        def emit(src_row, i, a, e, p, err, src=None):
             for c in keep:
                 rows[c].append(src_row[c])
             agg_index.append(i)
@@ -138,6 +141,7 @@ def _unbundle_rows(batches, keep: list[str], inflate: bool, nested: bool, limit:
             enc.append(e)
             payload.append(p)
             error.append(err)
+            source.append(src if (err is not None or e == "gzip") else None)
 
         for row in hard.to_pylist():
             data = row["data"]
@@ -146,7 +150,7 @@ def _unbundle_rows(batches, keep: list[str], inflate: bool, nested: bool, limit:
                 try:
                     pieces = codecs.aggregate_records(body)
                 except codecs.CodecError as exc:
-                    emit(row, None, True, None, None, f"deaggregate: broken aggregate body: {exc}")
+                    emit(row, None, True, None, None, f"deaggregate: broken aggregate body: {exc}", data)
                     continue
                 for i, piece in enumerate(pieces):
                     if not inflate:
@@ -154,18 +158,18 @@ def _unbundle_rows(batches, keep: list[str], inflate: bool, nested: bool, limit:
                         continue
                     label = codecs.encoding_of(piece)
                     if label == "gzip" and not nested:
-                        emit(row, i, True, label, piece, None)
+                        emit(row, i, True, label, piece, None, piece)
                         continue
                     try:
-                        emit(row, i, True, label, codecs.inflate(piece, label, limit), None)
+                        emit(row, i, True, label, codecs.inflate(piece, label, limit), None, piece)
                     except codecs.CodecError as exc:
-                        emit(row, i, True, label, None, f"decompress: {label}: {exc}")
+                        emit(row, i, True, label, None, f"decompress: {label}: {exc}", piece)
             else:
                 label = row["kind"]
                 try:
-                    emit(row, 0, False, label, codecs.inflate(data, label, limit), None)
+                    emit(row, 0, False, label, codecs.inflate(data, label, limit), None, data)
                 except codecs.CodecError as exc:
-                    emit(row, 0, False, label, None, f"decompress: {label}: {exc}")
+                    emit(row, 0, False, label, None, f"decompress: {label}: {exc}", data)
         arrays = [pa.array(rows[c], type=hard.schema.field(c).type) for c in keep]
         arrays += [
             pa.array(agg_index, pa.int32()),
@@ -173,6 +177,7 @@ def _unbundle_rows(batches, keep: list[str], inflate: bool, nested: bool, limit:
             pa.array(enc, pa.string()),
             pa.array(payload, pa.binary()),
             pa.array(error, pa.string()),
+            pa.array(source, pa.binary()),
         ]
         yield pa.RecordBatch.from_arrays(arrays, names=keep + [f.name for f in _PIECE_FIELDS])
 
@@ -327,7 +332,7 @@ def _bundle_events(payload_text: str, df: DataFrame) -> DataFrame:
 
 
 def split_records(normalized: DataFrame, nested_bundles: bool = True, keep: list[str] | None = None,
-                  limit: int = codecs.DEFAULT_MAX_INFLATED) -> DataFrame:
+                  limit: int = codecs.DEFAULT_MAX_INFLATED, failed_bytes: bool = False) -> DataFrame:
     """Whole unbundling: one row per log message (``message`` as bytes) or one error row.
 
     gzip payloads must be bundles; each event is attributed and rendered as a syslog line.
@@ -351,21 +356,23 @@ def split_records(normalized: DataFrame, nested_bundles: bool = True, keep: list
         who = attribution(group, stream, message)
         return render_line(ts, who["hostname"], who["programname"], message).cast("binary")
 
+    no_bytes = F.lit(None).cast("binary")
     one = F.array(
-        F.struct(F.lit(0).alias("msg_index"), F.col("payload").alias("message"), F.col("error").alias("error"))
+        F.struct(F.lit(0).alias("msg_index"), F.col("payload").alias("message"), F.col("error").alias("error"),
+                 no_bytes.alias("failed"))
     )
     bundle_rows = F.transform(
         b["events"],
         lambda e, i: F.struct(i.cast("int").alias("msg_index"), event_line(e).alias("message"),
-                              F.lit(None).cast("string").alias("error")),
+                              F.lit(None).cast("string").alias("error"), no_bytes.alias("failed")),
     )
     bundle_error = F.array(
         F.struct(F.lit(None).cast("int").alias("msg_index"), F.lit(None).cast("binary").alias("message"),
-                 F.lit("split: gzip payload is not a log bundle").alias("error"))
+                 F.lit("split: gzip payload is not a log bundle").alias("error"), F.col("source").alias("failed"))
     )
     failed = F.array(
         F.struct(F.lit(None).cast("int").alias("msg_index"), F.lit(None).cast("binary").alias("message"),
-                 F.col("error").alias("error"))
+                 F.col("error").alias("error"), F.col("source").alias("failed"))
     )
     messages = (
         F.when(F.col("error").isNotNull(), failed)
@@ -374,7 +381,8 @@ def split_records(normalized: DataFrame, nested_bundles: bool = True, keep: list
         .otherwise(one)
     )
     rows = staged.select(*keep, "agg_index", "encoding", F.explode(messages).alias("m"))
+    extra = [F.col("m.failed").alias("failed_bytes")] if failed_bytes else []
     return rows.select(
         *keep, "agg_index", F.col("m.msg_index").alias("msg_index"), "encoding",
-        F.col("m.message").alias("message"), F.col("m.error").alias("error"),
+        F.col("m.message").alias("message"), F.col("m.error").alias("error"), *extra,
     )
