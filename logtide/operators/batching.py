@@ -120,6 +120,7 @@ def pack_batches(
     max_bytes: int = DEFAULT_MAX_BYTES,
     gap_seconds: float | None = None,
     partitions: int | None = None,
+    order: list[str] | None = None,
 ) -> DataFrame:
     """Assign ``batch_no`` and ``idx`` to fanned-out rows under the count, byte and idle limits.
 
@@ -128,7 +129,7 @@ def pack_batches(
     """
     rows = with_order(fanned)
     rows = (rows.repartition(partitions, "shard_id", "tag") if partitions else rows.repartition("shard_id", "tag"))
-    rows = rows.sortWithinPartitions("shard_id", "tag", *ORDER)
+    rows = rows.sortWithinPartitions("shard_id", "tag", *(order or ORDER))
     schema = T.StructType(
         list(rows.schema.fields)
         + [T.StructField("batch_no", T.LongType()), T.StructField("idx", T.IntegerType())]

@@ -48,6 +48,9 @@ def read_records(
     if not streaming:
         return spark.read.schema(RECORD_SCHEMA).format(fmt).load(path).select(*RECORD_COLUMNS)
     reader = spark.readStream.schema(RECORD_SCHEMA).format(fmt)
+    path, name = stream_location(spark, path)
+    if name is not None:
+        reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if max_bytes_per_trigger is not None:
@@ -55,6 +58,16 @@ def read_records(
     return reader.load(path).select(*RECORD_COLUMNS)
 
 
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A file stream source watches a folder: for a single file, its folder and its name."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile():
+        return hadoop_path.getParent().toString(), hadoop_path.getName()
+    return path, None
+
+
 def record_error(seq_ok, b64_ok):
     return F.when(~seq_ok, F.lit("normalize: sequence number is not a decimal integer")).when(
         ~b64_ok, F.lit("normalize: data is not standard base64")
