@@ -31,7 +31,21 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one stored Parquet table ``<base>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(base, f"{name}.parquet"))
+    return spread(spark.read.parquet(os.path.join(base, f"{name}.parquet")))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core even when a scan yields few splits.
+
+    A small file stored as one or two row groups scans as one or two tasks, leaving the CPU-heavy
+    parse stages on a few cores. When the scan has fewer partitions than the default
+    parallelism it is spread round-robin; large inputs already have many more splits than
+    cores and pass unchanged, without a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def checkpoint_root(spark: SparkSession) -> str:

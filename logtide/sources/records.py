@@ -46,7 +46,7 @@ def read_records(
     """
     session.prepare(spark)
     if not streaming:
-        return spark.read.schema(RECORD_SCHEMA).format(fmt).load(path).select(*RECORD_COLUMNS)
+        return session.spread(spark.read.schema(RECORD_SCHEMA).format(fmt).load(path).select(*RECORD_COLUMNS))
     reader = spark.readStream.schema(RECORD_SCHEMA).format(fmt)
     path, name = stream_location(spark, path)
     if name is not None:
