@@ -147,11 +147,34 @@ def oversize(fanned: DataFrame, max_bytes: int) -> Column:
     return F.col("bytes") > F.lit(max_bytes)
 
 
+# A (shard, tag) with at most this many rows is packed by one task in a single streaming pass;
+# a larger one switches the whole job to the chunked parallel packer.
+GROUP_ROWS_PER_TASK = 2_000_000
+
+
+def pack_batches_auto(
+    fanned: DataFrame, max_count: int = DEFAULT_MAX_COUNT, max_bytes: int = DEFAULT_MAX_BYTES,
+    chunks: int | None = None, order: list[str] | None = None, group_rows_per_task: int = GROUP_ROWS_PER_TASK,
+) -> DataFrame:
+    """Exact packing, choosing the plan by the largest (shard, tag).
+
+    One small aggregation (combined map-side) measures the largest group. If it fits one task
+    the rows take a single shuffle and a streaming pass; otherwise (or when ``chunks`` is given)
+    the chunked packer splits every group across tasks.
+    """
+    if chunks is None:
+        largest = fanned.groupBy("shard_id", "tag").count().agg(F.max("count")).first()[0]
+        if largest is None or largest <= group_rows_per_task:
+            return pack_batches(fanned, max_count, max_bytes, order=order)
+    return pack_batches_parallel(fanned, max_count, max_bytes, chunks, order=order)
+
+
 def bounded_batches(
-    fanned: DataFrame, max_count: int = DEFAULT_MAX_COUNT, max_bytes: int = DEFAULT_MAX_BYTES
+    fanned: DataFrame, max_count: int = DEFAULT_MAX_COUNT, max_bytes: int = DEFAULT_MAX_BYTES,
+    chunks: int | None = None,
 ) -> DataFrame:
     """Pack each shard's rows per tag into batches under both limits (over-size rows removed)."""
-    return pack_batches(fanned.where(~oversize(fanned, max_bytes)), max_count, max_bytes)
+    return pack_batches_auto(fanned.where(~oversize(fanned, max_bytes)), max_count, max_bytes, chunks)
 
 
 def idle_batches(fanned: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS) -> DataFrame:
@@ -169,3 +192,216 @@ def idle_batches(fanned: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS) ->
     return numbered.withColumn("idx", (F.row_number().over(in_batch) - 1).cast("int")).drop(
         "__start", "pos_len", "pos_seq", "pos_sub"
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Parallel packing under count and byte limits
+#
+# Greedy packing is sequential within a (shard, tag), but its state at any point is only the
+# open batch (rows and bytes). Rows are range-partitioned into chunks in stream order, so a
+# hot (shard, tag) spans many chunks. Each chunk is summarised by how a batch that is open when
+# the chunk starts would end: the first boundary inside the chunk depends on the entry state
+# only through which of the chunk's first ``max_count`` rows overflows, and after that boundary
+# packing restarts fresh. Composing those small summaries per group gives every chunk its
+# entry state; all chunks are then packed in parallel.
+
+
+def _chunk_summaries(batches, max_count: int, max_bytes: int):
+    """Per (chunk, shard, tag) run: row count, total bytes, prefix bytes of the first rows, and
+    the outcome of packing afresh from each of the first ``max_count`` rows to the run's end."""
+    import numpy as np
+    import pyarrow as pa
+
+    runs: dict = {}
+    order: list = []
+    for batch in batches:
+        chunk = batch.column("chunk").to_pylist()
+        shard = batch.column("shard_id").to_pylist()
+        tag = batch.column("tag").to_pylist()
+        nbytes = batch.column("bytes").to_numpy(zero_copy_only=False).astype(np.int64)
+        for i in range(batch.num_rows):
+            key = (chunk[i], shard[i], tag[i])
+            if key not in runs:
+                runs[key] = []
+                order.append(key)
+            runs[key].append(int(nbytes[i]))
+    out = {k: [] for k in ("chunk", "shard_id", "tag", "n", "total", "prefix", "f_count", "f_bytes", "f_starts")}
+    for key in order:
+        sizes = np.asarray(runs.pop(key), dtype=np.int64)
+        n = len(sizes)
+        prefix = np.zeros(n + 1, dtype=np.int64)
+        np.cumsum(sizes, out=prefix[1:])
+        overflow = np.searchsorted(prefix, prefix[:-1] + max_bytes, side="right") - 1
+        nxt = np.minimum(np.arange(n) + max_count, overflow)
+        f_count = np.empty(n, dtype=np.int64)
+        f_bytes = np.empty(n, dtype=np.int64)
+        f_starts = np.empty(n, dtype=np.int64)
+        for j in range(n - 1, -1, -1):
+            k = nxt[j]
+            if k >= n:
+                f_count[j], f_bytes[j], f_starts[j] = n - j, prefix[n] - prefix[j], 1
+            else:
+                f_count[j], f_bytes[j], f_starts[j] = f_count[k], f_bytes[k], f_starts[k] + 1
+        w = min(n, max_count)
+        out["chunk"].append(key[0])
+        out["shard_id"].append(key[1])
+        out["tag"].append(key[2])
+        out["n"].append(n)
+        out["total"].append(int(prefix[n]))
+        out["prefix"].append(prefix[: w + 1].tolist())
+        out["f_count"].append(f_count[:w].tolist())
+        out["f_bytes"].append(f_bytes[:w].tolist())
+        out["f_starts"].append(f_starts[:w].tolist())
+    if out["chunk"]:
+        yield pa.RecordBatch.from_pydict(out, schema=_arrow_summary_schema())
+
+
+def _compose(max_count: int, max_bytes: int):
+    """applyInPandas body per (shard, tag): each run's entry state from its predecessors."""
+    import numpy as np
+    import pandas as pd
+
+    def fn(pdf):
+        pdf = pdf.sort_values("chunk")
+        state = None
+        starts = 0
+        entry_count, entry_bytes, entry_batch = [], [], []
+        for row in pdf.itertuples(index=False):
+            n = int(row.n)
+            if state is None:
+                entry_count.append(0)
+                entry_bytes.append(0)
+                entry_batch.append(-1)
+                j = 0
+            else:
+                c, s = state
+                entry_count.append(c)
+                entry_bytes.append(s)
+                entry_batch.append(starts - 1)
+                prefix = np.asarray(row.prefix, dtype=np.int64)
+                t = int(np.searchsorted(prefix, max_bytes - s, side="right"))
+                over = t - 1 if t < len(prefix) else n + max_count
+                j = min(max_count - c, over)
+                if j >= n:
+                    state = (c + n, s + int(row.total))
+                    continue
+            state = (int(row.f_count[j]), int(row.f_bytes[j]))
+            starts += int(row.f_starts[j])
+        return pd.DataFrame(
+            {
+                "chunk": pdf["chunk"].to_numpy(),
+                "shard_id": pdf["shard_id"].to_numpy(),
+                "tag": pdf["tag"].to_numpy(),
+                "entry_count": entry_count,
+                "entry_bytes": entry_bytes,
+                "entry_batch": entry_batch,
+            }
+        )
+
+    return fn
+
+
+def _assign(batches, max_count: int, max_bytes: int):
+    """Pack each run from its entry state; rows arrive sorted by (chunk, shard, tag, order)."""
+    import numpy as np
+    import pyarrow as pa
+
+    key = None
+    count = size = batch_no = 0
+    for batch in batches:
+        chunk = batch.column("chunk").to_pylist()
+        shard = batch.column("shard_id").to_pylist()
+        tag = batch.column("tag").to_pylist()
+        nbytes = batch.column("bytes").to_numpy(zero_copy_only=False)
+        e_count = batch.column("entry_count").to_pylist()
+        e_bytes = batch.column("entry_bytes").to_pylist()
+        e_batch = batch.column("entry_batch").to_pylist()
+        n = batch.num_rows
+        out_batch = np.empty(n, dtype=np.int64)
+        out_idx = np.empty(n, dtype=np.int32)
+        for i in range(n):
+            k = (chunk[i], shard[i], tag[i])
+            if k != key:
+                key, count, size, batch_no = k, e_count[i], e_bytes[i], e_batch[i]
+            b = int(nbytes[i])
+            if batch_no < 0:
+                batch_no, count, size = 0, 0, 0
+            elif count >= max_count or size + b > max_bytes:
+                batch_no, count, size = batch_no + 1, 0, 0
+            out_batch[i] = batch_no
+            out_idx[i] = count
+            count += 1
+            size += b
+        yield batch.append_column("batch_no", pa.array(out_batch)).append_column("idx", pa.array(out_idx))
+
+
+_SUMMARY_FIELDS = [
+    ("chunk", T.IntegerType()), ("shard_id", T.StringType()), ("tag", T.StringType()), ("n", T.LongType()),
+    ("total", T.LongType()), ("prefix", T.ArrayType(T.LongType())), ("f_count", T.ArrayType(T.LongType())),
+    ("f_bytes", T.ArrayType(T.LongType())), ("f_starts", T.ArrayType(T.LongType())),
+]
+SUMMARY_SCHEMA = T.StructType([T.StructField(n, t) for n, t in _SUMMARY_FIELDS])
+
+
+def _arrow_summary_schema():
+    import pyarrow as pa
+
+    return pa.schema([
+        ("chunk", pa.int32()), ("shard_id", pa.string()), ("tag", pa.string()), ("n", pa.int64()),
+        ("total", pa.int64()), ("prefix", pa.list_(pa.int64())), ("f_count", pa.list_(pa.int64())),
+        ("f_bytes", pa.list_(pa.int64())), ("f_starts", pa.list_(pa.int64())),
+    ])
+
+
+ENTRY_SCHEMA = "chunk int, shard_id string, tag string, entry_count long, entry_bytes long, entry_batch long"
+# Entry tables up to this many runs are broadcast to the packing pass (one small row per run).
+BROADCAST_RUNS = 2_000_000
+
+
+def pack_batches_parallel(
+    fanned: DataFrame,
+    max_count: int = DEFAULT_MAX_COUNT,
+    max_bytes: int = DEFAULT_MAX_BYTES,
+    chunks: int | None = None,
+    order: list[str] | None = None,
+) -> DataFrame:
+    """Exact greedy packing under count and byte limits, parallel within every (shard, tag).
+
+    Rows above ``max_bytes`` must already be removed. One range shuffle places rows into
+    ``chunks`` contiguous, sorted chunks (materialised in the checkpoint folder so the chunk ids
+    are fixed); chunk summaries and their per-group composition are small, and the final
+    packing pass runs on every chunk at once.
+    """
+    spark = fanned.sparkSession
+    order = order or ORDER
+    chunks = chunks or max(spark.sparkContext.defaultParallelism,
+                           int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows = with_order(fanned)
+    ranged = rows.repartitionByRange(chunks, "shard_id", "tag", *order).sortWithinPartitions(
+        "shard_id", "tag", *order
+    )
+    ranged = session.cut_lineage(ranged.withColumn("chunk", F.spark_partition_id()))
+    session.ship_by_value(sys.modules[__name__])
+
+    def summarise(batches):
+        return _chunk_summaries(batches, max_count, max_bytes)
+
+    summaries = ranged.select("chunk", "shard_id", "tag", "bytes").mapInArrow(summarise, SUMMARY_SCHEMA)
+    entries = summaries.groupBy("shard_id", "tag").applyInPandas(_compose(max_count, max_bytes), ENTRY_SCHEMA)
+    entries = session.cut_lineage(entries)
+    keys = ["chunk", "shard_id", "tag"]
+    if entries.count() <= BROADCAST_RUNS:
+        # A broadcast join keeps the chunked rows where and in the order they are.
+        joined = ranged.join(F.broadcast(entries), keys)
+    else:
+        joined = ranged.join(entries, keys).repartition("chunk")
+    joined = joined.sortWithinPartitions("chunk", "shard_id", "tag", *order)
+    schema = T.StructType(
+        list(joined.schema.fields) + [T.StructField("batch_no", T.LongType()), T.StructField("idx", T.IntegerType())]
+    )
+
+    def run(batches):
+        return _assign(batches, max_count, max_bytes)
+
+    packed = joined.mapInArrow(run, schema)
+    return packed.drop("pos_len", "pos_seq", "pos_sub", "chunk", "entry_count", "entry_bytes", "entry_batch")

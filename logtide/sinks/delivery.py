@@ -78,13 +78,16 @@ def send_batches(packed: DataFrame, sender=None, epoch: int = 0, presorted: bool
     """Call ``sender`` once per batch of ``packed`` rows; add each row's ``status``.
 
     ``packed`` carries shard_id, tag, batch_no, idx and message. Unless ``presorted`` (rows of
-    a (shard_id, tag) already together and in batch order, as packing leaves them), rows are
-    brought together by one shuffle and sorted by batch and index within partitions.
+    each batch already together and in order), rows shuffle once on (shard_id, tag, batch_no)
+    and sort by index: a batch is at most ``max_count`` rows, so a hot tag's batches spread
+    over many tasks.
     """
     sender = sender or AlwaysSucceeds()
     rows = packed
     if not presorted:
-        rows = rows.repartition("shard_id", "tag").sortWithinPartitions("shard_id", "tag", "batch_no", "idx")
+        rows = rows.repartition("shard_id", "tag", "batch_no").sortWithinPartitions(
+            "shard_id", "tag", "batch_no", "idx"
+        )
     schema = T.StructType(list(rows.schema.fields) + [T.StructField("status", T.StringType())])
     session.ship_by_value(sys.modules[__name__])
 

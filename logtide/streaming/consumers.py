@@ -252,8 +252,8 @@ def consume_batch(batch: DataFrame, epoch: int, paths: dict[str, str], router=ex
             F.col("delivered").alias("message"),
         ).withColumn("bytes", F.octet_length("message").cast("int"))
         too_big = F.col("bytes") > max_bytes
-        packed = B.pack_batches(fanned.where(~too_big), max_count, max_bytes, order=CONSUMER_ORDER)
-        sent = D.send_batches(packed, sender, epoch, presorted=True).persist()
+        packed = B.pack_batches_auto(fanned.where(~too_big), max_count, max_bytes, order=CONSUMER_ORDER)
+        sent = D.send_batches(packed, sender, epoch).persist()
         D.write_epoch_by_tag(
             sent.select("tag", "batch_no", "idx", *LINEAGE, "agg_index", "msg_index", "message"), paths["by_tag"], epoch
         )

@@ -122,3 +122,24 @@ def test_deliver_with_partial_failure_marks_listed_messages_dead(spark, sf001):
     batches_n = delivery.bounded_batches(spark, sf001).select("shard_id", "tag", "batch_no").distinct().count()
     assert sent_partial == counts["sent"] - batches_n
     assert dead_partial == counts.get("dead", 0) + batches_n
+
+
+def test_parallel_packing_with_many_chunks_per_group_matches_brute_force(spark, sf001):
+    fan_df = delivery._fanned(spark, sf001)
+    fan = [r.asDict() for r in fan_df.collect()]
+    for chunks, max_count, max_bytes in [(37, 3, 2000), (64, 500, 4 * 1024 * 1024), (5, 7, 900)]:
+        packed = B.bounded_batches(fan_df, max_count, max_bytes, chunks=chunks).collect()
+        have = {(r.shard_id, r.sequence_number, r.sub_sequence_number, r.msg_index, r.tag_index): (r.batch_no, r.idx)
+                for r in packed}
+        assert have == brute_force(fan, max_count, max_bytes)
+
+
+def test_one_hot_group_is_split_across_chunks(spark):
+    rows = [(i, "hot", (i * 7919) % 13 + 1, i) for i in range(1, 2001)]
+    df = fanned(spark, rows)
+    packed = B.bounded_batches(df, max_count=9, max_bytes=40, chunks=16).collect()
+    want = brute_force([{"shard_id": "s", "tag": "hot", "sequence_number": str(s), "sub_sequence_number": 0,
+                         "msg_index": 0, "tag_index": 0, "bytes": b} for s, _, b, _ in rows], 9, 40)
+    have = {(r.shard_id, r.sequence_number, r.sub_sequence_number, r.msg_index, r.tag_index): (r.batch_no, r.idx)
+            for r in packed}
+    assert have == want
