@@ -177,21 +177,34 @@ def bounded_batches(
     return pack_batches_auto(fanned.where(~oversize(fanned, max_bytes)), max_count, max_bytes, chunks)
 
 
-def idle_batches(fanned: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS) -> DataFrame:
+def idle_batches(fanned: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS, chunks: int | None = None) -> DataFrame:
     """A new batch starts when a row arrives at least ``gap_seconds`` after the previous one.
 
-    No count or byte limit: the previous row comes from ``lag`` and batch numbers are a running
-    sum of batch starts, both native window functions per (shard_id, tag).
+    No count or byte limit. The previous arrival, the running count of batch starts and each
+    row's distance from its batch's first row are running aggregates in stream order per
+    (shard_id, tag), computed with :func:`logtide.functions.ordered.running`, which splits a hot
+    group into chunks.
     """
+    from logtide.functions import ordered as O
+
+    group = ["shard_id", "tag"]
     rows = with_order(fanned)
-    order = Window.partitionBy("shard_id", "tag").orderBy(*ORDER)
-    gap = F.unix_micros("arrival_ts") - F.unix_micros(F.lag("arrival_ts").over(order))
-    starts = rows.withColumn("__start", F.coalesce(gap >= int(round(gap_seconds * 1_000_000)), F.lit(False)).cast("int"))
-    numbered = starts.withColumn("batch_no", F.sum("__start").over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint"))
-    in_batch = Window.partitionBy("shard_id", "tag", "batch_no").orderBy(*ORDER)
-    return numbered.withColumn("idx", (F.row_number().over(in_batch) - 1).cast("int")).drop(
-        "__start", "pos_len", "pos_seq", "pos_sub"
+    first = O.running(rows, group, ORDER, [O.Scan("__prev", "previous", F.col("arrival_ts")),
+                                           O.Scan("__rank", "rank")], chunks)
+    gap = F.unix_micros("arrival_ts") - F.unix_micros("__prev")
+    first = first.withColumn("__start", F.coalesce(gap >= int(round(gap_seconds * 1_000_000)), F.lit(False)))
+    second = O.running(
+        first, group, ORDER,
+        [O.Scan("batch_no", "sum", F.col("__start").cast("long")),
+         O.Scan("__start_rank", "max", F.when(F.col("__start"), F.col("__rank")))],
+        chunks,
     )
+    return second.withColumns(
+        {
+            "batch_no": F.col("batch_no").cast("bigint"),
+            "idx": (F.col("__rank") - F.coalesce(F.col("__start_rank"), F.lit(0))).cast("int"),
+        }
+    ).drop("__prev", "__rank", "__start", "__start_rank", "pos_len", "pos_seq", "pos_sub")
 
 
 # ---------------------------------------------------------------------------------------------

@@ -44,9 +44,10 @@ def bounded_batches(
     return packed.select(*PACKED_COLUMNS, "bytes")
 
 
-def idle_batches(spark: SparkSession, base: str, gap_seconds: float = B.DEFAULT_GAP_SECONDS) -> DataFrame:
+def idle_batches(spark: SparkSession, base: str, gap_seconds: float = B.DEFAULT_GAP_SECONDS,
+                 chunks: int | None = None) -> DataFrame:
     """Batches closed by a quiet period of at least ``gap_seconds`` between arrivals."""
-    return B.idle_batches(_fanned(spark, base), gap_seconds).select(*PACKED_COLUMNS)
+    return B.idle_batches(_fanned(spark, base), gap_seconds, chunks).select(*PACKED_COLUMNS)
 
 
 def batch_size_profile(spark: SparkSession, base: str) -> DataFrame:

@@ -195,7 +195,108 @@ SELECT shard_id, tag, CAST(batch_no AS BIGINT) AS batch_no,
 FROM numbered
 """
 
+def _greater(a: str, b: str) -> str:
+    """SQL for: position a (canon, sub columns prefixed by alias) is after position b."""
+    return (f"(length({a}.canon) > length({b}.canon) OR (length({a}.canon) = length({b}.canon) AND "
+            f"({a}.canon > {b}.canon OR ({a}.canon = {b}.canon AND {a}.sub_sequence_number > {b}.sub_sequence_number))))")
+
+
+_STARTS = """
+cp AS (
+  SELECT *,
+         regexp_full_match(coalesce(sequence_number, ''), '[0-9]+') AND sub_sequence_number IS NOT NULL AS valid,
+         CASE WHEN ltrim(sequence_number, '0') = '' THEN '0' ELSE ltrim(sequence_number, '0') END AS canon
+  FROM shard_checkpoints),
+starts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY shard_id ORDER BY checkpointed_at DESC, valid DESC,
+                                 CASE WHEN valid THEN length(canon) END DESC, CASE WHEN valid THEN canon END DESC,
+                                 sub_sequence_number DESC) AS k
+    FROM cp) WHERE k = 1)
+"""
+
+# Records strictly after each shard's latest checkpoint, plus records without a valid position.
+RECORDS_AFTER_CHECKPOINT = "WITH " + _POSITIONS + "," + _STARTS + f"""
+SELECT r.shard_id, r.sequence_number, r.sub_sequence_number, r.partition_key, r.data, r.arrival_ts
+FROM positioned r LEFT JOIN starts s ON r.shard_id = s.shard_id
+WHERE s.shard_id IS NULL OR NOT s.valid OR NOT r.valid OR {_greater('r', 's')}
+"""
+
+_CLEAN = """
+clean AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY shard_id, canon, sub_sequence_number
+                                 ORDER BY arrival_ts, data, sequence_number) AS rn
+    FROM positioned WHERE valid) WHERE rn = 1)
+"""
+
+# Distinct positions and their base64 bytes after each shard's latest checkpoint.
+CHECKPOINT_LAG = "WITH " + _POSITIONS + "," + _STARTS + "," + _CLEAN + f""",
+behind AS (
+  SELECT c.shard_id, count(*) AS records_behind, sum(length(c.data)) AS bytes_behind
+  FROM clean c LEFT JOIN starts s ON c.shard_id = s.shard_id
+  WHERE s.shard_id IS NULL OR NOT s.valid OR {_greater('c', 's')}
+  GROUP BY c.shard_id)
+SELECT sh.shard_id, s.sequence_number AS checkpoint_seq, CAST(coalesce(b.records_behind, 0) AS BIGINT) AS records_behind,
+       CAST(coalesce(b.bytes_behind, 0) AS BIGINT) AS bytes_behind
+FROM (SELECT DISTINCT shard_id FROM stream_records) sh
+LEFT JOIN starts s ON sh.shard_id = s.shard_id LEFT JOIN behind b ON sh.shard_id = b.shard_id
+"""
+
+# Records that arrived at least 60 s before some record placed ahead of them.
+OUT_OF_ORDER_ARRIVALS = "WITH " + _POSITIONS + "," + _CLEAN + """,
+ahead AS (
+  SELECT shard_id, canon, sub_sequence_number, arrival_ts,
+         max(arrival_ts) OVER (PARTITION BY shard_id ORDER BY length(canon), canon, sub_sequence_number
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ahead_arrival
+  FROM clean)
+SELECT shard_id, canon AS pos_seq, sub_sequence_number AS pos_sub, arrival_ts, ahead_arrival,
+       (epoch_us(ahead_arrival) - epoch_us(arrival_ts)) / 1e6 AS lag_seconds
+FROM ahead WHERE (epoch_us(ahead_arrival) - epoch_us(arrival_ts)) / 1e6 >= 60
+"""
+
+# Rounds of 1000 records per shard after the committed start, in position order.
+RESUME_UNTIL_CAUGHT_UP = "WITH " + _POSITIONS + "," + _STARTS + "," + _CLEAN + f""",
+todo AS (
+  SELECT c.* FROM clean c LEFT JOIN starts s ON c.shard_id = s.shard_id
+  WHERE s.shard_id IS NULL OR NOT s.valid OR {_greater('c', 's')})
+SELECT shard_id, canon AS pos_seq, sub_sequence_number AS pos_sub,
+       CAST(floor((row_number() OVER (PARTITION BY shard_id ORDER BY length(canon), canon, sub_sequence_number) - 1)
+                  / 1000) + 1 AS INTEGER) AS round
+FROM todo
+"""
+
+# Per shard: the position before the first pending record (or the last one), and pending records.
+SAFE_RESUME_POSITIONS = """
+WITH ledger AS (
+  SELECT *,
+         regexp_full_match(coalesce(sequence_number, ''), '[0-9]+') AND sub_sequence_number IS NOT NULL AS valid,
+         CASE WHEN ltrim(sequence_number, '0') = '' THEN '0' ELSE ltrim(sequence_number, '0') END AS canon
+  FROM delivery_ledger),
+recs AS (
+  SELECT shard_id, canon, sub_sequence_number AS sub, max(CASE WHEN status = 'pending' THEN 1 ELSE 0 END) AS pending
+  FROM ledger WHERE valid GROUP BY shard_id, canon, sub_sequence_number),
+ordered AS (
+  SELECT *, lag(canon) OVER w AS prev_canon, lag(sub) OVER w AS prev_sub,
+         row_number() OVER (PARTITION BY shard_id, pending ORDER BY length(canon), canon, sub) AS k,
+         row_number() OVER (PARTITION BY shard_id ORDER BY length(canon) DESC, canon DESC, sub DESC) AS top
+  FROM recs WINDOW w AS (PARTITION BY shard_id ORDER BY length(canon), canon, sub)),
+first_pending AS (SELECT * FROM ordered WHERE pending = 1 AND k = 1),
+last_one AS (SELECT * FROM ordered WHERE top = 1),
+counts AS (SELECT shard_id, CAST(sum(pending) AS BIGINT) AS pending FROM recs GROUP BY shard_id)
+SELECT c.shard_id,
+       CASE WHEN f.shard_id IS NULL THEN l.canon ELSE f.prev_canon END AS pos_seq,
+       CASE WHEN f.shard_id IS NULL THEN l.sub ELSE f.prev_sub END AS pos_sub,
+       c.pending
+FROM counts c JOIN last_one l ON c.shard_id = l.shard_id LEFT JOIN first_pending f ON c.shard_id = f.shard_id
+"""
+
 BY_QUERY = {
+    "records_after_checkpoint": RECORDS_AFTER_CHECKPOINT,
+    "checkpoint_lag": CHECKPOINT_LAG,
+    "out_of_order_arrivals": OUT_OF_ORDER_ARRIVALS,
+    "resume_until_caught_up": RESUME_UNTIL_CAUGHT_UP,
+    "safe_resume_positions": SAFE_RESUME_POSITIONS,
     "ledger_status_summary": LEDGER_STATUS_SUMMARY,
     "pending_backlog_age": PENDING_BACKLOG_AGE,
     "shard_high_water": SHARD_HIGH_WATER,
