@@ -1,9 +1,11 @@
 """Jobs over shipped log lines (table ``log_lines``): decoding and the reports built on it.
 
 Each public function takes ``(spark, base)``, where ``base`` is the folder holding the tables,
-and returns a DataFrame. Decoding is a narrow projection; reports add one aggregation each.
-Lines shipped twice share a ``line_id``; reports that count lines drop those copies first with a
-map-side combined aggregation, so a hot group of copies never lands whole in one task.
+and returns a DataFrame. Decoding is a narrow projection over every row; reports add one
+aggregation each. Lines shipped twice share a ``line_id``: a report first projects the few
+small columns it needs and only then drops copies (a map-side combined aggregation on
+``line_id``), so the raw line text never crosses a shuffle and a hot group of copies is
+combined in every task before it moves.
 """
 
 from __future__ import annotations
@@ -39,7 +41,13 @@ def decoded_lines(
 
 
 def _good_logs(spark: SparkSession, base: str) -> DataFrame:
-    return decoded_lines(spark, base).where(F.col("error").isNull())
+    """Decoded lines without error, every shipped copy included (see :func:`once`)."""
+    return decoded_lines(spark, base, unique=False).where(F.col("error").isNull())
+
+
+def once(df: DataFrame, key: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """Drop shipped copies: one row per ``key`` (copies of a line decode identically)."""
+    return df.dropDuplicates(list(key))
 
 
 def _syslog_ok(spark: SparkSession, base: str, year: int) -> DataFrame:
@@ -105,10 +113,13 @@ def _hour(ts: str = "timestamp"):
 
 def container_app_hourly(spark: SparkSession, base: str) -> DataFrame:
     """Hourly log volume per container env and app: lines, body bytes, hosts and tasks."""
-    logs = _good_logs(spark, base)
-    return logs.groupBy("container_env", "container_app", _hour().alias("hour")).agg(
+    logs = once(_good_logs(spark, base).select(
+        "line_id", "container_env", "container_app", _hour().alias("hour"),
+        F.octet_length("rawlog").alias("size"), "hostname", "container_task",
+    ))
+    return logs.groupBy("container_env", "container_app", "hour").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum(F.octet_length("rawlog")), F.lit(0)).cast("bigint").alias("bytes"),
+        F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("bytes"),
         F.count_distinct("hostname").alias("hosts"),
         F.count_distinct("container_task").alias("tasks"),
     )
@@ -116,7 +127,7 @@ def container_app_hourly(spark: SparkSession, base: str) -> DataFrame:
 
 def _top_n(counted: DataFrame, group: str, item: str, n: int) -> DataFrame:
     """Top ``n`` items per group by lines; ties go to the smaller item in binary order."""
-    order = Window.partitionBy(group).orderBy(F.col("lines").desc(), F.col(item).cast("binary"))
+    order = Window.partitionBy(group).orderBy(F.col("lines").desc(), F.col(item).cast("binary").asc_nulls_last())
     ranked = counted.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("rank") <= n).select(group, "rank", item, "lines")
 
@@ -126,8 +137,7 @@ def top_titles_per_app(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     logs = _good_logs(spark, base).where(F.col("container_app").isNotNull())
     title = J.as_string(F.try_element_at("fields", F.lit("title")))
     counted = (
-        logs.select("container_app", title.alias("title"))
-        .where(F.col("title").isNotNull())
+        once(logs.select("line_id", "container_app", title.alias("title")).where(F.col("title").isNotNull()))
         .groupBy("container_app", "title")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
@@ -136,7 +146,8 @@ def top_titles_per_app(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
 
 def top_programs_by_host(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
     """The busiest program names on each host."""
-    counted = _good_logs(spark, base).groupBy("hostname", "programname").agg(
+    rows = once(_good_logs(spark, base).select("line_id", "hostname", "programname"))
+    counted = rows.groupBy("hostname", "programname").agg(
         F.count(F.lit(1)).alias("lines")
     )
     return _top_n(counted, "hostname", "programname", n)
@@ -147,8 +158,10 @@ def error_level_share(spark: SparkSession, base: str) -> DataFrame:
     logs = _good_logs(spark, base).where(F.col("container_app").isNotNull())
     raw = J.as_string(F.try_element_at("fields", F.lit("level")))
     level = F.lower(F.regexp_replace(raw, r"(?U)^\s+|\s+$", ""))
-    leveled = logs.select("container_app", _hour().alias("hour"), level.alias("level")).where(
-        F.col("level").isNotNull()
+    leveled = once(
+        logs.select("line_id", "container_app", _hour().alias("hour"), level.alias("level")).where(
+            F.col("level").isNotNull()
+        )
     )
     return leveled.groupBy("container_app", "hour").agg(
         F.count(F.lit(1)).alias("leveled"),
@@ -160,7 +173,7 @@ def ingest_latency_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate quantiles of shipping delay (receipt minus log time) per decoder result."""
     logs = _good_logs(spark, base)
     delay = (F.unix_micros("received_at") - F.unix_micros("timestamp")) / F.lit(1e6)
-    rows = logs.select("decoder_msg_type", delay.alias("delay"))
+    rows = once(logs.select("line_id", "decoder_msg_type", delay.alias("delay")))
     q = F.percentile_approx("delay", [0.5, 0.9, 0.99], 10000)
     return rows.groupBy("decoder_msg_type").agg(
         F.count(F.lit(1)).alias("n"), q.alias("q"), F.max("delay").alias("max")
@@ -175,7 +188,8 @@ def distinct_tasks_approx(spark: SparkSession, base: str) -> DataFrame:
     logs = _good_logs(spark, base).where(
         F.col("container_app").isNotNull() & F.col("container_task").isNotNull()
     )
-    return logs.groupBy("container_app", F.to_date("timestamp").alias("day")).agg(
+    logs = once(logs.select("line_id", "container_app", F.to_date("timestamp").alias("day"), "container_task"))
+    return logs.groupBy("container_app", "day").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("container_task", 12)).alias("tasks"),
         F.count(F.lit(1)).alias("lines"),
     )
@@ -183,20 +197,25 @@ def distinct_tasks_approx(spark: SparkSession, base: str) -> DataFrame:
 
 def task_lifetimes(spark: SparkSession, base: str) -> DataFrame:
     """Per container task: first and last log time, lines, hosts and body bytes."""
-    logs = _good_logs(spark, base).where(F.col("container_task").isNotNull())
+    logs = once(_good_logs(spark, base).where(F.col("container_task").isNotNull()).select(
+        "line_id", "container_env", "container_app", "container_task", "timestamp", "hostname",
+        F.octet_length("rawlog").alias("size"),
+    ))
     return logs.groupBy("container_env", "container_app", "container_task").agg(
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("hostname").alias("hosts"),
-        F.coalesce(F.sum(F.octet_length("rawlog")), F.lit(0)).cast("bigint").alias("bytes"),
+        F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("bytes"),
     )
 
 
 def slow_query_by_user(spark: SparkSession, base: str) -> DataFrame:
     """Slow-query entries and distinct connections per database and database user."""
-    logs = _good_logs(spark, base).where(F.col("hostname") == dec.RDS_HOST)
-    return logs.groupBy(F.col("programname").alias("database"), "user").agg(
+    logs = once(_good_logs(spark, base).where(F.col("hostname") == dec.RDS_HOST).select(
+        "line_id", F.col("programname").alias("database"), "user", "user_id", "timestamp"
+    ))
+    return logs.groupBy("database", "user").agg(
         F.count(F.lit(1)).alias("entries"),
         F.count_distinct("user_id").alias("connections"),
         F.min("timestamp").alias("first_ts"),
@@ -208,7 +227,10 @@ def payload_key_profile(spark: SparkSession, base: str) -> DataFrame:
     """Every payload key with its JSON type: distinct lines carrying it and first sighting."""
     logs = _good_logs(spark, base)
     keys = logs.select("line_id", "timestamp", F.explode("fields").alias("key", "value"))
-    typed = keys.select("line_id", "timestamp", "key", J.json_kind(F.col("value")).alias("json_type"))
+    typed = once(
+        keys.select("line_id", "timestamp", "key", J.json_kind(F.col("value")).alias("json_type")),
+        ("line_id", "key"),
+    )
     return typed.groupBy("key", "json_type").agg(
         F.count(F.lit(1)).alias("lines"), F.min("timestamp").alias("first_seen")
     )

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from logtide.functions import json as J
 from logtide.operators import routes as R
-from logtide.plans.logs import _good_logs, decoded_lines
+from logtide.plans.logs import _good_logs, decoded_lines, once
+
+ROUTE_KEY = ("line_id", "route_index")
 
 
 def _named_routes(spark: SparkSession, base: str, unique: bool = False, keep=("line_id",)) -> DataFrame:
@@ -71,7 +73,7 @@ def metric_values(named: DataFrame) -> DataFrame:
 def series_totals(logs: DataFrame) -> DataFrame:
     """Events, valued routes and value total per metric series of decoded logs."""
     named = R.rule_names(logs, "fields", keep=["line_id", "fields"])
-    values = metric_values(named)
+    values = once(metric_values(named).select("line_id", "route_index", "series", "value"), ROUTE_KEY)
     return values.groupBy("series").agg(
         F.count(F.lit(1)).alias("events"),
         F.count("value").alias("valued"),
@@ -92,9 +94,9 @@ def metric_series_minute(spark: SparkSession, base: str) -> DataFrame:
     dim_values = F.transform(
         "dimensions", lambda name: J.compact_text(F.try_element_at(F.col("fields"), name))
     )
-    return values.groupBy(
-        "series", dim_values.alias("dim_values"), F.date_trunc("minute", "timestamp").alias("minute")
-    ).agg(
+    rows = once(values.select("line_id", "route_index", "series", dim_values.alias("dim_values"),
+                              F.date_trunc("minute", "timestamp").alias("minute"), "value"), ROUTE_KEY)
+    return rows.groupBy("series", "dim_values", "minute").agg(
         F.count(F.lit(1)).alias("events"),
         F.count("value").alias("valued"),
         F.sum("value").alias("total"),
@@ -106,6 +108,7 @@ def alert_series_minute(spark: SparkSession, base: str) -> DataFrame:
     logs = _good_logs(spark, base)
     named = R.rule_names(logs, "fields", keep=["line_id", "fields", "timestamp"])
     alerts = R.alert_routes(named).withColumn("value", _field_value()).where(F.col("value").isNotNull())
+    alerts = once(alerts.select("line_id", "route_index", "series", "stat_type", "timestamp", "value"), ROUTE_KEY)
     latest = F.max_by(
         "value", F.struct(F.col("timestamp"), F.col("line_id"), F.col("route_index"))
     )
@@ -121,7 +124,8 @@ def analytics_series_hourly(spark: SparkSession, base: str) -> DataFrame:
     """Hourly events per analytics series with the number of distinct apps feeding it."""
     logs = _good_logs(spark, base)
     named = R.rule_names(logs, "fields", keep=["line_id", "timestamp", "container_app"])
-    rows = R.analytics_routes(named)
+    rows = once(R.analytics_routes(named).select("line_id", "route_index", "series", "timestamp", "container_app"),
+                ROUTE_KEY)
     return rows.groupBy("series", F.date_trunc("hour", "timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("container_app").alias("apps")
     )
@@ -131,7 +135,8 @@ def notification_digest(spark: SparkSession, base: str) -> DataFrame:
     """Hourly digest per notification channel: notifications, distinct messages and users."""
     logs = _good_logs(spark, base)
     named = R.rule_names(logs, "fields", keep=["line_id", "timestamp"])
-    rows = R.notification_routes(named)
+    rows = once(R.notification_routes(named).select("line_id", "route_index", "channel", "timestamp", "message", "user"),
+                ROUTE_KEY)
     return rows.groupBy("channel", F.date_trunc("hour", "timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("notifications"),
         F.count_distinct("message").alias("messages"),
@@ -142,7 +147,7 @@ def notification_digest(spark: SparkSession, base: str) -> DataFrame:
 def route_rules_by_team(spark: SparkSession, base: str) -> DataFrame:
     """Per team and rule: distinct lines naming it, routes, and the route types used."""
     logs = R.extract_route_meta(_good_logs(spark, base))
-    named = R.rule_names(logs, "fields", keep=["line_id", "team"])
+    named = once(R.rule_names(logs, "fields", keep=["line_id", "team"]).drop("route"), ROUTE_KEY)
     return named.groupBy("team", "rule").agg(
         F.count_distinct("line_id").alias("lines"),
         F.count(F.lit(1)).alias("routes"),
@@ -157,6 +162,7 @@ def invalid_routes_report(spark: SparkSession, base: str) -> DataFrame:
         "line_id", "team", F.posexplode(R.raw_routes(F.col("fields"))).alias("route_index", "route")
     )
     bad = every.withColumn("reason", R.invalid_reason()).where(F.col("reason").isNotNull())
+    bad = once(bad.select("line_id", "route_index", "team", "reason"), ROUTE_KEY)
     return bad.groupBy("team", "reason").agg(
         F.count(F.lit(1)).alias("routes"), F.count_distinct("line_id").alias("lines")
     )

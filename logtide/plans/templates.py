@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.operators import decode as dec
-from logtide.plans.logs import DEFAULT_ENV, DEFAULT_YEAR, _unique_lines
+from logtide.plans.logs import DEFAULT_ENV, DEFAULT_YEAR, _lines, once
 
 WILDCARD = "<*>"
 # Masks applied in order: placeholder and pattern.
@@ -60,7 +60,7 @@ def mine_templates(lines: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def log_template_mining(spark: SparkSession, base: str) -> DataFrame:
     """Templates learned from log bodies (the whole line when it does not decode), per line."""
-    lines = _unique_lines(spark, base).select("line_id", "line")
+    lines = _lines(spark, base).select("line_id", "line")
     logs = dec.decode_logs(lines, DEFAULT_ENV, DEFAULT_YEAR, col="line", keep=["line_id", "line"])
     texts = logs.select("line_id", F.coalesce(F.col("rawlog"), F.col("line")).alias("text"))
-    return mine_templates(texts, "line_id", "text")
+    return once(mine_templates(texts, "line_id", "text"))
