@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtide import session
 from logtide.operators import decode as dec
 from logtide.plans.logs import DEFAULT_ENV, DEFAULT_YEAR, _lines, once
 
 WILDCARD = "<*>"
+BROADCAST_CLUSTERS = 1_000_000
 # Masks applied in order: placeholder and pattern.
 MASKS = [
     ("<uuid>", r"\b[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\b"),
@@ -44,7 +46,11 @@ def mine_templates(lines: DataFrame, id_col: str, text_col: str) -> DataFrame:
         .where(F.col("values") > 1)
         .groupBy("cluster").agg(F.collect_list("pos").alias("wild"))
     )
-    joined = rows.join(variable, "cluster", "left")
+    # One row per cluster: broadcast when that table is small, else a shuffle join (with AQE
+    # splitting a hot cluster's side).
+    variable = session.cut_lineage(variable)
+    side = F.broadcast(variable) if variable.count() <= BROADCAST_CLUSTERS else variable
+    joined = rows.join(side, "cluster", "left")
     wild = F.coalesce(F.col("wild"), F.array().cast("array<int>"))
     template_tokens = F.transform(
         "tokens", lambda t, i: F.when(F.array_contains(wild, i), F.lit(WILDCARD)).otherwise(t)

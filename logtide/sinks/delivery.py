@@ -97,8 +97,11 @@ def send_batches(packed: DataFrame, sender=None, epoch: int = 0, presorted: bool
     return rows.mapInArrow(run, schema)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the table read back."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new Parquet table at ``path`` and return it read back.
+
+    By default an existing table at ``path`` is an error, never silently replaced.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
