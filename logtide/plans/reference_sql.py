@@ -291,7 +291,79 @@ SELECT c.shard_id,
 FROM counts c JOIN last_one l ON c.shard_id = l.shard_id LEFT JOIN first_pending f ON c.shard_id = f.shard_id
 """
 
+_N = "[a-z0-9-]+"
+_UUID = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
+_ARN = "/arn%3Aaws%3Aecs%3Aus-east-1%3A999988887777%3Atask%2F"
+_DUMMY = "12345678-1234-1234-1234-555566667777"
+
+_ATTRIBUTED = _EVENTS + f""",
+ruled AS (
+  SELECT *,
+    regexp_full_match(logGroup, '/aws/lambda/{_N}--{_N}') AS is_lambda,
+    regexp_full_match(logGroup, '/ecs/{_N}--{_N}') AND regexp_full_match(logStream, 'fargate/{_N}--{_N}/[a-z0-9]+') AS is_fargate,
+    regexp_matches(logStream, '{_N}--{_N}/default/{_UUID}') AS is_batch,
+    regexp_full_match(logGroup, '/aws/rds/cluster/{_N}/slowquery') AS is_rds,
+    regexp_full_match(logGroup, '/aws-glue/jobs/{_N}/{_N}/{_N}') AND regexp_full_match(logStream, 'jr_{_N}-.*') AS is_glue
+  FROM good),
+attributed AS (
+  SELECT *,
+    CASE WHEN is_lambda THEN 'lambda' WHEN is_fargate THEN 'fargate' WHEN is_batch THEN 'batch'
+         WHEN is_rds THEN 'rds' WHEN is_glue THEN 'glue' ELSE 'default' END AS source_kind,
+    CASE WHEN is_lambda THEN 'aws-lambda' WHEN is_fargate THEN 'aws-fargate' WHEN is_batch THEN 'aws-batch'
+         WHEN is_rds THEN 'aws-rds' WHEN is_glue THEN 'aws-glue' ELSE logStream END AS hostname,
+    CASE WHEN is_lambda THEN regexp_extract(logGroup, '^/aws/lambda/(({_N})--({_N}))$', 1) || '{_ARN}' ||
+                             coalesce(nullif(regexp_extract(message, '{_UUID}', 0), ''), '{_DUMMY}')
+         WHEN is_fargate THEN regexp_extract(logGroup, '^/ecs/(({_N})--({_N}))$', 1) || '{_ARN}' ||
+                             regexp_extract(logStream, '^fargate/{_N}--{_N}/([a-z0-9]+)$', 1)
+         WHEN is_batch THEN regexp_extract(logStream, '(({_N})--({_N}))/default/({_UUID})', 1) || '{_ARN}' ||
+                             regexp_extract(logStream, '(({_N})--({_N}))/default/({_UUID})', 4)
+         WHEN is_rds THEN regexp_extract(logGroup, '^/aws/rds/cluster/({_N})/slowquery$', 1)
+         WHEN is_glue THEN regexp_extract(logGroup, '^/aws-glue/jobs/({_N})/({_N})/{_N}$', 1) || '--' ||
+                           regexp_extract(logGroup, '^/aws-glue/jobs/({_N})/({_N})/{_N}$', 2) || '{_ARN}' ||
+                           regexp_extract(logStream, '^(jr_{_N})-.*$', 1)
+         ELSE logGroup || '--' || logStream || '{_ARN}' || '{_DUMMY}' END AS programname
+  FROM ruled)
+"""
+
+# Source kind, host and program of each bundle event by the six ordered rules.
+ATTRIBUTE_LOG_EVENTS = "WITH " + _ATTRIBUTED + """
+SELECT bundle_id, event_index, source_kind, hostname, programname FROM attributed
+"""
+
+# Each attributed event as an RFC 3339 syslog line, its time plus one microsecond.
+RENDER_SYSLOG_LINES = "WITH " + _ATTRIBUTED + """
+SELECT bundle_id, event_index,
+       strftime(event_ts + INTERVAL 1 MICROSECOND, '%Y-%m-%dT%H:%M:%S.%f') || '+00:00 ' || hostname || ' ' ||
+       programname || ': ' || message AS line
+FROM attributed
+"""
+
+# Hourly events, bundles and programs per source kind and log group.
+SOURCE_KIND_HOURLY = "WITH " + _ATTRIBUTED + """
+SELECT source_kind, logGroup, date_trunc('hour', event_ts) AS hour, count(*) AS events,
+       count(DISTINCT bundle_id) AS bundles, count(DISTINCT programname) AS programs
+FROM attributed GROUP BY source_kind, logGroup, date_trunc('hour', event_ts)
+"""
+
+# Per function and hour over deduplicated function events: events, request ids, events without.
+LAMBDA_REQUEST_COUNTS = "WITH " + _ATTRIBUTED + f""",
+firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY bundle_id, event_index) AS rn
+                 FROM attributed) WHERE rn = 1 AND source_kind = 'lambda'),
+req AS (
+  SELECT regexp_extract(logGroup, '^/aws/lambda/(({_N})--({_N}))$', 1) AS function,
+         date_trunc('hour', event_ts) AS hour, nullif(regexp_extract(message, '{_UUID}', 0), '') AS request
+  FROM firsts)
+SELECT function, hour, count(*) AS events, count(DISTINCT request) AS requests,
+       count(*) FILTER (WHERE request IS NULL) AS without_id
+FROM req GROUP BY function, hour
+"""
+
 BY_QUERY = {
+    "attribute_log_events": ATTRIBUTE_LOG_EVENTS,
+    "render_syslog_lines": RENDER_SYSLOG_LINES,
+    "source_kind_hourly": SOURCE_KIND_HOURLY,
+    "lambda_request_counts": LAMBDA_REQUEST_COUNTS,
     "records_after_checkpoint": RECORDS_AFTER_CHECKPOINT,
     "checkpoint_lag": CHECKPOINT_LAG,
     "out_of_order_arrivals": OUT_OF_ORDER_ARRIVALS,
