@@ -1,3 +1,5 @@
+# All rows here are made up for the tests; several are deliberately malformed or corrupted.
+
 import datetime as dt
 import os
 

@@ -1,5 +1,6 @@
 """Running aggregates give the same rows whether a group is scanned whole or in chunks."""
 
+# All rows here are made up for the tests; several are deliberately malformed or corrupted.
 from logtide.plans import delivery, records
 from logtide.functions import ordered as O
 from pyspark.sql import functions as F

@@ -1,5 +1,6 @@
 """Streaming and rerun behaviour: replays after failures, idempotent reruns, stream equals batch."""
 
+# All rows here are made up for the tests; several are deliberately malformed or corrupted.
 import os
 import tempfile
 
