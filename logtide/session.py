@@ -51,12 +51,20 @@ def spread(df: DataFrame) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    It is read from ``spark.checkpoint.dir`` (falling back to the SparkContext's setting). A
-    session without one is configured by its owner; jobs never invent a machine-local folder.
+    It is read from ``spark.checkpoint.dir`` (falling back to the SparkContext's setting). On a
+    cluster a session without one is an error: jobs never invent a machine-local folder there.
+    Only a local-mode session, where the one machine's disk is the shared storage, gets a fresh
+    folder of its own when none is set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="logtide-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder before running jobs "
