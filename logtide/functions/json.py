@@ -48,6 +48,15 @@ def add_strict_json(df, text: str, out: str):
     return staged.withColumn(out, F.when(ok, F.col(items)[0])).drop(digest, items)
 
 
+def text_is_object(text: Column) -> Column:
+    """For text that parsed as one JSON value: whether that value is an object.
+
+    A cheap test on the text (first non-whitespace character) instead of computing the value's
+    full schema.
+    """
+    return F.coalesce(text.rlike("^[ \\t\\n\\r]*\\{"), F.lit(False))
+
+
 def json_kind(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, object or array (NULL if absent)."""
     schema = F.schema_of_variant(value)

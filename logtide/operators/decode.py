@@ -110,7 +110,7 @@ def parse_fluentbit(df: DataFrame, col: str = "line", prefix: str = "") -> DataF
             f"{stem}log": J.as_string(J.member(v, "log")),
             f"{stem}def": J.as_string(J.member(v, "ecs_task_definition")),
             f"{stem}arn": J.as_string(J.member(v, "ecs_task_arn")),
-            f"{stem}obj": F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)),
+            f"{stem}obj": v.isNotNull() & J.text_is_object(F.col(col)),
         }
     )
     tstext = F.col(f"{stem}tstext")
@@ -154,7 +154,8 @@ def extract_json_payload(df: DataFrame, col: str = "rawlog", prefix: str = "") -
     staged = df.withColumns(
         {
             first: F.instr(text, "{"),
-            last: F.when(F.instr(text, "}") > 0, F.length(text) - F.instr(F.reverse(text), "}") + 1),
+            # Position of the last '}': the text after it is what substring_index keeps.
+            last: F.when(F.instr(text, "}") > 0, F.length(text) - F.length(F.substring_index(text, "}", -1))),
         }
     )
     has_span = F.coalesce((F.col(first) > 0) & (F.col(last) > F.col(first)), F.lit(False))

@@ -102,7 +102,6 @@ def _unbundle_rows(batches, keep: list[str], inflate: bool, nested: bool, limit:
     import pyarrow as pa
     import pyarrow.compute as pc
 
-    out_schema_fields = None
     for batch in batches:
         kind = batch.column("kind")
         simple = pc.fill_null(
@@ -130,47 +129,50 @@ def _unbundle_rows(batches, keep: list[str], inflate: bool, nested: bool, limit:
             yield pa.RecordBatch.from_arrays(cols, names=names)
         if not hard.num_rows:
             continue
-        rows = {c: [] for c in keep}
-        agg_index, is_agg, enc, payload, error, source = [], [], [], [], [], []
+        # Only the bytes and their kind go through Python; lineage columns are gathered with a
+        # vectorised take by source row.
+        origin, agg_index, is_agg, enc, payload, error, source = [], [], [], [], [], [], []
 
-        def emit(src_row, i, a, e, p, err, src=None):
-            for c in keep:
-                rows[c].append(src_row[c])
+        def emit(src, i, a, e, p, err, raw=None):
+            origin.append(src)
             agg_index.append(i)
             is_agg.append(a)
             enc.append(e)
             payload.append(p)
             error.append(err)
-            source.append(src if (err is not None or e == "gzip") else None)
+            source.append(raw if (err is not None or e == "gzip") else None)
 
-        for row in hard.to_pylist():
-            data = row["data"]
-            if row["kind"] == "aggregate":
+        kinds = hard.column("kind").to_pylist()
+        blobs = hard.column("data")
+        for r in range(hard.num_rows):
+            data = blobs[r].as_py()
+            if kinds[r] == "aggregate":
                 body = data[4 : len(data) - codecs.DIGEST_LEN]
                 try:
                     pieces = codecs.aggregate_records(body)
                 except codecs.CodecError as exc:
-                    emit(row, None, True, None, None, f"deaggregate: broken aggregate body: {exc}", data)
+                    emit(r, None, True, None, None, f"deaggregate: broken aggregate body: {exc}", data)
                     continue
                 for i, piece in enumerate(pieces):
                     if not inflate:
-                        emit(row, i, True, None, piece, None)
+                        emit(r, i, True, None, piece, None)
                         continue
                     label = codecs.encoding_of(piece)
                     if label == "gzip" and not nested:
-                        emit(row, i, True, label, piece, None, piece)
+                        emit(r, i, True, label, piece, None, piece)
                         continue
                     try:
-                        emit(row, i, True, label, codecs.inflate(piece, label, limit), None, piece)
+                        emit(r, i, True, label, codecs.inflate(piece, label, limit), None, piece)
                     except codecs.CodecError as exc:
-                        emit(row, i, True, label, None, f"decompress: {label}: {exc}", piece)
+                        emit(r, i, True, label, None, f"decompress: {label}: {exc}", piece)
             else:
-                label = row["kind"]
+                label = kinds[r]
                 try:
-                    emit(row, 0, False, label, codecs.inflate(data, label, limit), None, data)
+                    emit(r, 0, False, label, codecs.inflate(data, label, limit), None, data)
                 except codecs.CodecError as exc:
-                    emit(row, 0, False, label, None, f"decompress: {label}: {exc}", data)
-        arrays = [pa.array(rows[c], type=hard.schema.field(c).type) for c in keep]
+                    emit(r, 0, False, label, None, f"decompress: {label}: {exc}", data)
+        taken = hard.select(keep).take(pa.array(origin, pa.int64()))
+        arrays = [taken.column(c) for c in keep]
         arrays += [
             pa.array(agg_index, pa.int32()),
             pa.array(is_agg, pa.bool_()),
@@ -222,6 +224,52 @@ def decompress_payloads(
 # Bundles: explode, attribute and render (native)
 
 
+def bundle_attribution(group: Column, stream: Column) -> dict[str, Column]:
+    """The parts of the six rules that depend only on the bundle's group and stream.
+
+    ``program`` is the full program name except for function groups, whose program also needs
+    each event's message (see :func:`event_program`); ``lambda_prefix`` holds that part.
+    """
+    lam = group.rlike(LAMBDA_GROUP)
+    far = group.rlike(FARGATE_GROUP) & stream.rlike(FARGATE_STREAM)
+    bat = stream.rlike(BATCH_STREAM)
+    rds = group.rlike(RDS_GROUP)
+    glu = group.rlike(GLUE_GROUP) & stream.rlike(GLUE_STREAM)
+    kind = (
+        F.when(lam, "lambda").when(far, "fargate").when(bat, "batch").when(rds, "rds")
+        .when(glu, "glue").otherwise("default")
+    )
+    host = (
+        F.when(lam, "aws-lambda").when(far, "aws-fargate").when(bat, "aws-batch").when(rds, "aws-rds")
+        .when(glu, "aws-glue").otherwise(stream)
+    )
+    program = (
+        F.when(lam, F.lit(None).cast("string"))
+        .when(far, F.concat(F.regexp_extract(group, FARGATE_GROUP, 1), F.lit(ARN), F.regexp_extract(stream, FARGATE_STREAM, 1)))
+        .when(bat, F.concat(F.regexp_extract(stream, BATCH_STREAM, 1), F.lit(ARN), F.regexp_extract(stream, BATCH_STREAM, 4)))
+        .when(rds, F.regexp_extract(group, RDS_GROUP, 1))
+        .when(
+            glu,
+            F.concat(
+                F.regexp_extract(group, GLUE_GROUP, 1), F.lit("--"), F.regexp_extract(group, GLUE_GROUP, 2),
+                F.lit(ARN), F.regexp_extract(stream, GLUE_STREAM, 1),
+            ),
+        )
+        .otherwise(F.concat(group, F.lit("--"), stream, F.lit(ARN), F.lit(DUMMY)))
+    )
+    prefix = F.when(lam, F.concat(F.regexp_extract(group, LAMBDA_GROUP, 1), F.lit(ARN)))
+    return {"source_kind": kind, "hostname": host, "program": program, "lambda_prefix": prefix}
+
+
+def event_program(kind: Column, program: Column, lambda_prefix: Column, message: Column) -> Column:
+    """An event's program name: function groups add the message's first UUID (else DUMMY)."""
+    uuid = F.regexp_extract(message, UUID, 0)
+    return F.when(
+        kind == "lambda",
+        F.concat(lambda_prefix, F.when(F.coalesce(uuid, F.lit("")) != "", uuid).otherwise(F.lit(DUMMY))),
+    ).otherwise(program)
+
+
 def attribution(group: Column, stream: Column, message: Column) -> dict[str, Column]:
     """source_kind, hostname and programname of one event by the six ordered rules."""
     lam = group.rlike(LAMBDA_GROUP)
@@ -309,15 +357,16 @@ def _bundle_events(payload_text: str, df: DataFrame) -> DataFrame:
 
     events = J.as_array(J.member(v, "logEvents"))
     events_kind = J.json_kind(J.member(v, "logEvents"))
+    # A missing member of a non-object reads as NULL, so the integer test also proves each
+    # event is an object.
     event_ok = F.forall(
         events,
-        lambda e: F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False))
-        & J.is_integer(J.member(e, "timestamp"))
+        lambda e: J.is_integer(J.member(e, "timestamp"))
         & text_ok(J.member(e, "id"))
         & text_ok(J.member(e, "message")),
     )
     ok = (
-        F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+        (v.isNotNull() & J.text_is_object(F.col(payload_text)))
         & (events_kind.isNull() | (events_kind == "null") | (events.isNotNull() & F.coalesce(event_ok, F.lit(False))))
         & text_ok(J.member(v, "logGroup"))
         & text_ok(J.member(v, "logStream"))
@@ -348,13 +397,16 @@ def split_records(normalized: DataFrame, nested_bundles: bool = True, keep: list
     )
     staged = _bundle_events("__ptext", staged)
     b = F.col("__bundle")
-    group, stream = b["group"], b["stream"]
+    staged = staged.withColumn(
+        "__who", F.when(is_bundle, F.struct(*[v.alias(k) for k, v in bundle_attribution(b["group"], b["stream"]).items()]))
+    )
+    who = F.col("__who")
 
     def event_line(e: Column) -> Column:
         message = F.coalesce(J.as_string(J.member(e, "message")), F.lit(""))
         ts = F.timestamp_millis(F.try_variant_get(e, "$.timestamp", "bigint"))
-        who = attribution(group, stream, message)
-        return render_line(ts, who["hostname"], who["programname"], message).cast("binary")
+        program = event_program(who["source_kind"], who["program"], who["lambda_prefix"], message)
+        return render_line(ts, who["hostname"], program, message).cast("binary")
 
     no_bytes = F.lit(None).cast("binary")
     one = F.array(
