@@ -131,3 +131,21 @@ def test_minute_gauges_carry_forward(spark, tmp_path_factory):
     counters = {(r.minute.minute, r.name): r.value for r in progress.minute_counters(spark, base).collect()}
     assert counters[(1, "batches-sent")] == 0 and counters[(3, "batches-sent")] == 1
     assert len(counters) == 4 * 8
+
+
+def test_stream_jobs_equal_their_batch_results(spark, sf001):
+    from logtide.plans import records, streams
+    from logtide.plans.logtables import decoded_records
+    from logtide.streaming.consumers import throughput_batch
+
+    raw = S.read_records(spark, os.path.join(sf001, "stream_records.parquet"))
+    assert sorted(streams.raw_consumer_stream(spark, sf001).collect()) == sorted(records.shard_high_water(spark, sf001).collect())
+
+    streamed = streams.shard_minute_throughput_stream(spark, sf001).select("shard_id", "minute", "records", "messages", "bytes")
+    assert sorted(streamed.collect()) == sorted(throughput_batch(raw).collect())
+
+    cols = ["shard_id", "sequence_number", "sub_sequence_number", "agg_index", "msg_index", "timestamp", "hostname",
+            "programname", "rawlog", "decoder_msg_type", "container_app", "error"]
+    decoded = streams.decode_stream_logs(spark, sf001).select(cols)
+    batch = decoded_records(raw, "production", 2026).select(cols)
+    assert sorted(decoded.collect(), key=repr) == sorted(batch.collect(), key=repr)
