@@ -359,7 +359,83 @@ SELECT function, hour, count(*) AS events, count(DISTINCT request) AS requests,
 FROM req GROUP BY function, hour
 """
 
+# Ledger of a delivery whose sender always succeeds: statuses do not depend on batch numbers.
+DELIVER_BATCHES = "WITH " + _FANNED + """
+SELECT shard_id, sequence_number, sub_sequence_number, msg_index, tag_index, tag,
+       CASE WHEN bytes > 4194304 THEN 'dead' ELSE 'sent' END AS status
+FROM fanned
+UNION ALL
+SELECT shard_id, sequence_number, sub_sequence_number, msg_index, NULL, NULL,
+       CASE WHEN status = 'ignored' THEN 'ignored' ELSE 'dead' END
+FROM routed WHERE status <> 'ok'
+"""
+
+# Last gauge reading per shard, name and minute, carried through minutes without one.
+MINUTE_GAUGES = """
+WITH stats AS (SELECT *, date_trunc('minute', ts) AS minute FROM consumer_stats),
+span AS (SELECT shard_id, max(minute) AS hi FROM stats GROUP BY shard_id),
+ranked AS (
+  SELECT shard_id, name, minute, value,
+         row_number() OVER (PARTITION BY shard_id, name, minute ORDER BY ts DESC, value DESC) AS k
+  FROM stats WHERE category = 'gauge'),
+readings AS (SELECT shard_id, name, minute, value FROM ranked WHERE k = 1),
+firsts AS (SELECT shard_id, name, min(minute) AS lo FROM readings GROUP BY shard_id, name),
+grid AS (
+  SELECT f.shard_id, f.name, g.minute
+  FROM firsts f JOIN span s ON f.shard_id IS NOT DISTINCT FROM s.shard_id,
+       LATERAL (SELECT unnest(generate_series(f.lo, s.hi, INTERVAL 1 MINUTE)) AS minute) g),
+joined AS (
+  SELECT g.shard_id, g.name, g.minute, r.value AS reading
+  FROM grid g LEFT JOIN readings r
+    ON g.shard_id IS NOT DISTINCT FROM r.shard_id AND g.name = r.name AND g.minute = r.minute)
+SELECT shard_id, name, minute,
+       last_value(reading IGNORE NULLS) OVER (PARTITION BY shard_id, name ORDER BY minute
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS value,
+       reading IS NULL AS carried
+FROM joined
+"""
+
+# Each shard's checkpoint advanced to the ledger's resume position, never moved back.
+MERGE_SHARD_CHECKPOINTS = "WITH " + _STARTS + """,
+resume AS (""" + SAFE_RESUME_POSITIONS + """),
+both_sides AS (
+  SELECT coalesce(s.shard_id, r.shard_id) AS shard_id, s.sequence_number AS cur_seq,
+         s.sub_sequence_number AS cur_sub, coalesce(s.valid, false) AS cur_valid, s.canon AS cur_canon,
+         r.pos_seq AS new_canon, r.pos_sub AS new_sub
+  FROM starts s FULL OUTER JOIN resume r ON s.shard_id = r.shard_id),
+decided AS (
+  SELECT *, new_canon IS NOT NULL AND (
+           NOT cur_valid OR length(new_canon) > length(cur_canon)
+           OR (length(new_canon) = length(cur_canon) AND (new_canon > cur_canon
+               OR (new_canon = cur_canon AND new_sub > cur_sub)))) AS use_ledger
+  FROM both_sides)
+SELECT shard_id,
+       CASE WHEN use_ledger THEN new_canon ELSE cur_seq END AS sequence_number,
+       CASE WHEN use_ledger THEN new_sub ELSE cur_sub END AS sub_sequence_number,
+       CASE WHEN use_ledger THEN 'ledger' ELSE 'existing' END AS source
+FROM decided
+"""
+
+# Sequence and base64 validation with a sortable position; error texts as the job writes them.
+NORMALIZE_RECORDS = "WITH " + _POSITIONS + """,
+checked AS (
+  SELECT *, coalesce(length(data) % 4 = 0 AND regexp_full_match(data, '[A-Za-z0-9+/]*={0,2}'), false) AS b64
+  FROM positioned)
+SELECT shard_id, sequence_number, sub_sequence_number, partition_key,
+       CASE WHEN b64 THEN from_base64(data) END AS data, arrival_ts,
+       CASE WHEN valid THEN CAST(length(canon) AS INTEGER) END AS pos_len,
+       CASE WHEN valid THEN canon END AS pos_seq,
+       CASE WHEN valid THEN sub_sequence_number END AS pos_sub,
+       CASE WHEN NOT valid THEN 'normalize: sequence number is not a decimal integer'
+            WHEN NOT b64 THEN 'normalize: data is not standard base64' END AS error
+FROM checked
+"""
+
 BY_QUERY = {
+    "deliver_batches": DELIVER_BATCHES,
+    "minute_gauges": MINUTE_GAUGES,
+    "merge_shard_checkpoints": MERGE_SHARD_CHECKPOINTS,
+    "normalize_records": NORMALIZE_RECORDS,
     "attribute_log_events": ATTRIBUTE_LOG_EVENTS,
     "render_syslog_lines": RENDER_SYSLOG_LINES,
     "source_kind_hourly": SOURCE_KIND_HOURLY,
