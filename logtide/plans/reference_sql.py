@@ -431,7 +431,38 @@ SELECT shard_id, sequence_number, sub_sequence_number, partition_key,
 FROM checked
 """
 
+_HEADER = (r"^([A-Z][a-z]{2} [ 0-9][0-9] [0-9]{2}:[0-9]{2}:[0-9]{2}|[0-9]{4}-[0-9]{2}-[0-9]{2}T[^\t\n\f\r\v ]+)"
+           r" ([^\t\n\f\r\v ]+) ([^\[: ]*)(?:\[[^\]]*\])?:? ?")
+
+# Syslog lines split into stamp, host, program and body; traditional stamps read in 2026, UTC.
+PARSE_SYSLOG = f"""
+WITH h AS (SELECT line_id, line, regexp_extract(line, '{_HEADER}', 0) AS hdr FROM log_lines),
+p AS (
+  SELECT *, regexp_extract(hdr, '{_HEADER}', 1) AS stamp, regexp_extract(hdr, '{_HEADER}', 2) AS host,
+         regexp_extract(hdr, '{_HEADER}', 3) AS prog
+  FROM h),
+t AS (
+  SELECT *,
+         CASE WHEN hdr = '' THEN NULL
+              WHEN regexp_matches(stamp, '^[A-Z][a-z]{{2}} ')
+                THEN try_strptime(replace(stamp, '  ', ' ') || ' 2026', '%b %d %H:%M:%S %Y')::TIMESTAMPTZ
+              ELSE coalesce(try_strptime(stamp, '%Y-%m-%dT%H:%M:%S.%f%z'), try_strptime(stamp, '%Y-%m-%dT%H:%M:%S%z'),
+                            try_strptime(replace(stamp, 'Z', '+00:00'), '%Y-%m-%dT%H:%M:%S.%f%z'),
+                            try_strptime(replace(stamp, 'Z', '+00:00'), '%Y-%m-%dT%H:%M:%S%z'))
+         END AS ts
+  FROM p)
+SELECT line_id, ts AS timestamp,
+       CASE WHEN ts IS NOT NULL THEN host END AS hostname,
+       CASE WHEN ts IS NOT NULL THEN prog END AS programname,
+       CASE WHEN ts IS NOT NULL THEN substr(line, length(hdr) + 1) END AS rawlog,
+       CASE WHEN line IS NULL THEN 'syslog: no line'
+            WHEN hdr = '' THEN 'syslog: line does not match the syslog layout'
+            WHEN ts IS NULL THEN 'syslog: unparsable timestamp' END AS error
+FROM t
+"""
+
 BY_QUERY = {
+    "parse_syslog": PARSE_SYSLOG,
     "deliver_batches": DELIVER_BATCHES,
     "minute_gauges": MINUTE_GAUGES,
     "merge_shard_checkpoints": MERGE_SHARD_CHECKPOINTS,
