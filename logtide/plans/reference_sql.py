@@ -461,7 +461,33 @@ SELECT line_id, ts AS timestamp,
 FROM t
 """
 
+_CONTAINER = ("([a-z0-9-]+)--([a-z0-9-]+)/arn%3Aaws%3Aecs%3Aus-(?:west|east)-[1-2]%3A[0-9]{12}%3Atask%2F"
+              "([0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}|[a-z0-9]{32}|jr_[a-z0-9-]+)")
+
+# Container env, app and task from program names of parsed syslog lines.
+ENRICH_CONTAINER_META = f"""
+WITH parsed AS ({PARSE_SYSLOG})
+SELECT line_id,
+       CASE WHEN regexp_matches(programname, '{_CONTAINER}') THEN regexp_extract(programname, '{_CONTAINER}', 1) END AS container_env,
+       CASE WHEN regexp_matches(programname, '{_CONTAINER}') THEN regexp_extract(programname, '{_CONTAINER}', 2) END AS container_app,
+       CASE WHEN regexp_matches(programname, '{_CONTAINER}') THEN regexp_extract(programname, '{_CONTAINER}', 3) END AS container_task
+FROM parsed WHERE error IS NULL
+"""
+
+_SLOW = r"#[\t\n\f\r ]User@Host:[\t\n\f\r ]([a-zA-Z]+\[[a-zA-Z]+\])[\t\n\f\r ]@[\t\n\f\r ].*Id:[\t\n\f\r ]+([0-9]+)"
+
+# Database user and connection id of slow-query entries on the database host.
+ENRICH_SLOW_QUERIES = f"""
+WITH parsed AS ({PARSE_SYSLOG})
+SELECT line_id,
+       CASE WHEN hostname = 'aws-rds' AND regexp_matches(rawlog, '{_SLOW}') THEN regexp_extract(rawlog, '{_SLOW}', 1) END AS user,
+       CASE WHEN hostname = 'aws-rds' AND regexp_matches(rawlog, '{_SLOW}') THEN regexp_extract(rawlog, '{_SLOW}', 2) END AS user_id
+FROM parsed WHERE error IS NULL
+"""
+
 BY_QUERY = {
+    "enrich_container_meta": ENRICH_CONTAINER_META,
+    "enrich_slow_queries": ENRICH_SLOW_QUERIES,
     "parse_syslog": PARSE_SYSLOG,
     "deliver_batches": DELIVER_BATCHES,
     "minute_gauges": MINUTE_GAUGES,
