@@ -485,7 +485,40 @@ SELECT line_id,
 FROM parsed WHERE error IS NULL
 """
 
+# Fluent Bit envelopes: checks in order, then host, body and container identity.
+PARSE_FLUENTBIT = r"""
+WITH j AS (
+  SELECT line_id, line, coalesce(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' END, false) AS obj FROM log_lines),
+f AS (
+  SELECT *,
+    CASE WHEN obj AND json_type(line, '$.fluent_ts') = 'VARCHAR' THEN line ->> '$.fluent_ts' END AS ts_text,
+    CASE WHEN obj AND json_type(line, '$.log') = 'VARCHAR' THEN line ->> '$.log' END AS log,
+    CASE WHEN obj AND json_type(line, '$.ecs_task_definition') = 'VARCHAR' THEN line ->> '$.ecs_task_definition' END AS def,
+    CASE WHEN obj AND json_type(line, '$.ecs_task_arn') = 'VARCHAR' THEN line ->> '$.ecs_task_arn' END AS arn
+  FROM j),
+t AS (
+  SELECT *, CASE WHEN regexp_full_match(ts_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?[+-][0-9]{4}')
+                 THEN try_strptime(regexp_replace(ts_text, '\.([0-9]{1,6})[0-9]*', '.\1'),
+                                   ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) END AS ts
+  FROM f),
+e AS (
+  SELECT *, CASE WHEN NOT obj THEN 'fluentbit: not one JSON object'
+                 WHEN ts_text IS NULL OR ts_text = '' THEN 'fluentbit: no timestamp'
+                 WHEN ts IS NULL THEN 'fluentbit: timestamp has bad format'
+                 WHEN log IS NULL THEN 'fluentbit: no log' END AS error
+  FROM t)
+SELECT line_id, CASE WHEN error IS NULL THEN ts END AS timestamp,
+       CASE WHEN error IS NULL THEN 'aws-fargate' END AS hostname,
+       CASE WHEN error IS NULL THEN log END AS rawlog,
+       CASE WHEN error IS NULL AND len(string_split(def, '--')) >= 3 THEN string_split(def, '--')[1] END AS container_env,
+       CASE WHEN error IS NULL AND len(string_split(def, '--')) >= 3 THEN string_split(def, '--')[2] END AS container_app,
+       CASE WHEN error IS NULL AND strpos(arn, '/') > 0 THEN regexp_extract(arn, '[^/]*$', 0) END AS container_task,
+       error
+FROM e
+"""
+
 BY_QUERY = {
+    "parse_fluentbit": PARSE_FLUENTBIT,
     "enrich_container_meta": ENRICH_CONTAINER_META,
     "enrich_slow_queries": ENRICH_SLOW_QUERIES,
     "parse_syslog": PARSE_SYSLOG,
