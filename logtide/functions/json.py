@@ -85,11 +85,10 @@ def is_number(value: Column) -> Column:
 
 
 def is_integer(value: Column) -> Column:
+    """A JSON integer that fits 64 bits. Text such as ``1.0`` parses as a decimal and integers
+    beyond 64 bits as wide decimals; neither counts."""
     schema = F.schema_of_variant(value)
-    return F.coalesce(
-        schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | schema.rlike(r"^DECIMAL\(\d+,0\)$"),
-        F.lit(False),
-    )
+    return F.coalesce(schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit(False))
 
 
 def as_string(value: Column) -> Column:
