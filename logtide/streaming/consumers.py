@@ -44,7 +44,8 @@ def read_epochs(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema.add("epoch", T.LongType())).parquet(path).drop("epoch")
+    with_epoch = T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])
+    return spark.read.schema(with_epoch).parquet(path).drop("epoch")
 
 
 def run_stream(stream: DataFrame, handle, checkpoint: str, trigger: dict | None = None, name: str | None = None):

@@ -149,3 +149,12 @@ def test_stream_jobs_equal_their_batch_results(spark, sf001):
     decoded = streams.decode_stream_logs(spark, sf001).select(cols)
     batch = decoded_records(raw, "production", 2026).select(cols)
     assert sorted(decoded.collect(), key=repr) == sorted(batch.collect(), key=repr)
+
+
+def test_reading_epochs_leaves_the_schema_unchanged(spark):
+    before = len(C.STREAM_BATCH_SCHEMA.fields)
+    path = os.path.join(fresh(), "out")
+    C.write_epoch(spark.createDataFrame([("s", "t", 0, 0, "1", 0, 0, 0)], C.STREAM_BATCH_SCHEMA), path, 0)
+    for _ in range(2):
+        assert C.read_epochs(spark, path, C.STREAM_BATCH_SCHEMA).count() == 1
+    assert len(C.STREAM_BATCH_SCHEMA.fields) == before
