@@ -2,7 +2,6 @@
 
 import bisect
 import collections
-import os
 
 from pyspark.sql import functions as F
 

@@ -2,10 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from logtide.operators import decode as dec
-from logtide.operators.unbundle import ARN
 
 UUID = "0f1e2d3c-4b5a-6978-8a9b-0c1d2e3f4a5b"
 T = "2024-01-01T00:00:07+00:00"

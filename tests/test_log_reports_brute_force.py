@@ -2,7 +2,6 @@
 (made-up test data)."""
 
 import collections
-import datetime as dt
 import os
 
 import pytest
