@@ -28,10 +28,28 @@ def explode_log_bundles(spark: SparkSession, base: str) -> DataFrame:
     return U.explode_log_bundles(_bundles(spark, base)).select(*EVENT_COLUMNS)
 
 
+EXPLODE_KEEP = ["bundle_id", "messageType", "owner", "logGroup", "logStream"]
+_WHO = ["source_kind", "hostname", "program", "lambda_prefix"]
+
+
 def _good_events(spark: SparkSession, base: str) -> DataFrame:
     return U.explode_log_bundles(_bundles(spark, base)).where(F.col("error").isNull())
 
 
+def _attributed_good_events(spark: SparkSession, base: str) -> DataFrame:
+    """Good events with source kind, host and program; the group and stream rules run once per
+    bundle, before the explode, and only the per-event part (a function's request UUID) after."""
+    bundles = _bundles(spark, base)
+    who = U.bundle_attribution(F.col("logGroup"), F.col("logStream"))
+    bundles = bundles.withColumns({f"__{k}": who[k] for k in _WHO})
+    events = U.explode_log_bundles(bundles, keep=EXPLODE_KEEP + [f"__{k}" for k in _WHO])
+    events = events.where(F.col("error").isNull())
+    program = U.event_program(F.col("__source_kind"), F.col("__program"), F.col("__lambda_prefix"), F.col("message"))
+    return events.withColumns(
+        {"source_kind": F.col("__source_kind"), "hostname": F.col("__hostname"), "programname": program}
+    ).drop(*[f"__{k}" for k in _WHO])
+
+
 def attributed_events(events: DataFrame) -> DataFrame:
     who = U.attribution(F.col("logGroup"), F.col("logStream"), F.col("message"))
     return events.withColumns(who)
@@ -39,13 +57,13 @@ def attributed_events(events: DataFrame) -> DataFrame:
 
 def attribute_log_events(spark: SparkSession, base: str) -> DataFrame:
     """Source kind, host and program of each event by the six ordered rules."""
-    return attributed_events(_good_events(spark, base)).select(
+    return _attributed_good_events(spark, base).select(
         "bundle_id", "event_index", "source_kind", "hostname", "programname"
     )
 
 
 def rendered_events(events: DataFrame) -> DataFrame:
-    rows = attributed_events(events)
+    rows = events if "programname" in events.columns else attributed_events(events)
     return rows.withColumn(
         "line", U.render_line(F.col("event_ts"), F.col("hostname"), F.col("programname"), F.col("message"))
     )
@@ -53,12 +71,12 @@ def rendered_events(events: DataFrame) -> DataFrame:
 
 def render_syslog_lines(spark: SparkSession, base: str) -> DataFrame:
     """Each attributed event as one RFC 3339 syslog line."""
-    return rendered_events(_good_events(spark, base)).select("bundle_id", "event_index", "line")
+    return rendered_events(_attributed_good_events(spark, base)).select("bundle_id", "event_index", "line")
 
 
 def decode_bundle_events(spark: SparkSession, base: str) -> DataFrame:
     """Explode, attribute, render and decode every bundle event into a structured log."""
-    rows = rendered_events(_good_events(spark, base)).select("bundle_id", "event_index", "source_kind", "line")
+    rows = rendered_events(_attributed_good_events(spark, base)).select("bundle_id", "event_index", "source_kind", "line")
     decoded = dec.decode_logs(rows, DEFAULT_ENV, DEFAULT_YEAR, col="line", keep=["bundle_id", "event_index", "source_kind"])
     return decoded.select(
         "bundle_id", "event_index", "source_kind", "timestamp", "hostname", "programname", "rawlog",
@@ -69,7 +87,7 @@ def decode_bundle_events(spark: SparkSession, base: str) -> DataFrame:
 
 def source_kind_hourly(spark: SparkSession, base: str) -> DataFrame:
     """Hourly events, bundles and programs per source kind and log group."""
-    rows = attributed_events(_good_events(spark, base))
+    rows = _attributed_good_events(spark, base)
     return rows.groupBy("source_kind", "logGroup", F.date_trunc("hour", "event_ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("bundle_id").alias("bundles"),
