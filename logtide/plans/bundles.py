@@ -115,7 +115,9 @@ def dedup_log_events(spark: SparkSession, base: str) -> DataFrame:
 def lambda_request_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per function and hour: events, distinct request ids and events without one."""
     unique = dedup_events(_good_events(spark, base))
-    rows = attributed_events(unique).where(F.col("source_kind") == "lambda")
+    # The function-group rule comes first, so matching its pattern alone is exactly the
+    # 'lambda' source kind; the other five rules need not run.
+    rows = unique.where(F.col("logGroup").rlike(U.LAMBDA_GROUP))
     function = F.regexp_extract("logGroup", U.LAMBDA_GROUP, 1)
     request = F.regexp_extract("message", U.UUID, 0)
     rows = rows.select(
