@@ -5,6 +5,7 @@ from __future__ import annotations
 import logtide.llm
 from logtide import session
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Whole documents travel to Python in batches of at most so many rows and bytes, so that a task
 # holds a few megabytes of text however long single documents are.
@@ -38,3 +39,28 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = session.work_path(df.sparkSession, "llm", name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def fields(df: DataFrame) -> str:
+    """The columns of ``df`` as a schema string."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+
+
+def with_columns(df: DataFrame, made: str, make) -> DataFrame:
+    """Add the columns of the schema string ``made``, computed by ``make`` from each Arrow batch.
+
+    ``make(batch)`` returns one Arrow array per new column. Columns of these names are replaced.
+    """
+    names = [part.strip().split()[0] for part in made.split(",")]
+    kept = df.drop(*[n for n in names if n in df.columns])
+    source = df.select(*[F.col(f"`{c}`") for c in df.columns])
+    positions = [df.columns.index(c) for c in kept.columns]
+
+    def run(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            columns = [batch.column(i) for i in positions] + list(make(batch))
+            yield pa.RecordBatch.from_arrays(columns, names=[batch.schema.names[i] for i in positions] + names)
+
+    return source.mapInArrow(run, f"{fields(kept)}, {made}" if kept.columns else made)
