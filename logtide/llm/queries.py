@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide import session
-from logtide.llm import line_windows, mixture, warc
+from logtide.llm import jaccard_join, language, line_windows, mixture, warc
 from logtide.llm.common import prepare, read
 
 
@@ -40,3 +40,17 @@ def source_mixture(spark: SparkSession, base: str) -> DataFrame:
     docs = docs.join(quality(spark, base), F.col("doc_id") == F.col("labelled_id"), "left")
     mixed = mixture.mix_sources(docs, F.col("size"), F.col("preference"))
     return mixed.select("doc_id", "source", "size", "source_size", "target", "taken")
+
+
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with its class of near copies and its number of links to other texts."""
+    return jaccard_join.similar_documents(read(spark, base, "documents"))
+
+
+def languages(spark: SparkSession, base: str) -> DataFrame:
+    """The predicted language of every document, by a model that a third of them had no part in."""
+    docs = read(spark, base, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = language.fit(docs.where(~held_out).select("doc_id", "text", "lang"))
+    found = language.identify(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score", "rejected")
