@@ -2,13 +2,13 @@
 
 Texts with the same shingles are one text from the start. Each other text is hashed to ``HASHES``
 MinHash values, whose bands of ``ROWS`` put similar texts into common buckets; two texts at the
-threshold miss each other in all of them with a probability of 1 in 100,000. Within a bucket,
-texts are compared with its smallest one first, and afterwards only with those that this has
-not already connected, so a large group of copies costs few comparisons.
+threshold miss each other in all of them with a probability of 1 in 100,000.
 
-A comparison reads MinHash values in steps. After each step a pair goes if, given the agreement so
-far, the posterior probability that it reaches the threshold is below ``TOLERANCE``. Whatever
-stays is compared exactly, in blocks of connected texts, by the product of their shingle matrices.
+The texts of a bucket are compared by their MinHash values, read in steps. After each step a pair
+goes if, given the agreement so far, the posterior probability that it reaches the threshold is
+below ``TOLERANCE``. What stays connects texts to groups, in which all are compared exactly, by the
+product of their shingle matrices. Large buckets and groups are dealt out in pairs of blocks, and
+only what connects texts leaves a task, never all pairs.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtide.llm import blocks
@@ -81,24 +81,31 @@ def _marks(batch, at: int):
             least = np.minimum(least, ((part[None, :] ^ masks[:, None]) * factors[:, None]).min(axis=1))
         values = least.astype(np.uint64)
         keys.append(blocks.mix((values.reshape(BANDS, ROWS) * bands).sum(axis=1) + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
-        sketch.append(blocks.mix(values).astype(np.uint16).view(np.int16))
-    return [pa.array(digest, pa.binary()), pa.array(count, pa.int64()), pa.array(sketch, pa.list_(pa.int16())),
+        sketch.append(blocks.mix(values).astype(np.int16).tobytes())
+    return [pa.array(digest, pa.binary()), pa.array(count, pa.int64()), pa.array(sketch, pa.binary()),
             pa.array(keys, pa.list_(pa.int64()))]
 
 
-def plausible(a: Column, b: Column, similarity: float, tolerance: float) -> Column:
-    """Whether two MinHash sketches, read step by step, leave a chance of reaching the threshold."""
-    checks, agreed = None, F.lit(0)
-    for n, least in fewest_matches(similarity, tolerance):
-        part = F.zip_with(F.slice(a, n - STEP + 1, STEP), F.slice(b, n - STEP + 1, STEP), lambda x, y: x == y)
-        agreed = agreed + F.size(F.filter(part, lambda same: same))
-        check = agreed >= least
-        checks = check if checks is None else checks & check
-    return checks
+def _likely(sketches_a, sketches_b, fewest):
+    """Which pairs of texts may reach the threshold, by their MinHash values read step by step."""
+    a, b = (np.array([np.frombuffer(s, np.int16) for s in side]) for side in (sketches_a, sketches_b))
+    agreed = np.zeros((len(a), len(b)), np.int16)
+    for k in range(STEP):
+        agreed += a[:, k, None] == b[None, :, k]
+    i, j = np.nonzero(agreed >= fewest[0][1])
+    agreed = agreed[i, j]
+    for n, least in fewest[1:]:
+        agreed = agreed + (a[i, n - STEP : n] == b[j, n - STEP : n]).sum(axis=1)
+        kept = agreed >= least
+        i, j, agreed = i[kept], j[kept], agreed[kept]
+    near = np.zeros((len(a), len(b)), bool)
+    near[i, j] = True
+    return near
 
 
 def _linked(sets_a, sets_b, similarity: float):
-    """Which pairs of texts of two lists reach the similarity, exactly, as a matrix."""
+    """Which pairs of texts reach the similarity, exactly."""
+    sets_a, sets_b = ([np.frombuffer(s, np.uint64) for s in side] for side in (sets_a, sets_b))
     sizes = [np.array([len(s) for s in sets], np.int64) for sets in (sets_a, sets_b)]
     values, places = np.unique(np.concatenate([*sets_a, *sets_b]), return_inverse=True)
     cut = int(sizes[0].sum())
@@ -118,56 +125,70 @@ def _linked(sets_a, sets_b, similarity: float):
     return common >= similarity * (sizes[0][:, None] + sizes[1][None, :] - common) - 1e-3
 
 
-def _compare(ids, side, sets, similarity: float):
+def _compare(ids, side, data, near_of):
     """Links among one block's texts, or between two blocks: (text, its links here, a text that it reaches)."""
     ids, side = np.array(ids), np.array(side)
     a = np.flatnonzero(side == 0)
     b = np.flatnonzero(side == 1) if side.any() else a
-    if not len(a) or not len(b):
+    if not len(a) or not len(b) or len(ids) < 2:
         return
-    near = _linked([sets[k] for k in a], [sets[k] for k in b], similarity)
+    near = near_of([data[k] for k in a], [data[k] for k in b])
     if not side.any():
         np.fill_diagonal(near, False)
-    reach = [ids[a].copy(), ids[b].copy()]
-    while True:  # smallest id in reach, until nothing changes
+    if not near.any():
+        return
+    reach, top = [ids[a].copy(), ids[b].copy()], np.iinfo(np.int64).max
+    while True:  # the smallest id in reach, until nothing changes
         before = [r.copy() for r in reach]
-        top = np.iinfo(np.int64).max
         reach[0] = np.minimum(reach[0], np.where(near, reach[1][None, :], top).min(axis=1))
         reach[1] = np.minimum(reach[1], np.where(near, reach[0][:, None], top).min(axis=0))
         if all((x == y).all() for x, y in zip(before, reach)):
             break
-    yield from zip(ids[a].tolist(), near.sum(axis=1).tolist(), reach[0].tolist())
-    if side.any():
-        yield from zip(ids[b].tolist(), near.sum(axis=0).tolist(), reach[1].tolist())
+    found = [(ids[a], near.sum(axis=1), reach[0])] + [(ids[b], near.sum(axis=0), reach[1])] * bool(side.any())
+    for texts, links, reached in found:
+        some = links > 0
+        yield from zip(texts[some].tolist(), links[some].tolist(), reached[some].tolist())
 
 
-def _compare_blocks(batches, similarity: float):
+def _compare_runs(batches, near_of):
     """Compare the texts of each (part, i, j), which lie one after another."""
     import pyarrow as pa
 
     def pack(rows):
-        types = [pa.int64(), pa.int64(), pa.int64()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["id", "links", "reaches"])
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names=["id", "links", "reaches"])
 
     key, held, done = None, ([], [], []), []
     for batch in batches:
-        keys = list(zip(*[batch.column(k).to_pylist() for k in range(3)]))
-        ids, sides, sets = (batch.column(k) for k in range(3, 6))
+        keys = zip(*[batch.column(k).to_pylist() for k in range(3)])
+        ids, sides, data = (batch.column(k).to_pylist() for k in range(3, 6))
         for row, now in enumerate(keys):
             if now != key:
-                done.extend(_compare(*held, similarity) if held[0] else ())
+                done.extend(_compare(*held, near_of))
                 key, held = now, ([], [], [])
-            held[0].append(ids[row].as_py())
-            held[1].append(sides[row].as_py())
-            held[2].append(np.frombuffer(sets[row].as_buffer(), np.uint64))
+            for values, value in zip(held, (ids[row], sides[row], data[row])):
+                values.append(value)
         if len(done) > 10_000:
             yield pack(done)
             done = []
-    done.extend(_compare(*held, similarity) if held[0] else ())
+    done.extend(_compare(*held, near_of))
     if done:
         yield pack(done)
 
 
+def _links_within(rows: DataFrame, near_of) -> DataFrame:
+    """Compare all texts of each part: rows (part, blocks, id, data) to (id, links, reaches).
+
+    A part of several blocks is compared block by block, each pair of blocks in a task of its own.
+    ``reaches`` is a text that links lead to; the rows hold enough of them to connect the part.
+    """
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
+        F.least(own, other).alias("i"), F.greatest(own, other).alias("j"), F.when(own > other, 1).otherwise(0).alias("side")))
+    dealt = rows.select("part", "id", "data", F.inline(pairs)).select("part", "i", "j", "id", "side", "data")
+    dealt = dealt.repartition("part", "i", "j").sortWithinPartitions("part", "i", "j")
+    return dealt.mapInArrow(lambda batches: _compare_runs(batches, near_of), "id bigint, links bigint, reaches bigint")
+
+
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY,
                       tolerance: float = TOLERANCE) -> DataFrame:
     """One row per document: ``doc_id``, ``same_as``, ``class_id`` and ``links``.
@@ -176,41 +197,33 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     texts, each taken once, whose similarity to this one reaches the threshold, exactly.
     ``class_id`` is the smallest id that a chain of links reaches. Words lie between white space; a
     text of fewer than five is one shingle. Null texts and texts without words are linked to
-    nothing. Ids must be integers; rows without one are left out, and rows that repeat an id count
-    as one document with the texts of all. Other columns are ignored. An empty table gives an empty one.
+    nothing. Ids must be integers; rows without one are left out, and rows that repeat an id stay
+    rows of their own. Other columns are ignored. An empty table gives an empty one.
     """
     rows = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).cast("string").alias("text"))
-    marks = with_columns(rows, "digest binary, n bigint, sketch array<smallint>, bands array<bigint>", lambda batch: _marks(batch, 1))
+    marks = with_columns(rows, "digest binary, n bigint, sketch binary, bands array<bigint>", lambda batch: _marks(batch, 1))
     marks = stored(marks.drop("text"), "jaccard")
-    known = marks.where("digest is not null")
-    texts = stored(known.groupBy("digest").agg(
+    texts = stored(marks.where("digest is not null").groupBy("digest").agg(
         F.min("id").alias("id"), F.min_by(F.struct("n", "sketch", "bands"), "id").alias("of")).select("id", "digest", "of.*"), "jaccard")
 
-    # Buckets of at least two texts, with the smallest of each.
-    keyed = texts.select("id", F.explode("bands").alias("bucket"))
-    shared = keyed.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    members = stored(keyed.join(shared.select("bucket", "first"), "bucket"), "jaccard")
-    sketches = texts.select("id", "sketch")
-
-    def likely(pairs: DataFrame) -> DataFrame:
-        a = sketches.select(F.col("id").alias("a"), F.col("sketch").alias("of_a"))
-        b = sketches.select(F.col("id").alias("b"), F.col("sketch").alias("of_b"))
-        return pairs.distinct().join(a, "a").join(b, "b").where(
-            plausible(F.col("of_a"), F.col("of_b"), similarity, tolerance)).select("a", "b")
-
-    links = stored(likely(members.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b"))), "jaccard")
-    groups = connected(links)
-    # What the smallest text of a bucket has not connected is compared with each other.
-    placed = members.join(groups, F.col("id") == F.col("node"), "left").select(
-        "bucket", "first", "id", F.coalesce("root", "id").alias("root"))
-    apart = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
-    placed = stored(placed.join(apart, "bucket").where("id != first"), "jaccard")
-    one = placed.select("bucket", F.col("id").alias("a"), F.col("root").alias("root_a"))
-    two = placed.select("bucket", F.col("id").alias("b"), F.col("root").alias("root_b"))
-    more = likely(one.join(two, "bucket").where("root_a != root_b and a < b").select("a", "b"))
-    groups = stored(connected(links.unionByName(more)), "jaccard")
-
-    exact = stored(_exact_links(rows, texts, groups, similarity), "jaccard")
+    # Buckets of at least two texts. What may be similar there is connected to groups.
+    keyed = texts.select("id", F.explode("bands").alias("part"))
+    shared = keyed.groupBy("part").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select(
+        "part", F.ceil(F.col("texts") / BLOCK_TEXTS).cast("int").alias("blocks"))
+    members = stored(keyed.join(shared, "part"), "jaccard")
+    fewest = fewest_matches(similarity, tolerance)
+    likely = _links_within(members.join(texts.select("id", F.col("sketch").alias("data")), "id"), lambda a, b: _likely(a, b, fewest))
+    groups = connected(likely.select(F.col("id").alias("a"), F.col("reaches").alias("b")))
+
+    # All texts of a group are compared exactly.
+    sized = groups.select(F.col("node").alias("id"), F.col("root").alias("part")).join(texts.select("id", "n"), "id")
+    blocks_of = sized.groupBy("part").agg(F.greatest(
+        F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    needed = rows.join(stored(sized.join(blocks_of, "part").select("id", "part", "blocks"), "jaccard"), "id")
+    at = needed.columns.index("text")
+    sets = with_columns(needed, "data binary", lambda batch: _sets(batch, at)).drop("text")
+    exact = stored(_links_within(sets, lambda a, b: _linked(a, b, similarity)), "jaccard")
+
     classes = connected(exact.select(F.col("id").alias("a"), F.col("reaches").alias("b")))
     counted = exact.groupBy("id").agg(F.sum("links").alias("links"))
     of_text = texts.join(counted, "id", "left").join(classes, F.col("id") == F.col("node"), "left").select(
@@ -220,24 +233,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         F.coalesce("class_id", "id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
 
 
-def _exact_links(rows: DataFrame, texts: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
-    """Compare all texts of each group exactly; large groups in pairs of blocks."""
+def _sets(batch, at: int):
     import pyarrow as pa
 
-    sized = groups.join(texts.select(F.col("id").alias("node"), "n"), "node")
-    blocks_of = sized.groupBy("root").agg(F.greatest(
-        F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    placed = sized.join(blocks_of, "root").select("node", "root", "blocks", own.alias("own"))
-    needed = rows.join(placed, F.col("id") == F.col("node")).drop("node")
-
-    def make(batch):
-        return [pa.array([own.tobytes() for _, own in _shingles(batch.column(1))], pa.binary())]
-
-    sets = with_columns(needed, "shingles binary", make).drop("text")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
-        F.least("own", other).alias("i"), F.greatest("own", other).alias("j"),
-        F.when(F.col("own") > other, 1).otherwise(0).alias("side")))
-    dealt = sets.select("root", "id", "shingles", F.inline(pairs)).select("root", "i", "j", "id", "side", "shingles")
-    dealt = dealt.repartition("root", "i", "j").sortWithinPartitions("root", "i", "j")
-    return dealt.mapInArrow(lambda batches: _compare_blocks(batches, similarity), "id bigint, links bigint, reaches bigint")
+    return [pa.array([own.tobytes() for _, own in _shingles(batch.column(at))], pa.binary())]
