@@ -26,7 +26,7 @@ LENGTHS = (1, 2, 3, 4)
 CENTRES = 4
 NONE = "und"
 # Cosine below which a text is rejected; a text of few letters needs less.
-LEAST_COSINE = 0.12
+LEAST_COSINE = 0.05
 FULL_LETTERS = 200
 
 
