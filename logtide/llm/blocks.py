@@ -15,6 +15,7 @@ BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+NOT_IN_WORDS = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 
 
 @functools.cache
@@ -72,13 +73,13 @@ def text_blocks(column, limit: int = BLOCK_BYTES):
         row = stop
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and stop of every word of a block, and each text's range of them (as offsets).
 
-    Words are what lies between ASCII white space; none crosses from one text to the next.
+    Words are what lies between ASCII white space, or other bytes if ``between`` marks them; none crosses from one text to the next.
     """
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~between[data]
     first = np.zeros(len(data) + 1, bool)
     first[offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | first))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide import session
-from logtide.llm import jaccard_join, language, line_windows, mixture, warc
+from logtide.llm import decontaminate, jaccard_join, language, line_windows, mixture, repeated_spans, warc
 from logtide.llm.common import prepare, read
 
 
@@ -54,3 +54,14 @@ def languages(spark: SparkSession, base: str) -> DataFrame:
     model = language.fit(docs.where(~held_out).select("doc_id", "text", "lang"))
     found = language.identify(docs.select("doc_id", "text"), model)
     return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that hold a benchmark passage, verbatim or reworded, with the passage's id."""
+    return decontaminate.find_leaks(read(spark, base, "documents"), read(spark, base, "benchmark"))
+
+
+def repeated_spans_removed(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the spans of 50 bytes or more that an earlier one holds too."""
+    kept = repeated_spans.drop_repeated_spans(read(spark, base, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
