@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from logtide.llm import blocks
 
-PLACE_BITS = 15
+PLACE_BITS = 18
 WINDOW = 32
 STEP = 8
 RANK = 384
@@ -161,10 +161,15 @@ class _Search:
         norm = squares[stop] - squares[start]
         # The cosine cannot exceed the share of weight that lies on the benchmark's words.
         hopeful = np.flatnonzero((known[stop] - known[start] >= LEAST_COSINE**2 * norm) & (norm > 0))
+        known_at = np.flatnonzero(self.column_of[places] >= 0)
         best: dict[tuple[int, int], tuple[float, float]] = {}
         for k in range(0, len(hopeful), 500):
             own = hopeful[k : k + 500]
-            rows = _vectors(places, self.weights, self.column_of, start[own], stop[own]) @ self.basis
+            # A window's projection is the sum of those of its words that the benchmark knows.
+            low, high = np.searchsorted(known_at, start[own]), np.searchsorted(known_at, stop[own])
+            first = np.cumsum(high - low) - (high - low)
+            met = places[known_at[np.repeat(low - first, high - low) + np.arange((high - low).sum())]]
+            rows = np.add.reduceat(self.basis[self.column_of[met]] * self.weights[met][:, None], first, axis=0)
             cosines = rows @ self.latent / np.sqrt(norm[own])[:, None]
             for i, j in zip(*np.nonzero(cosines >= LEAST_COSINE)):
                 row, item = int(text[own[i]]), int(self.owner[j])

@@ -21,8 +21,9 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     of blank lines alone never match. A null text stays null and counts no lines; a text of which
     every line goes becomes empty. A null id comes before all others. Rows that repeat both id and
     text are one document: they are treated alike and are no repetition of each other. Columns
-    starting with ``window_`` are replaced.
+    starting with ``window_`` are dropped.
     """
+    docs = docs.drop(*[c for c in docs.columns if c.startswith("window_")])
     rows = docs.withColumn("window_lines", F.split(F.col(text), "\n", -1)).withColumn(
         "window_text", F.xxhash64(F.col(text)))
     # Two hashes with different seeds make 128 bits: no false match in any corpus.

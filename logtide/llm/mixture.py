@@ -64,9 +64,10 @@ def mix_sources(docs: DataFrame, size: Column, quality: Column | None = None, do
     twice the weight makes a document twice as likely to come next.
 
     Null sources form a source of their own. Documents without words take nothing. Rows that
-    repeat an id are documents of their own with equal keys. Columns named like an output or
-    starting with ``mix_`` are replaced. An empty table gives an empty table.
+    repeat an id are documents of their own with equal keys. Columns named like an output
+    are replaced and those starting with ``mix_`` dropped. An empty table gives an empty table.
     """
+    docs = docs.drop(*[c for c in docs.columns if c.startswith("mix_")])
     quality = F.lit(1.0) if quality is None else F.coalesce(quality.cast("double"), F.lit(1.0))
     draw = (F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id)), F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
     rows = (
