@@ -20,7 +20,8 @@ from logtide.llm import blocks
 
 PLACE_BITS = 18
 WINDOW = 32
-STEP = 8
+# Half a window: what is no longer than that lies whole in one of them.
+STEP = 16
 RANK = 384
 LEAST_COSINE = 0.45
 LEAST_SHARE = 0.6
@@ -142,14 +143,14 @@ class _Search:
         self.ids = [i for i, _, _ in items]
         self.items = [w.tolist() for w in words([t for _, t, _ in items])]
         self.answers = [w.tolist() for w in words([a or "" for _, _, a in items])]
-        self.weights, self.column_of, self.basis = weights, column_of, basis
+        self.weights, self.column_of = weights, column_of
         owner, latent = [], []
         for k, w in enumerate(words([t for _, t, _ in items])):
             _, start, stop = _windows(np.array([0, len(w)]))
             rows = _vectors(_place(w), weights, column_of, start, stop)
             owner += [k] * len(rows)
             latent.append(rows @ basis / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-6))
-        self.owner, self.latent = np.array(owner), np.concatenate(latent).T
+        self.owner, self.scores = np.array(owner), (basis @ np.concatenate(latent).T).astype(np.float32)
 
     def find(self, hashes, ranges):
         """(text, item, cosine, share) of every item found in a block of texts."""
@@ -161,16 +162,15 @@ class _Search:
         norm = squares[stop] - squares[start]
         # The cosine cannot exceed the share of weight that lies on the benchmark's words.
         hopeful = np.flatnonzero((known[stop] - known[start] >= LEAST_COSINE**2 * norm) & (norm > 0))
-        known_at = np.flatnonzero(self.column_of[places] >= 0)
         best: dict[tuple[int, int], tuple[float, float]] = {}
         for k in range(0, len(hopeful), 500):
             own = hopeful[k : k + 500]
-            # A window's projection is the sum of those of its words that the benchmark knows.
-            low, high = np.searchsorted(known_at, start[own]), np.searchsorted(known_at, stop[own])
-            first = np.cumsum(high - low) - (high - low)
-            met = places[known_at[np.repeat(low - first, high - low) + np.arange((high - low).sum())]]
-            rows = np.add.reduceat(self.basis[self.column_of[met]] * self.weights[met][:, None], first, axis=0)
-            cosines = rows @ self.latent / np.sqrt(norm[own])[:, None]
+            # A window's product with the passages is the sum of those of its words.
+            at = start[own][:, None] + np.arange(WINDOW)
+            words_at = places[np.minimum(at, len(places) - 1)]
+            counted = (at < stop[own][:, None]) & (self.column_of[words_at] >= 0)
+            weights = np.where(counted, self.weights[words_at], 0)[:, None, :]
+            cosines = (weights @ self.scores[self.column_of[words_at]])[:, 0] / np.sqrt(norm[own])[:, None]
             for i, j in zip(*np.nonzero(cosines >= LEAST_COSINE)):
                 row, item = int(text[own[i]]), int(self.owner[j])
                 words, answer = self.items[item], self.answers[item]
