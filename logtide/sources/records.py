@@ -27,7 +27,7 @@ RECORD_SCHEMA = T.StructType(
 )
 RECORD_COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
 # Standard base64: alphabet characters, then at most two '=' of padding, length a multiple of 4.
-BASE64_TEXT = r"^[A-Za-z0-9+/]*={0,2}$"
+BASE64_TEXT = r"^[A-Za-z0-9+/]*={0,2}\z"
 TRIM_HORIZON = "TRIM_HORIZON"
 
 
@@ -90,11 +90,12 @@ def normalize_records(df: DataFrame, strict: bool = False) -> DataFrame:
     )
     error = record_error(F.col("__seq_ok"), F.col("__b64_ok"))
     if strict:
-        error = F.when(
+        # In a filter, which no later step can prune away, as it could an unused column.
+        staged = staged.where(F.when(
             error.isNotNull(),
-            F.raise_error(F.concat(F.lit("invalid record at "), F.col("shard_id"), F.lit("/"),
-                                   F.coalesce(F.col("sequence_number"), F.lit("NULL")), F.lit(": "), error)),
-        )
+            F.raise_error(F.concat(F.lit("invalid record at "), F.coalesce("shard_id", F.lit("NULL")), F.lit("/"),
+                                   F.coalesce(F.col("sequence_number"), F.lit("NULL")), F.lit(": "), error)).cast("boolean"),
+        ).otherwise(True))
     pos = P.position_columns(F.col("sequence_number"), F.col("sub_sequence_number"))
     out = staged.withColumns(
         {

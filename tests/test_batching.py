@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -32,13 +33,6 @@ def test_count_limit(spark):
     assert list(batches(B.bounded_batches(df, max_count=2)).values()) == [[1, 2], [3, 4], [5, 6], [7, 8]]
 
 
-def test_interleaved_tags(spark):
-    tags = "a c a c a c c c c".split()
-    df = fanned(spark, [(i + 1, t, 1, i) for i, t in enumerate(tags)])
-    got = batches(B.bounded_batches(df, max_count=2))
-    assert got == {("a", 0): [1, 3], ("a", 1): [5], ("c", 0): [2, 4], ("c", 1): [6, 7], ("c", 2): [8, 9]}
-
-
 def test_byte_limit_is_sequential_and_exact_fit_joins(spark):
     assert list(batches(B.bounded_batches(fanned(spark, [(1, "a", 6, 0), (2, "a", 6, 1), (3, "a", 6, 2)]), max_bytes=10)).values()) == [[1], [2], [3]]
     assert list(batches(B.bounded_batches(fanned(spark, [(1, "a", 4, 0), (2, "a", 11, 1), (3, "a", 6, 2)]), max_bytes=10)).values()) == [[1, 3]]
@@ -75,6 +69,16 @@ def brute_force(rows, max_count, max_bytes):
     return out
 
 
+def test_interleaved_tags_match_brute_force(spark):
+    rng = random.Random(21)
+    df = fanned(spark, [(i, rng.choice("pqr"), rng.randrange(1, 9), i) for i in range(200)])
+    rows = [r.asDict() for r in df.collect()]
+    for max_count, max_bytes in [(2, 1000), (7, 20)]:
+        want = {(k[1], v) for k, v in brute_force(rows, max_count, max_bytes).items()}
+        got = {(r.sequence_number, (r.batch_no, r.idx)) for r in B.bounded_batches(df, max_count, max_bytes).collect()}
+        assert got == want
+
+
 def test_bounded_batches_match_brute_force_on_stored_outbound(spark, sf001):
     for max_count, max_bytes in [(500, 4 * 1024 * 1024), (3, 4 * 1024 * 1024), (4, 2000)]:
         got = delivery.bounded_batches(spark, sf001, max_count, max_bytes).collect()
@@ -100,10 +104,13 @@ def ledger_df(spark, rows):
 def test_safe_resume_positions(spark):
     r = progress.resume_positions(ledger_df(spark, [(i, "a", "sent") for i in range(1, 5)])).collect()[0]
     assert (r.pos_seq, r.pending) == ("4", 0)
-    rows = [(1, "a", "sent"), (2, "c", "sent"), (3, "a", "sent"), (4, "c", "sent"), (5, "a", "pending"), (6, "c", "sent"),
-            (7, "c", "sent"), (8, "c", "pending"), (8, "c", "pending")]
-    r = progress.resume_positions(ledger_df(spark, rows)).collect()[0]
-    assert (r.pos_seq, r.pending) == ("4", 2)
+    rng = random.Random(22)
+    for _ in range(3):
+        rows = [(i, rng.choice("pqr"), "pending" if rng.random() < 0.1 else "sent") for i in range(1, 60)]
+        open_ = [i for i, _, status in rows if status == "pending"]
+        r = progress.resume_positions(ledger_df(spark, rows)).collect()[0]
+        last = min(open_, default=60) - 1
+        assert (r.pos_seq, r.pending) == (str(last) if last else None, len(open_))
     r = progress.resume_positions(ledger_df(spark, [(1, "a", "pending"), (2, None, "ignored")])).collect()[0]
     assert r.pos_seq is None and r.pending == 1
 

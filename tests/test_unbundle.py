@@ -6,6 +6,8 @@ import hashlib
 import json
 import zlib
 
+import pytest
+from logtide.sources import records as record_source
 from logtide.operators import unbundle as U
 from logtide.sources import records as S
 
@@ -150,3 +152,12 @@ def test_attribution_rules(spark):
     got = df.select(*[v.alias(k) for k, v in U.attribution(F.col("g"), F.col("s"), F.col("m")).items()]).collect()
     for case, row in zip(cases, got):
         assert (row.source_kind, row.hostname, row.programname) == case[3:]
+
+
+def test_records_end_where_their_last_character_does(spark):
+    # Made up: a line feed after the digits or the base64 text makes a record invalid.
+    rows = [("s", "12\n", 0, "k", "QUJD", None), ("s", "12", 0, "k", "QUJDQUI\n", None), ("s", "12", 0, "k", "QUJD", None)]
+    df = spark.createDataFrame(rows, record_source.RECORD_SCHEMA)
+    assert [r.error is None for r in record_source.normalize_records(df).collect()] == [False, False, True]
+    with pytest.raises(Exception, match="invalid record"):
+        record_source.normalize_records(df, strict=True).count()
