@@ -19,8 +19,6 @@ from logtide import session
 
 # Groups larger than this are split into chunks; smaller ones keep one plain window.
 GROUP_ROWS_PER_TASK = 2_000_000
-# Summary tables up to this many rows (one per group and chunk) are broadcast back.
-BROADCAST_ROWS = 2_000_000
 
 
 @dataclass
@@ -110,8 +108,7 @@ def _scan(df: DataFrame, group: list[str], order: list[str], scans: list[Scan],
             offset_cols.append(F.lag(t).over(prior).alias(f"__o_{s.out}"))
     table = session.cut_lineage(summary.select(*group, "__chunk", *offset_cols))
     keys = [*group, "__chunk"]
-    side = F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-    joined = staged.join(side, keys, "left")
+    joined = staged.join(table, keys, "left")
     out = joined
     for s in scans:
         loc, off = F.col(f"__l_{s.out}"), F.col(f"__o_{s.out}")

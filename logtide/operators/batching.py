@@ -367,8 +367,6 @@ def _arrow_summary_schema():
 
 
 ENTRY_SCHEMA = "chunk int, shard_id string, tag string, entry_count long, entry_bytes long, entry_batch long"
-# Entry tables up to this many runs are broadcast to the packing pass (one small row per run).
-BROADCAST_RUNS = 2_000_000
 
 
 def pack_batches_parallel(
@@ -403,12 +401,7 @@ def pack_batches_parallel(
     entries = summaries.groupBy("shard_id", "tag").applyInPandas(_compose(max_count, max_bytes), ENTRY_SCHEMA)
     entries = session.cut_lineage(entries)
     keys = ["chunk", "shard_id", "tag"]
-    if entries.count() <= BROADCAST_RUNS:
-        # A broadcast join keeps the chunked rows where and in the order they are.
-        joined = ranged.join(F.broadcast(entries), keys)
-    else:
-        joined = ranged.join(entries, keys).repartition("chunk")
-    joined = joined.sortWithinPartitions("chunk", "shard_id", "tag", *order)
+    joined = ranged.join(entries, keys).repartition("chunk").sortWithinPartitions("chunk", "shard_id", "tag", *order)
     schema = T.StructType(
         list(joined.schema.fields) + [T.StructField("batch_no", T.LongType()), T.StructField("idx", T.IntegerType())]
     )

@@ -36,9 +36,12 @@ RESERVED_KEYS = ["prefix", "postfix", "decoder_msg_type", "timestamp", "hostname
 
 # Container identity inside a program name: env--app/<task ARN prefix><task id>. Only the four
 # US regions match; the task id is a UUID, 32 lower-case alphanumerics or a Glue job run id.
+# What follows the name is tested first, and from a name's first character only, so that long
+# names without it cost one pass. Groups: task, env, app.
 CONTAINER_META = (
-    r"([a-z0-9-]+)--([a-z0-9-]+)/arn%3Aaws%3Aecs%3Aus-(?:west|east)-[1-2]%3A[0-9]{12}%3Atask%2F"
-    r"([0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}|[a-z0-9]{32}|jr_[a-z0-9-]+)"
+    r"(?<![a-z0-9-])(?=[a-z0-9-]++/arn%3Aaws%3Aecs%3Aus-(?:west|east)-[1-2]%3A[0-9]{12}%3Atask%2F"
+    r"([0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}|[a-z0-9]{32}|jr_[a-z0-9-]+))"
+    r"([a-z0-9-]+)--([a-z0-9-]++)"
 )
 
 # Database slow-query header line: '# User@Host: name[name] @ ... Id: digits'. White space is
@@ -199,9 +202,9 @@ def enrich_slow_queries(df: DataFrame, hostname: str = "hostname", rawlog: str =
 def container_meta_columns(programname: Column) -> dict[str, Column]:
     matched = F.coalesce(programname.rlike(CONTAINER_META), F.lit(False))
     return {
-        "container_env": F.when(matched, F.regexp_extract(programname, CONTAINER_META, 1)),
-        "container_app": F.when(matched, F.regexp_extract(programname, CONTAINER_META, 2)),
-        "container_task": F.when(matched, F.regexp_extract(programname, CONTAINER_META, 3)),
+        "container_env": F.when(matched, F.regexp_extract(programname, CONTAINER_META, 2)),
+        "container_app": F.when(matched, F.regexp_extract(programname, CONTAINER_META, 3)),
+        "container_task": F.when(matched, F.regexp_extract(programname, CONTAINER_META, 1)),
     }
 
 

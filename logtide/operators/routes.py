@@ -129,6 +129,23 @@ def alert_routes(named: DataFrame) -> DataFrame:
     )
 
 
+def typed_route_columns() -> dict[str, Column]:
+    """The typed columns of an accepted route of any type; NULL where its type has no such column."""
+    kind = F.col("route_type")
+    series, note = kind.isin(METRICS, ANALYTICS, ALERTS), kind == NOTIFICATIONS
+    measured = kind.isin(METRICS, ALERTS)
+    return {
+        "series": F.when(series, _text("series")),
+        "dimensions": F.when(measured, J.string_array_or_empty(_get("dimensions"))),
+        "value_field": F.when(measured, J.non_empty_string_or(_get("value_field"), DEFAULT_VALUE_FIELD)),
+        "stat_type": F.when(kind == ALERTS, J.non_empty_string_or(_get("stat_type"), DEFAULT_STAT_TYPE)),
+        "channel": F.when(note, _text("channel")),
+        "icon": F.when(note, J.non_empty_string_or(_get("icon"), DEFAULT_ICON)),
+        "message": F.when(note, _text("message")),
+        "user": F.when(note, J.non_empty_string_or(_get("user"), DEFAULT_USER)),
+    }
+
+
 def invalid_reason() -> Column:
     """Why a route (column ``route``, any JSON) is in no typed table; NULL when it is accepted."""
     route = F.col("route")

@@ -81,6 +81,9 @@ def encoding_flag(data: Column) -> Column:
 # ---------------------------------------------------------------------------------------------
 # Aggregates and inflation (Arrow-batched Python)
 
+# Expanded records leave a task whenever they reach this many bytes.
+FLUSH_BYTES = 64 << 20
+
 _PIECE_FIELDS = [
     T.StructField("agg_index", T.IntegerType()),
     T.StructField("is_aggregate", T.BooleanType()),
@@ -92,12 +95,13 @@ _PIECE_FIELDS = [
 ]
 
 
-def _unbundle_rows(batches, keep: list[str], inflate: bool, nested: bool, limit: int):
+def _unbundle_rows(batches, keep: list[str], inflate: bool, nested: bool, flush_bytes: int = FLUSH_BYTES):
     """mapInArrow body: expand aggregates and inflate, one output row per user record.
 
     Input columns: ``keep`` (passed through), ``data`` (bytes), ``kind`` ('aggregate', 'gzip',
     'zlib', 'plain' or NULL when the record already failed) and ``error``.
-    Rows needing no Python work (plain records, failed records) pass through column-wise.
+    Rows needing no Python work (plain records, failed records) pass through column-wise. Output
+    leaves in batches of about ``flush_bytes``, however far the records inflate.
     """
     import pyarrow as pa
     import pyarrow.compute as pc
@@ -131,60 +135,51 @@ def _unbundle_rows(batches, keep: list[str], inflate: bool, nested: bool, limit:
             continue
         # Only the bytes and their kind go through Python; lineage columns are gathered with a
         # vectorised take by source row.
-        origin, agg_index, is_agg, enc, payload, error, source = [], [], [], [], [], [], []
-
-        def emit(src, i, a, e, p, err, raw=None):
-            origin.append(src)
-            agg_index.append(i)
-            is_agg.append(a)
-            enc.append(e)
-            payload.append(p)
-            error.append(err)
-            source.append(raw if (err is not None or e == "gzip") else None)
-
-        kinds = hard.column("kind").to_pylist()
-        blobs = hard.column("data")
-        for r in range(hard.num_rows):
-            data = blobs[r].as_py()
-            if kinds[r] == "aggregate":
-                body = data[4 : len(data) - codecs.DIGEST_LEN]
-                try:
-                    pieces = codecs.aggregate_records(body)
-                except codecs.CodecError as exc:
-                    emit(r, None, True, None, None, f"deaggregate: broken aggregate body: {exc}", data)
-                    continue
-                for i, piece in enumerate(pieces):
-                    if not inflate:
-                        emit(r, i, True, None, piece, None)
-                        continue
-                    label = codecs.encoding_of(piece)
-                    if label == "gzip" and not nested:
-                        emit(r, i, True, label, piece, None, piece)
-                        continue
-                    try:
-                        emit(r, i, True, label, codecs.inflate(piece, label, limit), None, piece)
-                    except codecs.CodecError as exc:
-                        emit(r, i, True, label, None, f"decompress: {label}: {exc}", piece)
-            else:
-                label = kinds[r]
-                try:
-                    emit(r, 0, False, label, codecs.inflate(data, label, limit), None, data)
-                except codecs.CodecError as exc:
-                    emit(r, 0, False, label, None, f"decompress: {label}: {exc}", data)
-        taken = hard.select(keep).take(pa.array(origin, pa.int64()))
-        arrays = [taken.column(c) for c in keep]
-        arrays += [
-            pa.array(agg_index, pa.int32()),
-            pa.array(is_agg, pa.bool_()),
-            pa.array(enc, pa.string()),
-            pa.array(payload, pa.binary()),
-            pa.array(error, pa.string()),
-            pa.array(source, pa.binary()),
-        ]
-        yield pa.RecordBatch.from_arrays(arrays, names=keep + [f.name for f in _PIECE_FIELDS])
-
-
-def _expand(normalized: DataFrame, keep: list[str], inflate: bool, nested: bool, limit: int) -> DataFrame:
+        names = keep + [f.name for f in _PIECE_FIELDS]
+        lineage = hard.select(keep)
+
+        def flush(rows):
+            origin, *columns = zip(*rows)
+            taken = lineage.take(pa.array(origin, pa.int64()))
+            types = [pa.int32(), pa.bool_(), pa.string(), pa.binary(), pa.string(), pa.binary()]
+            arrays = [taken.column(c) for c in keep] + [pa.array(c, t) for c, t in zip(columns, types)]
+            return pa.RecordBatch.from_arrays(arrays, names=names)
+
+        rows, held = [], 0
+        for r, (kind, data) in enumerate(zip(hard.column("kind"), hard.column("data"))):
+            for piece in _pieces(data.as_py(), kind.as_py(), inflate, nested):
+                rows.append((r, *piece))
+                held += len(piece[3] or b"") + len(piece[5] or b"")
+                if held >= flush_bytes:
+                    yield flush(rows)
+                    rows, held = [], 0
+        if rows:
+            yield flush(rows)
+
+
+def _pieces(data: bytes, kind: str, inflate: bool, nested: bool):
+    """The user records of one record, each as the values of ``_PIECE_FIELDS``."""
+    whole = kind != "aggregate"
+    try:
+        pieces = [data] if whole else codecs.aggregate_records(data[4 : len(data) - codecs.DIGEST_LEN])
+    except codecs.CodecError as exc:
+        yield None, True, None, None, f"deaggregate: broken aggregate body: {exc}", data
+        return
+    for i, piece in enumerate(pieces):
+        if not inflate:
+            yield i, True, None, piece, None, None
+            continue
+        label = kind if whole else codecs.encoding_of(piece)
+        payload, error = piece, None
+        if whole or nested or label != "gzip":
+            try:
+                payload = codecs.inflate(piece, label)
+            except codecs.CodecError as exc:
+                payload, error = None, f"decompress: {label}: {exc}"
+        yield i, not whole, label, payload, error, piece if error or label == "gzip" else None
+
+
+def _expand(normalized: DataFrame, keep: list[str], inflate: bool, nested: bool) -> DataFrame:
     data = F.col("data")
     staged = normalized.withColumn("__agg", aggregate_flag(data))
     kind = F.when(F.col("error").isNotNull(), F.lit(None).cast("string")).when(
@@ -196,7 +191,7 @@ def _expand(normalized: DataFrame, keep: list[str], inflate: bool, nested: bool,
     session.ship_by_value(codecs, sys.modules[__name__])
 
     def run(batches):
-        return _unbundle_rows(batches, keep, inflate, nested, limit)
+        return _unbundle_rows(batches, keep, inflate, nested)
 
     return staged.mapInArrow(run, schema)
 
@@ -208,16 +203,14 @@ def deaggregate_records(normalized: DataFrame, keep: list[str] | None = None) ->
     that does not parse gives one row with ``record`` NULL and an error.
     """
     keep = keep or LINEAGE
-    out = _expand(normalized, keep, inflate=False, nested=True, limit=codecs.DEFAULT_MAX_INFLATED)
+    out = _expand(normalized, keep, inflate=False, nested=True)
     return out.select(*keep, "agg_index", "is_aggregate", F.col("payload").alias("record"), "error")
 
 
-def decompress_payloads(
-    normalized: DataFrame, keep: list[str] | None = None, limit: int = codecs.DEFAULT_MAX_INFLATED
-) -> DataFrame:
+def decompress_payloads(normalized: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Deaggregate and inflate: one row per user record with its ``encoding`` and ``payload``."""
     keep = keep or LINEAGE
-    return _expand(normalized, keep, inflate=True, nested=True, limit=limit)
+    return _expand(normalized, keep, inflate=True, nested=True)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -270,45 +263,6 @@ def event_program(kind: Column, program: Column, lambda_prefix: Column, message:
     ).otherwise(program)
 
 
-def attribution(group: Column, stream: Column, message: Column) -> dict[str, Column]:
-    """source_kind, hostname and programname of one event by the six ordered rules."""
-    lam = group.rlike(LAMBDA_GROUP)
-    far = group.rlike(FARGATE_GROUP) & stream.rlike(FARGATE_STREAM)
-    bat = stream.rlike(BATCH_STREAM)
-    rds = group.rlike(RDS_GROUP)
-    glu = group.rlike(GLUE_GROUP) & stream.rlike(GLUE_STREAM)
-    uuid = F.regexp_extract(message, UUID, 0)
-    kind = (
-        F.when(lam, "lambda").when(far, "fargate").when(bat, "batch").when(rds, "rds")
-        .when(glu, "glue").otherwise("default")
-    )
-    host = (
-        F.when(lam, "aws-lambda").when(far, "aws-fargate").when(bat, "aws-batch").when(rds, "aws-rds")
-        .when(glu, "aws-glue").otherwise(stream)
-    )
-    program = (
-        F.when(
-            lam,
-            F.concat(
-                F.regexp_extract(group, LAMBDA_GROUP, 1), F.lit(ARN),
-                F.when(F.coalesce(uuid, F.lit("")) != "", uuid).otherwise(F.lit(DUMMY)),
-            ),
-        )
-        .when(far, F.concat(F.regexp_extract(group, FARGATE_GROUP, 1), F.lit(ARN), F.regexp_extract(stream, FARGATE_STREAM, 1)))
-        .when(bat, F.concat(F.regexp_extract(stream, BATCH_STREAM, 1), F.lit(ARN), F.regexp_extract(stream, BATCH_STREAM, 4)))
-        .when(rds, F.regexp_extract(group, RDS_GROUP, 1))
-        .when(
-            glu,
-            F.concat(
-                F.regexp_extract(group, GLUE_GROUP, 1), F.lit("--"), F.regexp_extract(group, GLUE_GROUP, 2),
-                F.lit(ARN), F.regexp_extract(stream, GLUE_STREAM, 1),
-            ),
-        )
-        .otherwise(F.concat(group, F.lit("--"), stream, F.lit(ARN), F.lit(DUMMY)))
-    )
-    return {"source_kind": kind, "hostname": host, "programname": program}
-
-
 def render_line(event_ts: Column, hostname: Column, programname: Column, message: Column) -> Column:
     """``<time + 1 µs, RFC 3339 with six fraction digits> <host> <program>: <message>``."""
     stamp = F.date_format(event_ts + F.expr("INTERVAL 1 MICROSECOND"), RENDER_FORMAT)
@@ -381,14 +335,14 @@ def _bundle_events(payload_text: str, df: DataFrame) -> DataFrame:
 
 
 def split_records(normalized: DataFrame, nested_bundles: bool = True, keep: list[str] | None = None,
-                  limit: int = codecs.DEFAULT_MAX_INFLATED, failed_bytes: bool = False) -> DataFrame:
+                  failed_bytes: bool = False) -> DataFrame:
     """Whole unbundling: one row per log message (``message`` as bytes) or one error row.
 
     gzip payloads must be bundles; each event is attributed and rendered as a syslog line.
     With ``nested_bundles=False`` gzip inside an aggregate stays one compressed message.
     """
     keep = keep or LINEAGE
-    pieces = _expand(normalized, keep, inflate=True, nested=nested_bundles, limit=limit)
+    pieces = _expand(normalized, keep, inflate=True, nested=nested_bundles)
     is_bundle = (F.col("encoding") == "gzip") & F.col("error").isNull()
     if not nested_bundles:
         is_bundle = is_bundle & ~F.col("is_aggregate")

@@ -50,11 +50,6 @@ def _attributed_good_events(spark: SparkSession, base: str) -> DataFrame:
     ).drop(*[f"__{k}" for k in _WHO])
 
 
-def attributed_events(events: DataFrame) -> DataFrame:
-    who = U.attribution(F.col("logGroup"), F.col("logStream"), F.col("message"))
-    return events.withColumns(who)
-
-
 def attribute_log_events(spark: SparkSession, base: str) -> DataFrame:
     """Source kind, host and program of each event by the six ordered rules."""
     return _attributed_good_events(spark, base).select(
@@ -63,8 +58,7 @@ def attribute_log_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rendered_events(events: DataFrame) -> DataFrame:
-    rows = events if "programname" in events.columns else attributed_events(events)
-    return rows.withColumn(
+    return events.withColumn(
         "line", U.render_line(F.col("event_ts"), F.col("hostname"), F.col("programname"), F.col("message"))
     )
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logtide import session
 from logtide.operators import batching as B
@@ -132,12 +133,16 @@ def deliver_batches(spark: SparkSession, base: str, sender=None) -> DataFrame:
     return D.write_table(rows, session.work_path(spark, "ledger"))
 
 
+BY_TAG_SCHEMA = D.table_schema(
+    tag=T.StringType(), batch_no=T.LongType(), idx=T.IntegerType(), shard_id=T.StringType(),
+    sequence_number=T.StringType(), sub_sequence_number=T.IntegerType(), msg_index=T.IntegerType(), line=T.StringType(),
+)
+
+
 def write_by_tag(spark: SparkSession, base: str, epoch: int = 0) -> DataFrame:
     """Write each tag's batched messages into its own folder; returns the data read back."""
     fanned = _fanned(spark, base, keep=[*B.MESSAGE_KEY, "arrival_ts", "message"])
     packed = B.bounded_batches(fanned).select(*PACKED_COLUMNS, F.col("message").alias("line"))
     path = session.work_path(spark, "by_tag")
     D.write_epoch_by_tag(packed.drop("tag_index"), path, epoch)
-    back = spark.read.parquet(path)
-    return back.select("tag", "batch_no", "idx", "shard_id", "sequence_number", "sub_sequence_number",
-                       "msg_index", "line")
+    return D.read_epochs(spark, path, BY_TAG_SCHEMA)

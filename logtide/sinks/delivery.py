@@ -15,9 +15,10 @@ catastrophic failure: the job fails and nothing is committed.
 from __future__ import annotations
 
 import sys
+import time
+import uuid
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from logtide import session
@@ -109,16 +110,41 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
     return df.sparkSession.read.parquet(path)
 
 
-def write_epoch_by_tag(df: DataFrame, path: str, epoch: int) -> None:
-    """Write rows into ``path/epoch=<epoch>/tag=<tag>/``, replacing that epoch if written before.
+def table_schema(**columns: T.DataType) -> T.StructType:
+    """A schema from names and types."""
+    return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
+
+
+def finished_runs(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching the glob ``pattern`` whose write finished, in order of name."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
+
+
+def new_run() -> str:
+    """A folder name that sorts after those of all earlier runs."""
+    return f"run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
 
-    Dynamic partition overwrite replaces only the partitions present in ``df``, so a replayed
-    epoch never doubles rows and other epochs stay untouched.
+def write_epoch(df: DataFrame, path: str, epoch: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write the rows of one epoch, which replace all rows that it had before.
+
+    Each write is a run folder under ``path/epoch=<epoch>``. Nothing is deleted: :func:`read_epochs`
+    takes each epoch's last finished run, so a replay never doubles rows and a failed write never shows.
     """
-    out = df.withColumn("epoch", F.lit(int(epoch)).cast("bigint"))
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("epoch", "tag")
-        .parquet(path)
-    )
+    df.write.partitionBy(*partition_by).parquet(f"{path}/epoch={int(epoch)}/{new_run()}")
+
+
+def read_epochs(spark: SparkSession, path: str, schema: T.StructType, epoch: int | None = None) -> DataFrame:
+    """The rows of all epochs, or of one, in the columns and types of ``schema`` (empty if none)."""
+    runs = finished_runs(spark, f"{path}/epoch={'*' if epoch is None else int(epoch)}/run=*")
+    last = {folder.rsplit("/", 1)[0]: folder for folder in runs}
+    if not last:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*last.values()).select(*schema.names)
+
+
+def write_epoch_by_tag(df: DataFrame, path: str, epoch: int) -> None:
+    """Write an epoch's rows with a folder for each tag; see :func:`write_epoch`."""
+    write_epoch(df, path, epoch, ("tag",))

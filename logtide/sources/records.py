@@ -46,7 +46,7 @@ def read_records(
     """
     session.prepare(spark)
     if not streaming:
-        return session.spread(spark.read.schema(RECORD_SCHEMA).format(fmt).load(path).select(*RECORD_COLUMNS))
+        return spark.read.schema(RECORD_SCHEMA).format(fmt).load(path).select(*RECORD_COLUMNS)
     reader = spark.readStream.schema(RECORD_SCHEMA).format(fmt)
     path, name = stream_location(spark, path)
     if name is not None:
@@ -110,14 +110,15 @@ def normalize_records(df: DataFrame, strict: bool = False) -> DataFrame:
 def checkpoint_starts(checkpoints: DataFrame) -> DataFrame:
     """One start per shard: the checkpoint with the latest time (ties: the larger position).
 
-    ``start`` is NULL when that checkpoint is TRIM_HORIZON (start from the oldest record).
+    ``start`` is NULL when that checkpoint is TRIM_HORIZON (start from the oldest record). A
+    sequence number without a sub-sequence number stands for its first record, sub 0.
     """
     ranked = checkpoints.select(
         "shard_id",
         "sequence_number",
         "sub_sequence_number",
         "checkpointed_at",
-        P.position_struct(F.col("sequence_number"), F.col("sub_sequence_number")).alias("pos"),
+        P.position_struct(F.col("sequence_number"), F.coalesce("sub_sequence_number", F.lit(0))).alias("pos"),
     )
     latest = ranked.groupBy("shard_id").agg(
         F.max_by(

@@ -1,10 +1,9 @@
 """Structured Streaming jobs over the record stream and stored tables read as streams.
 
-Every stream writes through ``foreachBatch`` into Parquet tables partitioned by ``epoch`` (the
-micro-batch id) with dynamic partition overwrite. A micro-batch that fails is not committed in
-the stream's checkpoint and replays on restart; replaying rewrites the same epoch partition, so
-no output row doubles. Within a micro-batch the input is persisted once, because several outputs
-(ledger, dead letters, counters) are derived from it and must not re-run sends or parses.
+Every stream writes through ``foreachBatch`` into Parquet tables with a folder for each ``epoch`` (the
+micro-batch id). A micro-batch that fails is not committed in the stream's checkpoint and replays on
+restart; a replay replaces what its epoch wrote before, so no output row doubles. The batch consumer
+writes the outcome of its sends once and derives its other outputs from that table.
 """
 
 from __future__ import annotations
@@ -21,31 +20,16 @@ from logtide.operators import batching as B
 from logtide.operators import decode as dec
 from logtide.operators import unbundle as U
 from logtide.sinks import delivery as D
+from logtide.sinks.delivery import read_epochs, write_epoch
 from logtide.sources import records as S
 
 LINEAGE = ["shard_id", "sequence_number", "sub_sequence_number", "arrival_ts"]
-
-
-def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
-    """Write one micro-batch's rows into ``path/epoch=<epoch>``, replacing it on replay."""
-    (
-        df.withColumn("epoch", F.lit(int(epoch)).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("epoch")
-        .parquet(path)
-    )
-
-
-def read_epochs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All committed epochs of a table written by :func:`write_epoch` (empty if none)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return spark.createDataFrame([], schema)
-    with_epoch = T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])
-    return spark.read.schema(with_epoch).parquet(path).drop("epoch")
+MESSAGE_KEY = {
+    "shard_id": T.StringType(), "sequence_number": T.StringType(), "sub_sequence_number": T.IntegerType(),
+    "arrival_ts": T.TimestampType(), "agg_index": T.IntegerType(), "msg_index": T.IntegerType(),
+}
+_LOG_TYPES = {"timestamp": T.TimestampType(), "fields": T.MapType(T.StringType(), T.VariantType())}
+LOG_SCHEMA = D.table_schema(**MESSAGE_KEY, **{name: _LOG_TYPES.get(name, T.StringType()) for name in dec.LOG_COLUMNS})
 
 
 def run_stream(stream: DataFrame, handle, checkpoint: str, trigger: dict | None = None, name: str | None = None):
@@ -197,10 +181,10 @@ def decode_stream(stream: DataFrame, logs_out: str, dead_out: str, checkpoint: s
     def handle(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         try:
-            split = U.split_records(S.normalize_records(batch), keep=LINEAGE)  # invalid records stay as error rows
-            logs = decode_messages(split, env, year, keep).persist()
-            write_epoch(logs, logs_out, epoch)
-            dead = logs.where(F.col("error").isNotNull()).select(*keep, "error")
+            split = split_with_bytes(batch)
+            logs = decode_messages(split, env, year, [*keep, "failed_bytes"]).persist()
+            write_epoch(logs.drop("failed_bytes"), logs_out, epoch)
+            dead = logs.where(F.col("error").isNotNull()).select(*keep, "error", "failed_bytes")
             write_epoch(dead, dead_out, epoch)
             logs.unpersist()
         finally:
@@ -213,6 +197,17 @@ def decode_stream(stream: DataFrame, logs_out: str, dead_out: str, checkpoint: s
 # Batch consumer
 
 
+def split_with_bytes(records: DataFrame) -> DataFrame:
+    """The messages of ``records``; ``failed_bytes`` holds what could not be read, or the message.
+
+    An invalid record keeps its base64 text as bytes.
+    """
+    checked = S.normalize_records(records.withColumn("record_text", F.col("data").cast("binary")))
+    checked = checked.withColumn("record_text", F.when(F.col("error").isNotNull(), F.col("record_text")))
+    split = U.split_records(checked, keep=[*LINEAGE, "record_text"], failed_bytes=True)
+    return split.withColumn("failed_bytes", F.coalesce("record_text", "failed_bytes", "message")).drop("record_text")
+
+
 def example_router(message: F.Column) -> dict[str, F.Column]:
     """The example user function: a message of L bytes is ignored when L mod 5 is 2; otherwise
     its tag is 'tag-<L mod 5>' and the delivered text is '<tag>: <message>'."""
@@ -225,101 +220,133 @@ def example_router(message: F.Column) -> dict[str, F.Column]:
     }
 
 
-LEDGER_SCHEMA = T.StructType(
-    [
-        T.StructField("shard_id", T.StringType()),
-        T.StructField("sequence_number", T.StringType()),
-        T.StructField("sub_sequence_number", T.IntegerType()),
-        T.StructField("agg_index", T.IntegerType()),
-        T.StructField("msg_index", T.IntegerType()),
-        T.StructField("tag", T.StringType()),
-        T.StructField("status", T.StringType()),
-    ]
+def python_router(route):
+    """A router from a Python function of one message's bytes.
+
+    ``route(message)`` returns (tags, bytes to deliver), or None for a message to ignore. An
+    exception fails that message alone; it is dead-lettered with the error's text.
+    """
+    def verdict(message):
+        if message is None:
+            return None
+        try:
+            routed = route(bytes(message))
+            if routed is None:
+                return "ignored", None, None, None
+            tags, delivered = routed
+            return "ok", None if tags is None else list(tags), bytes(delivered), None
+        except Exception as error:
+            return "failed", None, None, f"{type(error).__name__}: {error}"
+
+    run = F.udf(verdict, "outcome string, tags array<string>, delivered binary, failure string", useArrow=True)
+
+    def columns(message: F.Column) -> dict[str, F.Column]:
+        result = run(message)
+        return {name: result[name] for name in ("outcome", "tags", "delivered", "failure")}
+
+    return columns
+
+
+OUTCOME_SCHEMA = D.table_schema(
+    **MESSAGE_KEY, tag_index=T.IntegerType(), tag=T.StringType(), batch_no=T.LongType(), idx=T.IntegerType(),
+    status=T.StringType(), reason=T.StringType(), detail=T.StringType(), message=T.BinaryType(),
 )
+LEDGER_SCHEMA = T.StructType([OUTCOME_SCHEMA[name] for name in (
+    "shard_id", "sequence_number", "sub_sequence_number", "agg_index", "msg_index", "tag", "status")])
+STATS_SCHEMA = D.table_schema(
+    ts=T.TimestampType(), shard_id=T.StringType(), name=T.StringType(), category=T.StringType(), value=T.LongType())
+TAGS_SCHEMA = D.table_schema(shard_id=T.StringType(), tag=T.StringType())
 CONSUMER_ORDER = ["pos_len", "pos_seq", "pos_sub", "agg_index", "msg_index", "tag_index"]
 
 
+def outcomes(records: DataFrame, epoch: int, router=example_router, sender=None, max_count: int = B.DEFAULT_MAX_COUNT,
+             max_bytes: int = B.DEFAULT_MAX_BYTES) -> tuple[DataFrame, DataFrame]:
+    """Route, batch and send ``records``: one row for each message and tag, or for a message without.
+
+    ``status`` is sent, ignored or dead; ``reason`` says why a message is dead: invalid (it could not be
+    read), unknown-error (the router failed), no-tags, blank-tag, over-size or refused (by the sender).
+    Also returns the routed messages, which are persisted for the caller to release.
+    """
+    split = split_with_bytes(records)
+    routed = split.withColumns(router(F.col("message")))
+    if "failure" not in routed.columns:
+        routed = routed.withColumn("failure", F.lit(None).cast("string"))
+    verdict = B.route_status(F.col("outcome"), F.col("tags"))
+    invalid = F.col("error").isNotNull()
+    routed = routed.select(
+        *LINEAGE, "agg_index", "msg_index", "tags", "delivered", "failed_bytes",
+        F.when(invalid, F.lit("dead")).when(verdict["status"] == "error", F.lit("dead")).otherwise(verdict["status"]).alias("status"),
+        F.when(invalid, F.lit("invalid")).otherwise(verdict["reason"]).alias("reason"),
+        F.coalesce("error", "failure").alias("detail"),
+    ).persist()
+    pairs = routed.where("status = 'ok'").select(
+        *LINEAGE, "agg_index", "msg_index", F.posexplode("tags").alias("tag_index", "tag"),
+        F.coalesce("delivered", F.lit(b"")).alias("message"),
+    ).withColumn("bytes", F.octet_length("message"))
+    fits = F.col("bytes") <= max_bytes
+    sent = D.send_batches(B.pack_batches_auto(pairs.where(fits), max_count, max_bytes, order=CONSUMER_ORDER), sender, epoch)
+    sent = sent.withColumn("reason", F.when(F.col("status") == "dead", F.lit("refused")))
+    over = pairs.where(~fits).withColumns({"status": F.lit("dead"), "reason": F.lit("over-size")})
+    rest = routed.where("status != 'ok'").withColumnRenamed("failed_bytes", "message").drop("tags", "delivered")
+    rows = sent.unionByName(over, allowMissingColumns=True).unionByName(rest, allowMissingColumns=True)
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in OUTCOME_SCHEMA]), routed
+
+
+def batch_statistics(done: DataFrame, tags: DataFrame) -> DataFrame:
+    """A trigger's counters per shard, and the number of tags that the shard has had so far."""
+    pair = F.col("tag_index").isNotNull()
+    first = F.coalesce("tag_index", F.lit(0)) == 0
+    reason = F.coalesce("reason", F.lit(""))
+    counted = {
+        "processed-messages": first & (reason != "invalid"),
+        **{name: reason == name for name in ("unknown-error", "no-tags", "blank-tag")},
+        "msg-batched": pair,
+        "batches-sent": F.col("idx") == 0,
+        "batch-log-failures": reason == "refused",
+    }
+    counts = done.groupBy("shard_id").agg(*[F.count(F.when(test, 1)).alias(name) for name, test in counted.items()])
+    counts = counts.withColumn("checkpoints-sent", F.lit(1).cast("bigint"))
+    rows = F.array(*[F.struct(F.lit(c).alias("name"), F.lit("counter").alias("category"), F.col(f"`{c}`").alias("value"))
+                     for c in counts.columns[1:]])
+    gauge = tags.groupBy("shard_id").agg(F.count("tag").alias("value")).select(
+        "shard_id", F.lit("tag-count").alias("name"), F.lit("gauge").alias("category"), "value")
+    return counts.select("shard_id", F.inline(rows)).unionByName(gauge).select(
+        F.current_timestamp().alias("ts"), "shard_id", "name", "category", "value")
+
+
 def consume_batch(batch: DataFrame, epoch: int, paths: dict[str, str], router=example_router, sender=None,
                   max_count: int = B.DEFAULT_MAX_COUNT, max_bytes: int = B.DEFAULT_MAX_BYTES) -> None:
-    """One micro-batch of the batch consumer: split, route, batch, send, and record everything."""
-    batch = batch.persist()
+    """One micro-batch of the batch consumer: send it, record every outcome, derive the other outputs."""
+    spark = batch.sparkSession
+    rows, routed = outcomes(batch, epoch, router, sender, max_count, max_bytes)
     try:
-        normalized = S.normalize_records(batch).persist()
-        split = U.split_records(normalized.where(F.col("error").isNull()), keep=LINEAGE, failed_bytes=True)
-        routed = split.withColumns(router(F.col("message"))).persist()
-        ok = routed.where(F.col("error").isNull() & (F.col("outcome") == "ok"))
-        fanned = ok.select(
-            *LINEAGE, "agg_index", "msg_index", F.posexplode("tags").alias("tag_index", "tag"),
-            F.col("delivered").alias("message"),
-        ).withColumn("bytes", F.octet_length("message").cast("int"))
-        too_big = F.col("bytes") > max_bytes
-        packed = B.pack_batches_auto(fanned.where(~too_big), max_count, max_bytes, order=CONSUMER_ORDER)
-        sent = D.send_batches(packed, sender, epoch).persist()
-        D.write_epoch_by_tag(
-            sent.select("tag", "batch_no", "idx", *LINEAGE, "agg_index", "msg_index", "message"), paths["by_tag"], epoch
-        )
-        key = ["shard_id", "sequence_number", "sub_sequence_number", "agg_index", "msg_index"]
-        ledger = (
-            sent.select(*key, "tag", "status")
-            .unionByName(fanned.where(too_big).select(*key, F.lit(None).cast("string").alias("tag"), F.lit("dead").alias("status")))
-            .unionByName(
-                routed.where(F.col("error").isNull() & (F.col("outcome") != "ok")).select(
-                    *key, F.lit(None).cast("string").alias("tag"), F.lit("ignored").alias("status")
-                )
-            )
-            .unionByName(
-                routed.where(F.col("error").isNotNull()).select(
-                    *key, F.lit(None).cast("string").alias("tag"), F.lit("dead").alias("status")
-                )
-            )
-            .unionByName(
-                normalized.where(F.col("error").isNotNull()).select(
-                    "shard_id", "sequence_number", "sub_sequence_number",
-                    F.lit(None).cast("int").alias("agg_index"), F.lit(None).cast("int").alias("msg_index"),
-                    F.lit(None).cast("string").alias("tag"), F.lit("dead").alias("status"),
-                )
-            )
-        )
-        write_epoch(ledger, paths["ledger"], epoch)
-        dead = normalized.where(F.col("error").isNotNull()).select(
-            F.lit("normalize").alias("stage"), *key[:3], F.lit(None).cast("int").alias("agg_index"),
-            F.lit(None).cast("int").alias("msg_index"), F.col("error").alias("reason"),
-            F.lit(None).cast("binary").alias("payload"),
-        ).unionByName(
-            routed.where(F.col("error").isNotNull()).select(
-                F.lit("split").alias("stage"), *key, F.col("error").alias("reason"), F.col("failed_bytes").alias("payload")
-            )
-        )
-        write_epoch(dead, paths["dead"], epoch)
-        minute = F.date_trunc("minute", F.current_timestamp())
-        processed = routed.where(F.col("error").isNull()).groupBy("shard_id").agg(F.count(F.lit(1)).alias("value"))
-        counters = (
-            processed.select(minute.alias("ts"), "shard_id", F.lit("processed-messages").alias("name"), "value")
-            .unionByName(
-                sent.groupBy("shard_id").agg(F.count(F.lit(1)).alias("value")).select(
-                    minute.alias("ts"), "shard_id", F.lit("msg-batched").alias("name"), "value")
-            )
-            .unionByName(
-                sent.select("shard_id", "tag", "batch_no").distinct().groupBy("shard_id").agg(F.count(F.lit(1)).alias("value")).select(
-                    minute.alias("ts"), "shard_id", F.lit("batches-sent").alias("name"), "value")
-            )
-            .withColumn("category", F.lit("counter"))
-        )
-        write_epoch(counters, paths["stats"], epoch)
-        sent.unpersist()
-        routed.unpersist()
-        normalized.unpersist()
+        write_epoch(rows, paths["ledger"], epoch)
     finally:
-        batch.unpersist()
+        routed.unpersist()
+    done = read_epochs(spark, paths["ledger"], OUTCOME_SCHEMA, epoch)
+    delivered = done.where("status = 'sent'").drop("status", "reason", "detail", "tag_index")
+    D.write_epoch_by_tag(delivered, paths["by_tag"], epoch)
+    known = read_epochs(spark, paths["tags"], TAGS_SCHEMA, epoch - 1)
+    tags = known.unionByName(done.where("tag is not null").select("shard_id", "tag")).distinct()
+    write_epoch(tags, paths["tags"], epoch)
+    write_epoch(batch_statistics(done, read_epochs(spark, paths["tags"], TAGS_SCHEMA, epoch)), paths["stats"], epoch)
+
+
+def dead_letters(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """All messages that a consumer could not deliver, with the reason and their bytes."""
+    return read_epochs(spark, paths["ledger"], OUTCOME_SCHEMA).where("status = 'dead'").drop("status", "batch_no", "idx")
 
 
 def batch_consumer(stream: DataFrame, root: str, checkpoint: str, router=example_router, sender=None,
-                   trigger: dict | None = None):
-    """The batch consumer as a stream: every micro-batch closes its batches at the trigger's end."""
-    paths = {name: f"{root}/{name}" for name in ("ledger", "dead", "by_tag", "stats")}
+                   trigger: dict | None = None, max_count: int = B.DEFAULT_MAX_COUNT, max_bytes: int = B.DEFAULT_MAX_BYTES):
+    """The batch consumer as a stream: every micro-batch closes its batches at the trigger's end.
+
+    Started again with the same ``root`` and ``checkpoint``, it goes on where it stopped.
+    """
+    paths = {name: f"{root}/{name}" for name in ("ledger", "by_tag", "stats", "tags")}
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        consume_batch(batch, epoch, paths, router, sender)
+        consume_batch(batch, epoch, paths, router, sender, max_count, max_bytes)
 
     return run_stream(stream, handle, checkpoint, trigger), paths
 

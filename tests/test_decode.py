@@ -121,3 +121,19 @@ def test_decode_is_one_projection_without_python(spark):
     df = spark.createDataFrame([(1, "x")], "id long, line string")
     plan = dec.decode_logs(df, "e", 2024)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
+
+
+def test_long_names_decode_in_linear_time(spark):
+    import time
+
+    from logtide.operators import decode
+
+    # Made up: names of many dashes, with and without a task behind them.
+    task = "/arn%3Aaws%3Aecs%3Aus-west-1%3A123456789012%3Atask%2F" + "a" * 32
+    rows = [("-" * 10_000,), ("-" * 10_000 + "/arn%3A",), ("a" + "-" * 10_000 + "b" + task,), ("x y--z--w" + task,)]
+    df = decode.enrich_container_meta(spark.createDataFrame(rows, "programname string"))
+    df.collect()
+    start = time.monotonic()
+    got = [(r.container_env, r.container_app, r.container_task) for r in df.collect()]
+    assert time.monotonic() - start < 1
+    assert got == [(None,) * 3] * 2 + [("a" + "-" * 9_998, "b", "a" * 32), ("y--z", "w", "a" * 32)]

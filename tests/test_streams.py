@@ -74,12 +74,15 @@ def test_backfill_rerun_replaces_only_its_day(spark, sf001):
     records = S.read_records(spark, os.path.join(sf001, "stream_records.parquet"))
     table = os.path.join(fresh(), "logs")
     logtables.backfill_logs(records, table, None, None)
-    before = spark.read.parquet(table)
+    before = logtables.read_days(spark, table)
     counts = {r.day: r["count"] for r in before.groupBy("day").count().collect()}
     day = sorted(counts)[0].isoformat()
     logtables.backfill_logs(records, table, day, day)
-    after = {r.day: r["count"] for r in spark.read.parquet(table).groupBy("day").count().collect()}
+    after = {r.day: r["count"] for r in logtables.read_days(spark, table).groupBy("day").count().collect()}
     assert after == counts
+    logtables.backfill_logs(records.limit(0), table, day, day)
+    emptied = {r.day.isoformat() for r in logtables.read_days(spark, table).groupBy("day").count().collect() if r.day}
+    assert emptied == {d.isoformat() for d in counts if d} - {day}
 
 
 def test_upsert_twice_changes_nothing(spark, sf001):
@@ -87,6 +90,8 @@ def test_upsert_twice_changes_nothing(spark, sf001):
     table = os.path.join(fresh(), "keyed")
     batch = logtables.keyed_logs(records, "production", 2026)
     first = sorted(logtables.upsert_logs(spark, table, batch).collect(), key=repr)
+    crashed = os.path.join(table, D.new_run())  # what a merge leaves that fails while it writes
+    os.makedirs(os.path.join(crashed, "_temporary"))
     second = sorted(logtables.upsert_logs(spark, table, batch).collect(), key=repr)
     assert first == second
     assert len(first) == len({(r.shard_id, r.pos_seq, r.pos_sub, r.agg_index, r.msg_index) for r in first})
@@ -112,9 +117,11 @@ def test_by_tag_epoch_replay_does_not_double(spark, sf001):
     D.write_epoch_by_tag(packed, path, 3)
     D.write_epoch_by_tag(packed, path, 3)
     D.write_epoch_by_tag(packed.limit(5), path, 4)
-    back = spark.read.parquet(path)
-    assert back.where("epoch = 3").count() == packed.count()
-    assert back.where("epoch = 4").count() == 5
+    assert D.read_epochs(spark, path, delivery.BY_TAG_SCHEMA, 3).count() == packed.count()
+    assert D.read_epochs(spark, path, delivery.BY_TAG_SCHEMA, 4).count() == 5
+    D.write_epoch_by_tag(packed.limit(2).withColumn("tag", F.lit("007")), path, 3)
+    assert [r.tag for r in D.read_epochs(spark, path, delivery.BY_TAG_SCHEMA, 3).collect()] == ["007"] * 2
+    assert D.read_epochs(spark, path, delivery.BY_TAG_SCHEMA).count() == 7
 
 
 def test_minute_gauges_carry_forward(spark, tmp_path_factory):
@@ -158,3 +165,41 @@ def test_reading_epochs_leaves_the_schema_unchanged(spark):
     for _ in range(2):
         assert C.read_epochs(spark, path, C.STREAM_BATCH_SCHEMA).count() == 1
     assert len(C.STREAM_BATCH_SCHEMA.fields) == before
+
+
+def test_every_message_has_an_outcome(spark):
+    import base64
+    from collections import Counter
+
+    def route(message):
+        text = message.decode()
+        if text == "quiet":
+            return None
+        if text == "broken":
+            raise ValueError("no route")
+        tags = {"untagged": [], "blank": ["a", ""], "twice": ["a", "b"]}.get(text, ["a"])
+        return tags, message
+
+    class RefusesSome(D.AlwaysSucceeds):
+        def __call__(self, tag, messages, key):
+            return [i for i, m in enumerate(messages) if m == b"refused"]
+
+    # Made-up messages, one for each outcome, and a record that is not base64.
+    texts = ["fine", "twice", "quiet", "broken", "untagged", "blank", "refused", "long" * 20]
+    rows = [("s", str(i), 0, "k", base64.b64encode(t.encode()).decode(), None) for i, t in enumerate(texts)]
+    records = spark.createDataFrame([*rows, ("s", "99", 0, "k", "not base64!", None)], S.RECORD_SCHEMA)
+    root = fresh()
+    paths = {name: f"{root}/{name}" for name in ("ledger", "by_tag", "stats", "tags")}
+    for _ in range(2):  # a replay changes nothing
+        C.consume_batch(records, 0, paths, C.python_router(route), RefusesSome(), max_bytes=50)
+    done = C.read_epochs(spark, paths["ledger"], C.OUTCOME_SCHEMA).collect()
+    assert Counter((int(r.sequence_number), r.tag, r.status, r.reason) for r in done) == Counter([
+        (0, "a", "sent", None), (1, "a", "sent", None), (1, "b", "sent", None), (2, None, "ignored", None),
+        (3, None, "dead", "unknown-error"), (4, None, "dead", "no-tags"), (5, None, "dead", "blank-tag"),
+        (6, "a", "dead", "refused"), (7, "a", "dead", "over-size"), (99, None, "dead", "invalid")])
+    letters = {int(r.sequence_number): (bytes(r.message), r.detail) for r in C.dead_letters(spark, paths).collect()}
+    assert letters[3] == (b"broken", "ValueError: no route") and letters[6][0] == b"refused"
+    assert letters[99][0] == b"not base64!" and letters[7][0] == b"long" * 20
+    stats = {r.name: r.value for r in C.read_epochs(spark, paths["stats"], C.STATS_SCHEMA).collect()}
+    assert stats == {"processed-messages": 8, "unknown-error": 1, "no-tags": 1, "blank-tag": 1, "msg-batched": 5,
+                     "batches-sent": 2, "batch-log-failures": 1, "checkpoints-sent": 1, "tag-count": 2}

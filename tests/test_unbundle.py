@@ -149,7 +149,9 @@ def test_attribution_rules(spark):
     df = spark.createDataFrame([c[:3] for c in cases], "g string, s string, m string")
     from pyspark.sql import functions as F
 
-    got = df.select(*[v.alias(k) for k, v in U.attribution(F.col("g"), F.col("s"), F.col("m")).items()]).collect()
+    who = df.select("m", *[v.alias(k) for k, v in U.bundle_attribution(F.col("g"), F.col("s")).items()])
+    program = U.event_program(F.col("source_kind"), F.col("program"), F.col("lambda_prefix"), F.col("m"))
+    got = who.select("source_kind", "hostname", program.alias("programname")).collect()
     for case, row in zip(cases, got):
         assert (row.source_kind, row.hostname, row.programname) == case[3:]
 
@@ -161,3 +163,17 @@ def test_records_end_where_their_last_character_does(spark):
     assert [r.error is None for r in record_source.normalize_records(df).collect()] == [False, False, True]
     with pytest.raises(Exception, match="invalid record"):
         record_source.normalize_records(df, strict=True).count()
+
+
+def test_highly_compressed_records_leave_in_several_batches():
+    import zlib
+
+    import pyarrow as pa
+
+    # Made up: ten records of a megabyte of zeros each.
+    blob = zlib.compress(bytes(1 << 20))
+    batch = pa.RecordBatch.from_pydict({"shard_id": ["s"] * 10, "data": [blob] * 10, "kind": ["zlib"] * 10,
+                                        "error": pa.nulls(10, pa.string())})
+    out = list(U._unbundle_rows([batch], ["shard_id"], True, True, flush_bytes=3 << 20))
+    assert [b.num_rows for b in out] == [3, 3, 3, 1]
+    assert all(len(v.as_py()) == 1 << 20 for b in out for v in b.column("payload"))
