@@ -203,8 +203,8 @@ def _greater(a: str, b: str) -> str:
 
 _STARTS = """
 cp AS (
-  SELECT *,
-         regexp_full_match(coalesce(sequence_number, ''), '[0-9]+') AND sub_sequence_number IS NOT NULL AS valid,
+  SELECT * REPLACE (coalesce(sub_sequence_number, 0) AS sub_sequence_number), sub_sequence_number AS given_sub,
+         regexp_full_match(coalesce(sequence_number, ''), '[0-9]+') AS valid,
          CASE WHEN ltrim(sequence_number, '0') = '' THEN '0' ELSE ltrim(sequence_number, '0') END AS canon
   FROM shard_checkpoints),
 starts AS (
@@ -400,14 +400,14 @@ MERGE_SHARD_CHECKPOINTS = "WITH " + _STARTS + """,
 resume AS (""" + SAFE_RESUME_POSITIONS + """),
 both_sides AS (
   SELECT coalesce(s.shard_id, r.shard_id) AS shard_id, s.sequence_number AS cur_seq,
-         s.sub_sequence_number AS cur_sub, coalesce(s.valid, false) AS cur_valid, s.canon AS cur_canon,
+         s.given_sub AS cur_sub, coalesce(s.valid, false) AS cur_valid, s.canon AS cur_canon,
          r.pos_seq AS new_canon, r.pos_sub AS new_sub
   FROM starts s FULL OUTER JOIN resume r ON s.shard_id = r.shard_id),
 decided AS (
   SELECT *, new_canon IS NOT NULL AND (
            NOT cur_valid OR length(new_canon) > length(cur_canon)
            OR (length(new_canon) = length(cur_canon) AND (new_canon > cur_canon
-               OR (new_canon = cur_canon AND new_sub > cur_sub)))) AS use_ledger
+               OR (new_canon = cur_canon AND new_sub > coalesce(cur_sub, 0))))) AS use_ledger
   FROM both_sides)
 SELECT shard_id,
        CASE WHEN use_ledger THEN new_canon ELSE cur_seq END AS sequence_number,
