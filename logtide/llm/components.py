@@ -17,7 +17,7 @@ def connected(links: DataFrame) -> DataFrame:
     """
     edges = stored(
         links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
-    while True:
+    while not _stars(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
@@ -25,12 +25,14 @@ def connected(links: DataFrame) -> DataFrame:
         small = large.join(least, "u")
         hung = small.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
             least.select("u", F.col("m").alias("v"))).distinct()
-        hung = stored(hung, "links")
-        # A forest of stars: no node is both below one root and a root itself.
-        roots = hung.select("v").distinct().join(hung.select("u").distinct(), F.col("u") == F.col("v"), "left_semi")
-        several = hung.groupBy("u").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        edges = hung
-        if roots.isEmpty() and several.isEmpty():
-            break
+        edges = stored(hung, "links")
     return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(
         edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
+
+
+def _stars(edges: DataFrame) -> bool:
+    """Whether every node hangs on one root, and no root hangs on another node."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("hangs"), F.lit(1).alias("holds")))
+    seen = ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds"))
+    return seen.where("hangs + holds > 1").count() == 0

@@ -66,8 +66,10 @@ def _counts(column) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _scaled(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    vectors = np.sqrt(counts) * idf
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    vectors = np.sqrt(counts)
+    vectors *= idf
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    return vectors
 
 
 def _clustered(vectors: np.ndarray, centres: int, rounds: int = 12) -> np.ndarray:
