@@ -517,6 +517,29 @@ SELECT line_id, CASE WHEN error IS NULL THEN ts END AS timestamp,
 FROM e
 """
 
+SENDER_RETRY_REPORT = """
+WITH batches AS (
+  SELECT tag, count(*) AS n, count(*) FILTER (outcome IN ('sent', 'partial')) AS ok
+  FROM (SELECT DISTINCT * FROM send_attempts)
+  GROUP BY epoch, shard_id, tag, batch_no)
+SELECT tag, count(*), sum(n), count(*) FILTER (n > 1), max(n), count(*) FILTER (ok = 0), count(*) FILTER (ok > 1)
+FROM batches GROUP BY tag
+"""
+
+SHARD_SPLIT_POINTS = """
+WITH keys AS (
+  SELECT shard_id, partition_key, md5(partition_key) AS hash, sum(length(data)) AS size
+  FROM (SELECT DISTINCT * FROM stream_records) GROUP BY shard_id, partition_key),
+summed AS (
+  SELECT *, sum(size) OVER (PARTITION BY shard_id) AS bytes,
+         sum(size) OVER (PARTITION BY shard_id ORDER BY hash) AS lower,
+         first_value(partition_key) OVER biggest AS top_key, first_value(size) OVER biggest AS top_size
+  FROM keys WINDOW biggest AS (PARTITION BY shard_id ORDER BY size DESC, encode(partition_key)))
+SELECT shard_id, any_value(bytes), min(hash), min(lower) / nullif(any_value(bytes), 0), any_value(top_key),
+       any_value(top_size) / nullif(any_value(bytes), 0)
+FROM summed WHERE lower * 2 >= bytes GROUP BY shard_id
+"""
+
 BY_QUERY = {
     "parse_fluentbit": PARSE_FLUENTBIT,
     "enrich_container_meta": ENRICH_CONTAINER_META,
@@ -548,4 +571,6 @@ BY_QUERY = {
     "dedup_log_events": DEDUP_LOG_EVENTS,
     "minute_counters": MINUTE_COUNTERS,
     "idle_batches": IDLE_BATCHES,
+    "sender_retry_report": SENDER_RETRY_REPORT,
+    "shard_split_points": SHARD_SPLIT_POINTS,
 }
