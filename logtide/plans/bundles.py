@@ -107,17 +107,20 @@ def dedup_log_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lambda_request_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Per function and hour: events, distinct request ids and events without one."""
-    unique = dedup_events(_good_events(spark, base))
+    """Per function and hour: events, distinct request ids and events without one.
+
+    Function and request id are read before copies are dropped, so that no message is shuffled.
+    """
     # The function-group rule comes first, so matching its pattern alone is exactly the
     # 'lambda' source kind; the other five rules need not run.
-    rows = unique.where(F.col("logGroup").rlike(U.LAMBDA_GROUP))
     function = F.regexp_extract("logGroup", U.LAMBDA_GROUP, 1)
     request = F.regexp_extract("message", U.UUID, 0)
-    rows = rows.select(
-        function.alias("function"), F.date_trunc("hour", "event_ts").alias("hour"),
-        F.when(request != "", request).alias("request"),
+    events = _good_events(spark, base).select(
+        "event_id", "bundle_id", "event_index", F.date_trunc("hour", "event_ts").alias("hour"),
+        F.when(F.col("logGroup").rlike(U.LAMBDA_GROUP), function).alias("function"), F.nullif(request, F.lit("")).alias("request"),
     )
+    first = F.min_by(F.struct("function", "hour", "request"), F.struct("bundle_id", "event_index"))
+    rows = events.groupBy("event_id").agg(first.alias("k")).select("k.*").where(F.col("function").isNotNull())
     return rows.groupBy("function", "hour").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("request").alias("requests"),

@@ -190,7 +190,7 @@ def distinct_tasks_approx(spark: SparkSession, base: str) -> DataFrame:
     )
     logs = once(logs.select("line_id", "container_app", F.to_date("timestamp").alias("day"), "container_task"))
     return logs.groupBy("container_app", "day").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("container_task", 12)).alias("tasks"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("container_task", 15)).alias("tasks"),
         F.count(F.lit(1)).alias("lines"),
     )
 
