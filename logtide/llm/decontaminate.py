@@ -2,7 +2,8 @@
 
 Words are weighted by their inverse document frequency over the whole corpus. A randomised singular
 value decomposition of the benchmark's own passages, run as Spark jobs over them, gives the latent
-space in which those passages lie. Documents are read in overlapping windows of ``WINDOW`` words; a
+space in which those passages lie. A space has no fewer dimensions than passages, so that each of
+them keeps its length there; a larger benchmark has several spaces. Documents are read in overlapping windows of ``WINDOW`` words; a
 window whose cosine to a passage reaches ``LEAST_COSINE`` makes a candidate. A window can only do so
 if enough of its weight falls on words of the benchmark, which spares most windows the projection.
 
@@ -22,6 +23,7 @@ PLACE_BITS = 18
 WINDOW = 32
 # Half a window: what is no longer than that lies whole in one of them.
 STEP = 16
+# Dimensions of a latent space, and the passages that share it.
 RANK = 384
 LEAST_COSINE = 0.45
 LEAST_SHARE = 0.6
@@ -113,10 +115,18 @@ def latent_space(items: DataFrame, weights: np.ndarray, column_of: np.ndarray, r
     for _ in range(rounds):
         parts = passages.mapInArrow(lambda batches, basis=basis: products(batches, basis), "part binary").collect()
         total = sum((np.frombuffer(p.part, np.float32).reshape(basis.shape) for p in parts), np.zeros_like(basis))
-        basis = np.linalg.qr(total + 1e-6 * basis)[0].astype(np.float32)
+        basis = _orthonormal(total)
     return basis
 
 
+def _orthonormal(columns: np.ndarray) -> np.ndarray:
+    """Basis of the space of the columns, by their small product matrix; what is only rounding goes."""
+    columns = columns.astype(np.float64)
+    squares, turned = np.linalg.eigh(columns.T @ columns)
+    real = squares > 1e-13 * squares[-1]
+    return (columns @ (turned[:, real] / np.sqrt(squares[real]))).astype(np.float32)
+
+
 def common_words(item: list[int], text: list[int]) -> int:
     """Length of the longest common subsequence, with one bit for each word of the item."""
     places: dict[int, int] = {}
@@ -133,8 +143,21 @@ def _contains(text: list[int], answer: list[int]) -> bool:
     return any(text[k : k + len(answer)] == answer for k in range(len(text) - len(answer) + 1))
 
 
+def _sharing(items, rank: int):
+    """Runs of items with at most ``rank`` passages together, and their number; a longer item is alone."""
+    counts = [np.bincount(_windows(ranges)[0], minlength=len(ranges) - 1) for _, _, ranges in _read(items.column("text").combine_chunks())]
+    first = passages = 0
+    for k, own in enumerate(np.concatenate(counts).tolist() if counts else []):
+        if passages and passages + own > rank:
+            yield items.slice(first, k - first), passages
+            first, passages = k, 0
+        passages += own
+    if passages:
+        yield items.slice(first), passages
+
+
 class _Search:
-    """The items of one pass, as the tasks need them."""
+    """The items of one latent space, as the tasks need them."""
 
     def __init__(self, items, weights, column_of, basis):
         import pyarrow as pa
@@ -144,13 +167,13 @@ class _Search:
         self.items = [w.tolist() for w in words([t for _, t, _ in items])]
         self.answers = [w.tolist() for w in words([a or "" for _, _, a in items])]
         self.weights, self.column_of = weights, column_of
-        owner, latent = [], []
+        owner, passages = [], []
         for k, w in enumerate(words([t for _, t, _ in items])):
             _, start, stop = _windows(np.array([0, len(w)]))
             rows = _vectors(_place(w), weights, column_of, start, stop)
             owner += [k] * len(rows)
-            latent.append(rows @ basis / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-6))
-        self.owner, self.scores = np.array(owner), (basis @ np.concatenate(latent).T).astype(np.float32)
+            passages.append(rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-6))
+        self.owner, self.scores = np.array(owner), (basis @ (np.concatenate(passages) @ basis).T).astype(np.float32)
 
     def find(self, hashes, ranges):
         """(text, item, cosine, share) of every item found in a block of texts."""
@@ -200,22 +223,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     schema = "doc_id bigint, item_id bigint, cosine double, share double"
     found, weights = docs.sparkSession.createDataFrame([], schema), None
     for k in range(0, items.num_rows, ITEMS_AT_ONCE):
-        part = items.slice(k, ITEMS_AT_ONCE)
-        places = [_place(hashes) for _, hashes, _ in _read(part.column("text").combine_chunks())]
-        places = np.unique(np.concatenate(places)) if places else np.zeros(0, np.int64)
-        if not len(places):
+        searches = []
+        for part, passages in _sharing(items.slice(k, ITEMS_AT_ONCE), RANK):
+            places = np.unique(np.concatenate([_place(hashes) for _, hashes, _ in _read(part.column("text").combine_chunks())]))
+            weights = word_weights(rows) if weights is None else weights
+            column_of = np.full(1 << PLACE_BITS, -1, np.int64)
+            column_of[places] = np.arange(len(places))
+            basis = latent_space(docs.sparkSession.createDataFrame(part.select(["text"])), weights, column_of, max(RANK, passages))
+            searches.append(_Search([tuple(r.values()) for r in part.to_pylist()], weights, column_of, basis))
+        if not searches:
             continue
-        weights = word_weights(rows) if weights is None else weights
-        column_of = np.full(1 << PLACE_BITS, -1, np.int64)
-        column_of[places] = np.arange(len(places))
-        basis = latent_space(docs.sparkSession.createDataFrame(part.select(["text"])), weights, column_of)
-        search = _Search([tuple(r.values()) for r in part.to_pylist()], weights, column_of, basis)
 
-        def run(batches, search=search):
+        def run(batches, searches=searches):
             for batch in batches:
                 ids, hits = batch.column(1), []
                 for row, hashes, ranges in _read(batch.column(0)):
-                    hits += [(ids[row + r].as_py(), *rest) for r, *rest in search.find(hashes, ranges)]
+                    hits += [(ids[row + r].as_py(), *rest) for search in searches for r, *rest in search.find(hashes, ranges)]
                 if hits:
                     types = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*hits), types)],

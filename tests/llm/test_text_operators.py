@@ -174,6 +174,13 @@ def test_leaks_are_found_verbatim_and_reworded(session):
     assert decontaminate.find_leaks(docs, benchmark.where("false")).count() == 0
 
 
+def test_every_item_of_a_large_benchmark_finds_its_own_text(session):
+    items = [(i, " ".join(words(1_000 + i, 30, pool=900))) for i in range(1_500)]
+    texts = [" ".join([*words(5_000 + k, 40), *(t for _, t in items[k : k + 10]), *words(6_000 + k, 40)]) for k in range(0, len(items), 10)]
+    leaks = decontaminate.find_leaks(made_docs(session, texts), session.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in leaks.collect()} >= {(i // 10, i) for i, _ in items}
+
+
 def test_common_words_is_the_longest_common_subsequence():
     rng = random.Random(7)
     for _ in range(100):
