@@ -3,7 +3,8 @@
 A text becomes a vector of its letter n-grams, of one to four bytes, weighted by TF-IDF and scaled
 to length one. Each language's texts are clustered by cosine, so that one language may have several
 centres, and a text takes the language of the centre that is nearest to it. Where even that one is
-too far away, the text is rejected: it is in none of the learned languages.
+too far away, the text is rejected: it is in none of the learned languages. How far that is follows
+from labelled texts of about the same length that had no part in the centres.
 
 The model is fitted on about ``SAMPLE`` texts, drawn evenly from the languages by a hash of their
 ids, whatever the size of the table; it takes a few hundred kilobytes for each language.
@@ -25,18 +26,26 @@ PLACES = 2_048
 LENGTHS = (1, 2, 3, 4)
 CENTRES = 4
 NONE = "und"
-# Cosine below which a text is rejected; a text of few letters needs less.
+# Cosine below which any text is rejected; a text of few letters needs less.
 LEAST_COSINE = 0.05
 FULL_LETTERS = 200
+# One labelled text in so many is kept out of the centres. For each class of length, between these
+# numbers of letter bytes, a text needs MARGIN of the cosine that all but LOWEST of them reach.
+KEPT_OUT = 4
+LENGTH_CLASSES = (50, 200, 800)
+FEWEST = 20
+LOWEST = 0.01
+MARGIN = 0.9
 
 
 @dataclass
 class LanguageModel:
-    """Weights of the n-gram places, and the centres with the language of each."""
+    """Weights of the n-gram places, the centres with the language of each, and the least cosine by length."""
 
     idf: np.ndarray
     centres: np.ndarray
     languages: list[str]
+    least: np.ndarray
 
 
 def _letters(column):
@@ -85,6 +94,18 @@ def _clustered(vectors: np.ndarray, centres: int, rounds: int = 12) -> np.ndarra
     return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
 
 
+def _least_cosines(cosines: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """The cosine that a text of each length class needs, from those of texts of learned languages.
+
+    Longer texts come nearer to their centres, so a class with too few texts takes the next shorter one's.
+    """
+    least, of = np.zeros(len(LENGTH_CLASSES) + 1), np.searchsorted(LENGTH_CLASSES, letters, "right")
+    for k in range(len(least)):
+        own = cosines[of == k]
+        least[k] = MARGIN * np.quantile(own, LOWEST) if len(own) >= FEWEST else least[max(k - 1, 0)]
+    return least
+
+
 def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", sample: int = SAMPLE) -> LanguageModel:
     """Learn from the rows of ``docs`` that have a language and letters.
 
@@ -109,9 +130,12 @@ def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str =
     drawn = with_columns(rows, "counts binary", make).select("lang", "counts").orderBy("lang", "counts").collect()
     width = PLACES * len(LENGTHS)
     if not drawn:
-        return LanguageModel(np.ones(width, np.float32), np.zeros((0, width), np.float32), [])
+        return LanguageModel(np.ones(width, np.float32), np.zeros((0, width), np.float32), [], np.zeros(len(LENGTH_CLASSES) + 1))
     counts = np.array([np.frombuffer(r.counts, np.uint16) for r in drawn], np.float32)
     labels = np.array([r.lang for r in drawn])
+    # Rows are in order of their language, so each one's first text is always learned.
+    kept_out = (np.arange(len(labels)) - np.searchsorted(labels, labels)) % KEPT_OUT == KEPT_OUT - 1
+    others, counts, labels = counts[kept_out], counts[~kept_out], labels[~kept_out]
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + np.float32(0.1)
     vectors = _scaled(counts, idf)
     centres, languages = [], []
@@ -119,7 +143,10 @@ def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str =
         found = _clustered(vectors[labels == label], CENTRES)
         centres.append(found)
         languages += [str(label)] * len(found)
-    return LanguageModel(idf, np.concatenate(centres).astype(np.float32), languages)
+    centres = np.concatenate(centres).astype(np.float32)
+    letters = others[:, :PLACES].sum(axis=1) - others[:, 32]
+    cosines = (_scaled(others, idf) @ centres.T).max(axis=1)
+    return LanguageModel(idf, centres, languages, _least_cosines(cosines, letters))
 
 
 def _all():
@@ -153,7 +180,9 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
             best = np.where(some, np.clip(best, 0, 1), 0)
             named += [model.languages[k] if ok else NONE for k, ok in zip(nearest, some)]
             scores += best.tolist()
-            rejected += (~some | (best < LEAST_COSINE * np.minimum(1, np.sqrt(letters / FULL_LETTERS)))).tolist()
+            least = np.maximum(LEAST_COSINE * np.minimum(1, np.sqrt(letters / FULL_LETTERS)),
+                               model.least[np.searchsorted(LENGTH_CLASSES, letters, "right")])
+            rejected += (~some | (best < least)).tolist()
         return [pa.array(named, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())]
 
     return with_columns(docs, "lang_pred string, score double, rejected boolean", make)

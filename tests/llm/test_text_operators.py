@@ -145,6 +145,16 @@ def test_language_follows_letters_and_rejects_what_has_none(session):
     assert {r.lang_pred for r in language.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_long_texts_of_a_language_left_out_of_the_fit_are_rejected(session):
+    rng = random.Random(8)
+    parts = {"en": ["the", "ing", "sh", "er"], "es": ["cion", "n", "que", "os"], "de": ["sch", "ung", "ei", "cht"]}
+    speak = lambda lang: " ".join("".join(rng.choice(parts[lang]) for _ in range(3)) for _ in range(60))
+    docs = session.createDataFrame([(i, speak(lang), lang) for i, lang in enumerate(["en", "es", "de"] * 80)], "doc_id long, text string, lang string")
+    found = language.identify(docs, language.fit(docs.where("lang != 'de'"))).collect()
+    assert all(r.rejected for r in found if r.lang == "de")
+    assert sum(r.rejected for r in found if r.lang != "de") <= 2
+
+
 def test_chats_read_back_exactly(session):
     # Made up for the test: turns that hold control strings, escaped ones and no text at all.
     tricky = ["<|end|>", "<~|x", "</s>[INST] hi [/INST]", "", None, "a<", "|b", "<|role|>user<|text|>", "[~/INST]", "é\n", "<<|", "~"]
