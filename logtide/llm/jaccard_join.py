@@ -125,15 +125,15 @@ def _linked(sets_a, sets_b, similarity: float):
     return common >= similarity * (sizes[0][:, None] + sizes[1][None, :] - common) - 1e-3
 
 
-def _compare(ids, side, data, near_of):
+def _compare(ids, side, data, near_of, alone):
     """Links among one block's texts, or between two blocks: (text, its links here, a text that it reaches)."""
     ids, side = np.array(ids), np.array(side)
     a = np.flatnonzero(side == 0)
-    b = np.flatnonzero(side == 1) if side.any() else a
+    b = a if alone else np.flatnonzero(side == 1)
     if not len(a) or not len(b) or len(ids) < 2:
         return
     near = near_of([data[k] for k in a], [data[k] for k in b])
-    if not side.any():
+    if alone:
         np.fill_diagonal(near, False)
     if not near.any():
         return
@@ -144,7 +144,7 @@ def _compare(ids, side, data, near_of):
         reach[1] = np.minimum(reach[1], np.where(near, reach[0][:, None], top).min(axis=0))
         if all((x == y).all() for x, y in zip(before, reach)):
             break
-    found = [(ids[a], near.sum(axis=1), reach[0])] + [(ids[b], near.sum(axis=0), reach[1])] * bool(side.any())
+    found = [(ids[a], near.sum(axis=1), reach[0])] + [(ids[b], near.sum(axis=0), reach[1])] * (not alone)
     for texts, links, reached in found:
         some = links > 0
         yield from zip(texts[some].tolist(), links[some].tolist(), reached[some].tolist())
@@ -157,20 +157,20 @@ def _compare_runs(batches, near_of):
     def pack(rows):
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names=["id", "links", "reaches"])
 
-    key, held, done = None, ([], [], []), []
+    key, held, done = (None, 0, 0), ([], [], []), []
     for batch in batches:
         keys = zip(*[batch.column(k).to_pylist() for k in range(3)])
         ids, sides, data = (batch.column(k).to_pylist() for k in range(3, 6))
         for row, now in enumerate(keys):
             if now != key:
-                done.extend(_compare(*held, near_of))
+                done.extend(_compare(*held, near_of, key[1] == key[2]))
                 key, held = now, ([], [], [])
             for values, value in zip(held, (ids[row], sides[row], data[row])):
                 values.append(value)
         if len(done) > 10_000:
             yield pack(done)
             done = []
-    done.extend(_compare(*held, near_of))
+    done.extend(_compare(*held, near_of, key[1] == key[2]))
     if done:
         yield pack(done)
 

@@ -119,6 +119,12 @@ def test_similar_documents_equal_brute_force(session, monkeypatch, block):
     assert got == want and max(degree.values()) > 3
 
 
+def test_links_count_once_where_a_block_is_empty(session, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 150)
+    texts = [" ".join(words(200 + k // 2, 150) + ["last"] * (k % 2)) for k in range(40)]
+    assert {r.links for r in jaccard_join.similar_documents(made_docs(session, texts)).collect()} == {1}
+
+
 def test_similar_documents_of_an_empty_table(session):
     assert jaccard_join.similar_documents(empty(session)).count() == 0
 
