@@ -25,7 +25,8 @@ WINDOW = 32
 STEP = 16
 # Dimensions of a latent space, and the passages that share it.
 RANK = 384
-LEAST_COSINE = 0.45
+# Low enough for short items of which only LEAST_SHARE is left, in a window that holds other text too.
+LEAST_COSINE = 0.2
 LEAST_SHARE = 0.6
 # Items searched for in one pass; a larger benchmark takes more passes.
 ITEMS_AT_ONCE = 2_000
@@ -165,6 +166,7 @@ class _Search:
         words = lambda texts: [hashes[ranges[k] : ranges[k + 1]] for _, hashes, ranges in _read(pa.array(texts, pa.string())) for k in range(len(ranges) - 1)]
         self.ids = [i for i, _, _ in items]
         self.items = [w.tolist() for w in words([t for _, t, _ in items])]
+        self.distinct = [set(w) for w in self.items]
         self.answers = [w.tolist() for w in words([a or "" for _, _, a in items])]
         self.weights, self.column_of = weights, column_of
         owner, passages = [], []
@@ -199,6 +201,9 @@ class _Search:
                 words, answer = self.items[item], self.answers[item]
                 low = max(int(ranges[row]), int(start[own[i]]) - len(words))
                 around = hashes[low : min(int(ranges[row + 1]), int(stop[own[i]]) + len(words))].tolist()
+                # Words that are missing there cannot be common; this spares most candidates the comparison.
+                if (len(words) - len(self.distinct[item].difference(around))) / len(words) < LEAST_SHARE:
+                    continue
                 share = common_words(words, around) / len(words)
                 if share >= LEAST_SHARE and (not answer or _contains(around, answer)):
                     best[row, item] = max(best.get((row, item), (0.0, 0.0)), (share, float(cosines[i, j])))

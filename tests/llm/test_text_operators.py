@@ -197,6 +197,15 @@ def test_every_item_of_a_large_benchmark_finds_its_own_text(session):
     assert {(r.doc_id, r.item_id) for r in leaks.collect()} >= {(i // 10, i) for i, _ in items}
 
 
+def test_short_reworded_items_are_found_inside_long_documents(session):
+    items = [words(300 + i, 18, 5000) for i in range(60)]
+    reworded = [[w if k % 5 in (0, 2, 4) else f"new{k}" for k, w in enumerate(item)] for item in items]
+    texts = [" ".join(words(400 + i, 90 + i, 5000) + item + words(500 + i, 100, 5000)) for i, item in enumerate(reworded)]
+    benchmark = session.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    leaks = decontaminate.find_leaks(made_docs(session, texts), benchmark)
+    assert {(r.doc_id, r.item_id) for r in leaks.collect()} == {(i, i) for i in range(60)}
+
+
 def test_common_words_is_the_longest_common_subsequence():
     rng = random.Random(7)
     for _ in range(100):
