@@ -4,12 +4,15 @@ An edit inserts, deletes or replaces one letter, so the letters of two such word
 differ in at most two places. Candidates come from PartEnum signatures for that Hamming distance:
 the alphabet is cut into ``len(PARTS)`` parts, and a signature is what is left of a word's sorted
 letters without two of them. Letters that differ lie in at most two parts, so near words have at
-least one signature in common, whatever the edit. An equality join on the signatures finds them, and
-the join itself checks the edit distance, so that no other pair ever leaves it.
+least one signature in common, whatever the edit. They also begin or end alike, for an edit leaves
+one half of a word as it was; a signature counts together with either end. An equality join finds the
+candidates, and the join itself checks the edit distance, so that no other pair ever leaves it.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -17,32 +20,64 @@ from pyspark.sql import functions as F
 
 from logtide.llm.common import stored
 
-LETTERS = r"[A-Za-zÀ-ÿ]+"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Every sixth letter of the alphabet, accented ones included: parts of about equal use.
-_ALPHABET = _LOWER + "".join(map(chr, range(0xC0, 0x100)))
-PARTS = [_ALPHABET[k::6] for k in range(6)]
+LETTERS = re.compile("[a-zÀ-ÿ]+")
+# Every fourth letter of the alphabet, accented ones included: parts of about equal use.
+_ALPHABET = "abcdefghijklmnopqrstuvwxyz" + "".join(map(chr, range(0xC0, 0x100)))
+PARTS = [_ALPHABET[k::4] for k in range(4)]
 SHORTEST = 6
 RAREST = 5
 TIMES = 5
+# A task counts so many different words before it passes them on.
+WORDS_HELD = 200_000
 
 
-def words_of(text: Column) -> Column:
-    """The runs of letters in a text, with A to Z in lower case; none for a null text."""
-    return F.coalesce(F.regexp_extract_all(F.translate(text, _UPPER, _LOWER), F.lit(LETTERS), F.lit(0)), F.array().cast("array<string>"))
+def count_words(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", spelled=None) -> DataFrame:
+    """Rows (word, n) for the runs of letters in all texts, with A to Z in lower case.
 
+    A word has several rows, to be added up. ``spelled(doc_id, word)``, if given, says what a document's
+    word is counted as. Null texts have no words.
+    """
+    def counted(batches):
+        held = Counter()
+        for batch in batches:
+            for own, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                found = LETTERS.findall(data.lower().decode())  # bytes.lower changes ASCII letters only
+                if spelled is None:
+                    held.update(found)
+                    continue
+                for word, n in Counter(found).items():
+                    held[spelled(own, word)] += n
+            if len(held) > WORDS_HELD:
+                yield _counts(held)
+                held = Counter()
+        yield _counts(held)
+
+    texts = docs.where(F.col(text).isNotNull()).select(doc_id, F.col(text).cast("binary").alias("text"))
+    return texts.mapInArrow(counted, "word string, n bigint")
+
+
+def _counts(held: Counter):
+    import pyarrow as pa
 
-def signatures(word: Column) -> Column:
-    """Signatures of which two words within one edit of each other share at least one."""
+    return pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.string()), pa.array(held.values(), pa.int64())], names=["word", "n"])
+
+
+def signatures(word: Column, half: int) -> Column:
+    """Hashes of which two words within one edit of each other share at least one.
+
+    Both words must have at least ``2 * half`` letters.
+    """
     letters = F.array_join(F.array_sort(F.split(word, "")), "")
-    return F.array(*[F.concat(F.lit(chr(65 + k)), F.translate(letters, a + b, "")) for k, (a, b) in enumerate(combinations(PARTS, 2))])
+    ends = F.substring(word, 1, half), F.substring(word, -half, half)
+    left = [F.translate(letters, a + b, "") for a, b in combinations(PARTS, 2)]
+    return F.array(*[F.xxhash64(F.lit(2 * k + side), rest, end) for k, rest in enumerate(left) for side, end in enumerate(ends)])
 
 
-def near_words(words: DataFrame) -> DataFrame:
+def near_words(words: DataFrame, shortest: int = SHORTEST) -> DataFrame:
     """Pairs (word, near, near_n) of distinct words of a table (word, n) that are one edit apart, both ways round."""
-    keyed = words.select("word", "n", F.length("word").alias("size"), F.explode(signatures(F.col("word"))).alias("signature"))
-    other = keyed.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("size").alias("near_size"), F.col("signature").alias("shared"))
-    close = (F.abs(F.col("size") - F.col("near_size")) <= 1) & (F.levenshtein("word", "near", 1) == 1)
+    keyed = words.select("word", "n", F.explode(signatures(F.col("word"), shortest // 2)).alias("signature"))
+    other = keyed.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("signature").alias("shared"))
+    close = (F.abs(F.length("word") - F.length("near")) <= 1) & (F.levenshtein("word", "near", 1) == 1)
     pairs = keyed.join(other, (F.col("signature") == F.col("shared")) & (F.col("word") < F.col("near")) & close)
     pairs = pairs.select("word", "near", "n", "near_n").distinct()
     return pairs.select("word", "near", "near_n").unionByName(
@@ -61,18 +96,18 @@ def roots(forms: DataFrame) -> DataFrame:
         reached = stepped.drop("moved")
 
 
-def spelling_variants(words: DataFrame, word: str = "word", shortest: int = SHORTEST, rarest: int = RAREST, times: int = TIMES) -> DataFrame:
-    """Group the words of a table with one row per occurrence; see :func:`words_of`.
+def spelling_variants(words: DataFrame, shortest: int = SHORTEST, rarest: int = RAREST, times: int = TIMES) -> DataFrame:
+    """Group the words of a table (word, n), whose rows of one word are added up; see :func:`count_words`.
 
     Words of at least ``shortest`` letters that occur ``rarest`` times or more are kept, one row each:
     ``word``, ``form``, ``root``, ``n`` (occurrences), ``n_near`` (words one edit away) and ``form_n``. ``form``
     is the most frequent near word (ties: the first in code point order) if it occurs at least ``times``
     as often, else null. ``root`` is where following forms ends, the word itself without one. Null words
-    are left out, other columns ignored; an empty table gives an empty one.
+    are left out; ``shortest`` is at least 2. An empty table gives an empty one.
     """
-    counted = words.groupBy(F.col(word).alias("word")).agg(F.count(F.lit(1)).alias("n"))
+    counted = words.groupBy("word").agg(F.sum("n").alias("n"))
     kept = stored(counted.where((F.length("word") >= shortest) & (F.col("n") >= rarest)), "spelling")
-    best = near_words(kept).groupBy("word").agg(
+    best = near_words(kept, shortest).groupBy("word").agg(
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
     formed = kept.join(best, "word", "left").withColumn("leads", -F.col("best.less") >= F.lit(times) * F.col("n"))
     formed = stored(formed.select(

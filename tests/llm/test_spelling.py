@@ -2,8 +2,7 @@
 
 import random
 import re
-
-from pyspark.sql import functions as F
+from collections import Counter
 
 from logtide.llm import spelling
 from logtide.llm.common import prepare
@@ -39,8 +38,8 @@ def test_equal_to_comparing_all_words(spark):
         k = rng.randrange(len(w))
         words.append(rng.choice([w[:k] + w[k + 1:], w[:k] + rng.choice("abzé") + w[k:], w[:k] + rng.choice("abzé") + w[k + 1:]]))
     counts = {w: rng.choice([4, 5, 6, 25, 26, 130, 700]) for w in set(words)}
-    rows = [(w, "x", "y") for w, n in counts.items() for _ in range(n)] + [(None, "x", "y")] * 9
-    table = prepare(spark).createDataFrame(rows, "word string, n string, root string")
+    rows = [(w, part, "y") for w, n in counts.items() for part in (1, n - 1)] + [(None, 9, "y")]
+    table = prepare(spark).createDataFrame(rows, "word string, n long, root string")
     got = [tuple(r) for r in spelling.spelling_variants(table).collect()]
     wanted = compared(counts)
     assert len(got) == len(wanted) and set(got) == wanted
@@ -48,8 +47,16 @@ def test_equal_to_comparing_all_words(spark):
     assert spelling.spelling_variants(table.limit(0)).collect() == []
 
 
-def test_words_are_runs_of_letters_with_ascii_lowered(spark):
-    texts = ["ÀB c×d'Ef_gĀhÿ", "", None, "1 2"]
-    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(spelling.words_of(F.col("text")).alias("words")).collect()
+def test_words_are_runs_of_letters_with_ascii_lowered(spark, monkeypatch):
+    texts = ["ÀB c×d'Ef_gĀhÿ ab AB", "", None, "1 2", "ab ab xy"]
+    docs = prepare(spark).createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
     lower = lambda t: "".join(c.lower() if "A" <= c <= "Z" else c for c in t)
-    assert [r.words for r in rows] == [[lower(w) for w in re.findall("[A-Za-zÀ-ÿ]+", t or "")] for t in texts]
+    wanted = Counter((i, lower(w)) for i, t in enumerate(texts) for w in re.findall("[A-Za-zÀ-ÿ]+", t or ""))
+    monkeypatch.setattr(spelling, "WORDS_HELD", 2)
+    for spelled, name in ((None, lambda i, w: w), (lambda i, w: f"{i}{w}",) * 2):
+        got, want = Counter(), Counter()
+        for r in spelling.count_words(docs, spelled=spelled).collect():
+            got[r.word] += r.n
+        for (i, w), n in wanted.items():
+            want[name(i, w)] += n
+        assert got == want
