@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide import session
-from logtide.llm import decontaminate, jaccard_join, language, line_windows, mixture, repeated_spans, warc
+from logtide.llm import decontaminate, jaccard_join, language, line_windows, mixture, near_copies, repeated_spans, warc
 from logtide.llm.common import prepare, read
 
 
@@ -65,3 +65,8 @@ def repeated_spans_removed(spark: SparkSession, base: str) -> DataFrame:
     """Every document without the spans of 50 bytes or more that an earlier one holds too."""
     kept = repeated_spans.drop_repeated_spans(read(spark, base, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copies_found(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with its number of shingles, its group of near copies and whether it is the one kept."""
+    return near_copies.near_copies(read(spark, base, "documents"))
