@@ -82,17 +82,19 @@ def _marks(batch, at: int):
     return [pa.array(digest, pa.binary()), pa.array(count, pa.int64()), pa.array(sketch, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
 
 
-def _with_sets(rows: DataFrame, needed: DataFrame) -> DataFrame:
-    """The rows of ``needed`` with the shingles of their texts as ``data``."""
-    texts = rows.join(needed, "id")
-    at = texts.columns.index("text")
+def _sets_of(rows: DataFrame, needed: DataFrame) -> DataFrame:
+    """(id, data) with the packed shingles of the texts whose ids are in ``needed``.
+
+    The join is planned alike at every size: texts cross one shuffle, here and nowhere else.
+    """
+    texts = rows.hint("merge").join(needed, "id")
 
     def packed(batch):
         import pyarrow as pa
 
-        return [pa.array([own.tobytes() for _, sets in _sets(batch.column(at)) for own in sets], pa.binary())]
+        return [pa.array([own.tobytes() for _, sets in _sets(batch.column(1)) for own in sets], pa.binary())]
 
-    return with_columns(texts, "data binary", packed).drop("text")
+    return with_columns(texts.select("id", "text"), "data binary", packed).drop("text")
 
 
 def _from_first(batches, similarity: float):
@@ -114,18 +116,18 @@ def _from_first(batches, similarity: float):
                                          names=["first", "id", "apart", "linked"])
 
 
-def _stars(rows: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+def _stars(sets: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """(first, id, apart, linked) for each pair of a text and the first one of a bucket that it is in."""
     sizes = pairs.groupBy("first").agg(F.ceil(F.count(F.lit(1)) / STAR_TEXTS).cast("int").alias("parts"))
     members = pairs.join(sizes, "first").select("first", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part"), "id")
     leads = sizes.select("first", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("first").alias("id"))
-    needed = stored(members.unionByName(leads).withColumn("follows", F.col("id") != F.col("first")), "near")
-    sets = _with_sets(rows, needed).select("first", "part", "follows", "id", "data")
-    sets = sets.repartition("first", "part").sortWithinPartitions("first", "part", "follows")
-    return sets.mapInArrow(lambda batches: _from_first(batches, similarity), "first bigint, id bigint, apart double, linked boolean")
+    groups = members.unionByName(leads).withColumn("follows", F.col("id") != F.col("first"))
+    groups = groups.join(sets.hint("merge"), "id").select("first", "part", "follows", "id", "data")
+    groups = groups.repartition("first", "part").sortWithinPartitions("first", "part", "follows")
+    return groups.mapInArrow(lambda batches: _from_first(batches, similarity), "first bigint, id bigint, apart double, linked boolean")
 
 
-def _other_links(rows: DataFrame, texts: DataFrame, unsettled: DataFrame, similarity: float) -> DataFrame:
+def _other_links(sets: DataFrame, texts: DataFrame, unsettled: DataFrame, similarity: float) -> DataFrame:
     """Links (id, reaches) among the texts that share a part of ``unsettled`` (part, id)."""
     shared = unsettled.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).cast("int").alias("blocks"))
     fewest = fewest_matches(similarity, 1e-5)
@@ -135,8 +137,7 @@ def _other_links(rows: DataFrame, texts: DataFrame, unsettled: DataFrame, simila
     sized = groups.select(F.col("node").alias("id"), F.col("root").alias("part")).join(texts.select("id", "n"), "id")
     blocks_of = sized.groupBy("part").agg(F.greatest(
         F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    needed = stored(sized.join(blocks_of, "part").select("id", "part", "blocks"), "near")
-    return _links_within(_with_sets(rows, needed), lambda a, b: _linked(a, b, similarity)).select("id", "reaches")
+    return _links_within(sized.join(blocks_of, "part").join(sets.hint("merge"), "id"), lambda a, b: _linked(a, b, similarity)).select("id", "reaches")
 
 
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -146,8 +147,8 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sim
     ``similarity``. ``component_id`` is the smallest id that links lead to, and ``kept`` marks the document
     that has it. A to Z count as lower case; words lie between white space; a text of one word is one
     shingle. Null texts and texts without words have no shingle and no link. Ids must be integers; rows
-    without one are left out, and rows that repeat an id stay rows of their own. Other columns are
-    ignored. An empty table gives an empty one.
+    without one are left out; rows that repeat an id stay rows of their own but share its component. Other
+    columns are ignored. An empty table gives an empty one.
     """
     rows = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).cast("string").alias("text"))
     marks = stored(with_columns(rows, "digest binary, n bigint, sketch binary, bands array<bigint>", lambda batch: _marks(batch, 1)).drop("text"), "near")
@@ -158,14 +159,16 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sim
     keyed = texts.select("id", F.explode("bands").alias("bucket"))
     firsts = keyed.groupBy("bucket").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("texts")).where("texts > 1").drop("texts")
     members = stored(keyed.join(firsts, "bucket").where("id != first"), "near")
-    stars = stored(_stars(rows, members.select("first", "id").distinct(), similarity), "near")
+    shared = members.select("id").unionByName(members.select(F.col("first").alias("id"))).distinct()
+    sets = stored(_sets_of(rows, shared), "near")
+    stars = stored(_stars(sets, members.select("first", "id").distinct(), similarity), "near")
 
     compared = members.join(stars, ["first", "id"]).select("bucket", "id", "apart", "linked")
     open_buckets = compared.where("not linked").groupBy("bucket").agg(F.min("apart").alias("closest"))
     unsettled = compared.join(open_buckets, "bucket").where(~F.col("linked") | (F.col("apart") >= F.col("closest") - (1 - similarity) - 1e-9))
     unsettled = stored(unsettled.select(F.col("bucket").alias("part"), "id"), "near")
     links = stars.where("linked").select(F.col("first").alias("a"), F.col("id").alias("b")).unionByName(
-        _other_links(rows, texts, unsettled, similarity).select(F.col("id").alias("a"), F.col("reaches").alias("b")))
+        _other_links(sets, texts, unsettled, similarity).select(F.col("id").alias("a"), F.col("reaches").alias("b")))
 
     classes = connected(links)
     of_text = texts.join(classes, F.col("id") == F.col("node"), "left").select("digest", F.coalesce("root", "id").alias("component_id"))
