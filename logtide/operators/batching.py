@@ -67,13 +67,16 @@ def with_order(df: DataFrame) -> DataFrame:
 
 
 ORDER = ["pos_len", "pos_seq", "pos_sub", "msg_index", "tag_index"]
+# A batch that is still open: its number, rows and bytes, and the last arrival in microseconds.
+OPEN_BATCH = T.StructType([T.StructField(name, T.LongType()) for name in ("batch_no", "count", "size", "last")])
 
 
 def _pack_rows(batches, max_count: int, max_bytes: int, gap_micros: int | None):
     """mapInArrow body over rows sorted by (shard_id, tag, order): assign batch_no and idx.
 
     State (current group, open batch size and bytes, previous arrival) carries across Arrow
-    batches, so a group of any length streams through without being held in memory.
+    batches, so a group of any length streams through without being held in memory. Rows with an
+    ``open`` batch of their group go on with it, and carry the bytes of their batch so far as ``filled``.
     """
     import numpy as np
     import pyarrow as pa
@@ -89,12 +92,17 @@ def _pack_rows(batches, max_count: int, max_bytes: int, gap_micros: int | None):
         ts = None
         if gap_micros is not None:
             ts = batch.column("arrival_ts").cast(pa.int64()).to_numpy(zero_copy_only=False)
+        carried = batch.column("open").to_pylist() if "open" in batch.schema.names else None
         n = batch.num_rows
         out_batch = np.empty(n, dtype=np.int64)
         out_idx = np.empty(n, dtype=np.int32)
+        filled = np.empty(n, dtype=np.int64)
         for i in range(n):
             k = (shard[i], tag[i])
             b = int(nbytes[i])
+            left = carried[i] if carried and k != key else None
+            if left:
+                key, batch_no, count, size, last_ts = k, left["batch_no"], left["count"], left["size"], left["last"]
             if k != key:
                 key, count, size, batch_no, last_ts = k, 0, 0, 0, None
             else:
@@ -107,11 +115,11 @@ def _pack_rows(batches, max_count: int, max_bytes: int, gap_micros: int | None):
             out_idx[i] = count
             count += 1
             size += b
+            filled[i] = size
             if ts is not None:
                 last_ts = int(ts[i])
-        yield batch.append_column("batch_no", pa.array(out_batch)).append_column(
-            "idx", pa.array(out_idx)
-        )
+        packed = batch.append_column("batch_no", pa.array(out_batch)).append_column("idx", pa.array(out_idx))
+        yield packed.append_column("filled", pa.array(filled)) if carried is not None else packed
 
 
 def pack_batches(
@@ -121,18 +129,24 @@ def pack_batches(
     gap_seconds: float | None = None,
     partitions: int | None = None,
     order: list[str] | None = None,
+    open_batches: DataFrame | None = None,
 ) -> DataFrame:
     """Assign ``batch_no`` and ``idx`` to fanned-out rows under the count, byte and idle limits.
 
     Rows above ``max_bytes`` must already be removed. The rows shuffle once on (shard_id, tag),
     are sorted within partitions by the stream order, and one streaming pass packs each group.
+    ``open_batches`` (shard_id, tag, open) holds what earlier rows left open; see :data:`OPEN_BATCH`.
+    The result is then as :func:`_pack_rows` says.
     """
     rows = with_order(fanned)
+    if open_batches is not None:
+        rows = rows.join(open_batches, ["shard_id", "tag"], "left")
     rows = (rows.repartition(partitions, "shard_id", "tag") if partitions else rows.repartition("shard_id", "tag"))
     rows = rows.sortWithinPartitions("shard_id", "tag", *(order or ORDER))
     schema = T.StructType(
         list(rows.schema.fields)
         + [T.StructField("batch_no", T.LongType()), T.StructField("idx", T.IntegerType())]
+        + [T.StructField("filled", T.LongType())] * (open_batches is not None)
     )
     gap_micros = None if gap_seconds is None else int(round(gap_seconds * 1_000_000))
     session.ship_by_value(sys.modules[__name__])
@@ -140,7 +154,7 @@ def pack_batches(
     def run(batches):
         return _pack_rows(batches, max_count, max_bytes, gap_micros)
 
-    return rows.mapInArrow(run, schema).drop("pos_len", "pos_seq", "pos_sub")
+    return rows.mapInArrow(run, schema).drop("pos_len", "pos_seq", "pos_sub", "open")
 
 
 def oversize(fanned: DataFrame, max_bytes: int) -> Column:

@@ -136,13 +136,25 @@ def write_epoch(df: DataFrame, path: str, epoch: int, partition_by: tuple[str, .
     df.write.partitionBy(*partition_by).parquet(f"{path}/epoch={int(epoch)}/{new_run()}")
 
 
-def read_epochs(spark: SparkSession, path: str, schema: T.StructType, epoch: int | None = None) -> DataFrame:
-    """The rows of all epochs, or of one, in the columns and types of ``schema`` (empty if none)."""
+def read_epochs(spark: SparkSession, path: str, schema: T.StructType, epoch: int | None = None,
+                since: int | None = None, before: int | None = None, last_only: bool = False) -> DataFrame:
+    """The rows of all epochs, of one, or of a range, in the columns and types of ``schema`` (empty if none).
+
+    ``last_only`` reads only the last epoch of the range. A schema may name the column ``epoch``.
+    """
     runs = finished_runs(spark, f"{path}/epoch={'*' if epoch is None else int(epoch)}/run=*")
-    last = {folder.rsplit("/", 1)[0]: folder for folder in runs}
-    if not last:
+    last = {int(folder.rsplit("/", 2)[1].removeprefix("epoch=")): folder for folder in runs}
+    wanted = sorted(n for n in last if (since is None or n >= since) and (before is None or n < before))
+    if not wanted:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*last.values()).select(*schema.names)
+    folders = [last[n] for n in (wanted[-1:] if last_only else wanted)]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
+
+
+def last_epoch(spark: SparkSession, path: str) -> int | None:
+    """The last epoch that was written under ``path``."""
+    runs = finished_runs(spark, f"{path}/epoch=*/run=*")
+    return max((int(folder.rsplit("/", 2)[1].removeprefix("epoch=")) for folder in runs), default=None)
 
 
 def write_epoch_by_tag(df: DataFrame, path: str, epoch: int) -> None:

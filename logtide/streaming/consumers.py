@@ -8,13 +8,10 @@ writes the outcome of its sends once and derives its other outputs from that tab
 
 from __future__ import annotations
 
-import sys
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logtide import session
 from logtide.functions import positions as P
 from logtide.operators import batching as B
 from logtide.operators import decode as dec
@@ -22,6 +19,7 @@ from logtide.operators import unbundle as U
 from logtide.sinks import delivery as D
 from logtide.sinks.delivery import read_epochs, write_epoch
 from logtide.sources import records as S
+from logtide.streaming.in_order import POSITION, InOrder
 
 LINEAGE = ["shard_id", "sequence_number", "sub_sequence_number", "arrival_ts"]
 MESSAGE_KEY = {
@@ -122,26 +120,18 @@ def throughput_totals(spark: SparkSession, out: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------------------------
-# Raw consumer: per-shard high-water positions, checkpointed at most once per trigger
+# Raw consumer: per-shard high-water positions, and a checkpoint at most once per period
 
 
-HIGH_WATER_SCHEMA = T.StructType(
-    [
-        T.StructField("shard_id", T.StringType()),
-        T.StructField("top", T.StructType([T.StructField("len", T.IntegerType()), T.StructField("seq", T.StringType()),
-                                           T.StructField("sub", T.IntegerType())])),
-        T.StructField("records", T.LongType()),
-        T.StructField("invalid", T.LongType()),
-    ]
-)
+HIGH_WATER_SCHEMA = D.table_schema(shard_id=T.StringType(), top=POSITION, records=T.LongType(), invalid=T.LongType())
 
 
-def raw_consumer(stream: DataFrame, out: str, checkpoint: str, handler=None, period: str = "60 seconds",
-                 run_once: bool = True):
-    """Hand each record (data still base64) to ``handler`` and checkpoint per-shard high water.
+def raw_consumer(stream: DataFrame, out: str, checkpoint: str, handler=None, trail: InOrder | None = None,
+                 trigger: dict | None = None):
+    """Hand each record (data still base64) to ``handler`` and note per-shard high water.
 
-    Each trigger appends one checkpoint row per shard seen; the trigger interval (``period``)
-    spaces checkpoints, and stopping the query cleanly commits the last trigger's checkpoint.
+    ``trail``, from :func:`logtide.streaming.checkpoints.checkpoints_in_order`, commits the checkpoints;
+    after a clean shutdown, call its ``end`` with ``at_shutdown``, and after a failure don't.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -153,8 +143,9 @@ def raw_consumer(stream: DataFrame, out: str, checkpoint: str, handler=None, per
             F.count(F.when(F.col("pos").isNull(), 1)).alias("invalid"),
         )
         write_epoch(marks, out, epoch)
+        if trail is not None:
+            trail.handle(batch, epoch)
 
-    trigger = {"availableNow": True} if run_once else {"processingTime": period}
     return run_stream(stream, handle, checkpoint, trigger)
 
 
@@ -355,71 +346,38 @@ def batch_consumer(stream: DataFrame, root: str, checkpoint: str, router=example
 # Stateful batching across triggers
 
 
-def _batch_state_fn(max_count: int, max_bytes: int, gap_micros: int):
-    import pandas as pd
+HELD_MESSAGE = D.table_schema(
+    shard_id=T.StringType(), tag=T.StringType(), sequence_number=T.StringType(), sub_sequence_number=T.IntegerType(),
+    msg_index=T.IntegerType(), tag_index=T.IntegerType(), bytes=T.IntegerType(), arrival_ts=T.TimestampType())
+STREAM_BATCH_SCHEMA = D.table_schema(
+    shard_id=T.StringType(), tag=T.StringType(), batch_no=T.LongType(), idx=T.IntegerType(), sequence_number=T.StringType(),
+    sub_sequence_number=T.IntegerType(), msg_index=T.IntegerType(), tag_index=T.IntegerType())
+_PACKED = T.StructType([*STREAM_BATCH_SCHEMA.fields, T.StructField("filled", T.LongType()), T.StructField("arrival_ts", T.TimestampType())])
+_OPEN = D.table_schema(shard_id=T.StringType(), tag=T.StringType(), at=B.OPEN_BATCH)
 
-    def fn(key, pdfs, state):
-        if state.exists:
-            batch_no, count, size, last_ts = state.get
-        else:
-            batch_no, count, size, last_ts = -1, 0, 0, None
-        frames = [p for p in pdfs]
-        if not frames:
-            return
-        rows = pd.concat(frames).sort_values(["pos_len", "pos_seq", "pos_sub", "msg_index", "tag_index"])
-        ts = rows["arrival_ts"].astype("int64").to_numpy() // 1000
-        nbytes = rows["bytes"].to_numpy()
-        out_batch, out_idx = [], []
-        for i in range(len(rows)):
-            b = int(nbytes[i])
-            t = int(ts[i])
-            if batch_no < 0:
-                batch_no, count, size = 0, 0, 0
-            elif count >= max_count or size + b > max_bytes or (last_ts is not None and t - last_ts >= gap_micros):
-                batch_no, count, size = batch_no + 1, 0, 0
-            out_batch.append(batch_no)
-            out_idx.append(count)
-            count += 1
-            size += b
-            last_ts = t
-        state.update((batch_no, count, size, last_ts))
-        yield rows.assign(batch_no=out_batch, idx=out_idx)[
-            ["shard_id", "tag", "batch_no", "idx", "sequence_number", "sub_sequence_number", "msg_index", "tag_index"]
-        ]
-
-    return fn
-
-
-STREAM_BATCH_SCHEMA = T.StructType(
-    [
-        T.StructField("shard_id", T.StringType()),
-        T.StructField("tag", T.StringType()),
-        T.StructField("batch_no", T.LongType()),
-        T.StructField("idx", T.IntegerType()),
-        T.StructField("sequence_number", T.StringType()),
-        T.StructField("sub_sequence_number", T.IntegerType()),
-        T.StructField("msg_index", T.IntegerType()),
-        T.StructField("tag_index", T.IntegerType()),
-    ]
-)
 
+def batches_in_order(root: str, max_count: int = B.DEFAULT_MAX_COUNT, max_bytes: int = B.DEFAULT_MAX_BYTES,
+                     gap_seconds: float = B.DEFAULT_GAP_SECONDS, hold_seconds: float | None = None) -> InOrder:
+    """The batching of a stream under count, byte and idle limits; open batches pass from trigger to trigger."""
+    def step(rows: DataFrame, open_batches: DataFrame) -> DataFrame:
+        packed = B.pack_batches(rows, max_count, max_bytes, gap_seconds, open_batches=open_batches.withColumnRenamed("at", "open"))
+        return packed.select(*_PACKED.names)
 
-def stream_batches(fanned_stream: DataFrame, out: str, checkpoint: str, max_count: int = B.DEFAULT_MAX_COUNT,
-                   max_bytes: int = B.DEFAULT_MAX_BYTES, gap_seconds: float = B.DEFAULT_GAP_SECONDS,
-                   trigger: dict | None = None):
-    """Batch each (shard, tag) of a stream under count, byte and idle limits; open batches live
-    in keyed state across triggers and restarts, so a batch can span micro-batches."""
-    rows = B.with_order(fanned_stream.where(F.col("bytes") <= max_bytes))
-    session.ship_by_value(sys.modules[__name__])
-    fn = _batch_state_fn(max_count, max_bytes, int(round(gap_seconds * 1_000_000)))
-    assigned = rows.groupBy("shard_id", "tag").applyInPandasWithState(
-        fn, STREAM_BATCH_SCHEMA, "batch_no long, count long, size long, last_ts long", "append", "NoTimeout"
-    )
+    def state_of(packed: DataFrame) -> DataFrame:
+        last = F.struct("batch_no", (F.col("idx") + 1).cast("bigint").alias("count"), F.col("filled").alias("size"),
+                        F.unix_micros("arrival_ts").alias("last"))
+        return packed.groupBy("shard_id", "tag").agg(F.max(last).alias("at"))
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch, out, epoch)
+    return InOrder(root, HELD_MESSAGE, ["shard_id", "tag"], _OPEN, _PACKED, step, state_of, hold_seconds)
 
-    return run_stream(assigned, handle, checkpoint, trigger)
+
+def stream_batches(fanned_stream: DataFrame, job: InOrder, checkpoint: str, max_bytes: int = B.DEFAULT_MAX_BYTES,
+                   trigger: dict | None = None):
+    """Batch each (shard, tag) of a stream with :func:`batches_in_order`; over-size rows are left out.
+
+    The result is that of one pass in stream order, whatever the order of the files.
+    """
+    return run_stream(fanned_stream.where(F.col("bytes") <= max_bytes), job.handle, checkpoint, trigger)
 
 
 # --------------------------------------------------------------------------------------------

@@ -57,17 +57,34 @@ def test_catastrophic_send_commits_nothing_and_replays(spark, sf001):
     assert ledger_rows(spark, paths) == replayed
 
 
-def test_stream_batches_equal_one_batch_pass(spark, sf001):
-    path = os.path.join(sf001, "outbound.parquet")
-    outbound = TB.read_stream(spark, path, TB.schema_of(spark, path), 1)
-    root = fresh()
-    query = C.stream_batches(B.fan_out_tags(B.route_messages(outbound)), f"{root}/out", f"{root}/checkpoint")
-    query.awaitTermination()
-    streamed = C.read_epochs(spark, f"{root}/out", C.STREAM_BATCH_SCHEMA)
+def split_by_order(spark, path, column, parts, names):
+    """The stored table in files that hold successive ranges of ``column``, named so that they are read in the given order."""
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(path).sort_by(column)
+    folder = fresh()
+    size = table.num_rows // parts + 1
+    for k, name in enumerate(names):
+        pq.write_table(table.slice(k * size, size), os.path.join(folder, f"{name}.parquet"))
+        os.utime(os.path.join(folder, f"{name}.parquet"), (1_700_000_000 + 60 * name,) * 2)
+    return folder
+
+
+@pytest.mark.parametrize("order, hold", [((0, 1, 2, 3), None), ((3, 1, 2, 0), None), ((0, 1, 2, 3), 3 * 3600), ((1, 0, 2, 3), 40 * 3600)])
+def test_stream_batches_equal_one_pass_whatever_the_order_of_files(spark, sf001, order, hold):
+    folder = split_by_order(spark, os.path.join(sf001, "outbound.parquet"), "sequence_number", 4, order)
+    root, released = fresh(), []
+    for _ in range(2):  # the second run finds nothing new
+        stream = TB.read_stream(spark, folder, TB.schema_of(spark, folder), 1)
+        job = C.batches_in_order(f"{root}/batches", hold_seconds=hold)
+        C.stream_batches(B.fan_out_tags(B.route_messages(stream)), job, f"{root}/checkpoint").awaitTermination()
+        released.append(job.result(spark).count())
+        job.end(spark)
+    assert (released[0] > 0) == (hold is not None)
     fan = delivery._fanned(spark, sf001)
     batch = B.pack_batches(fan.where(F.col("bytes") <= B.DEFAULT_MAX_BYTES), gap_seconds=B.DEFAULT_GAP_SECONDS)
-    cols = ["shard_id", "tag", "batch_no", "idx", "sequence_number", "sub_sequence_number", "msg_index", "tag_index"]
-    assert sorted(streamed.select(cols).collect()) == sorted(batch.select(cols).collect())
+    cols = C.STREAM_BATCH_SCHEMA.names
+    assert sorted(job.result(spark).select(cols).collect()) == sorted(batch.select(cols).collect())
 
 
 def test_backfill_rerun_replaces_only_its_day(spark, sf001):
