@@ -130,13 +130,16 @@ def pack_batches(
     partitions: int | None = None,
     order: list[str] | None = None,
     open_batches: DataFrame | None = None,
+    then=None,
+    adds: tuple[T.StructField, ...] = (),
 ) -> DataFrame:
     """Assign ``batch_no`` and ``idx`` to fanned-out rows under the count, byte and idle limits.
 
     Rows above ``max_bytes`` must already be removed. The rows shuffle once on (shard_id, tag),
     are sorted within partitions by the stream order, and one streaming pass packs each group.
     ``open_batches`` (shard_id, tag, open) holds what earlier rows left open; see :data:`OPEN_BATCH`.
-    The result is then as :func:`_pack_rows` says.
+    The result is then as :func:`_pack_rows` says. ``then(batches)`` goes on with the packed rows, in order
+    and in the same pass, and adds the columns ``adds``.
     """
     rows = with_order(fanned)
     if open_batches is not None:
@@ -146,13 +149,14 @@ def pack_batches(
     schema = T.StructType(
         list(rows.schema.fields)
         + [T.StructField("batch_no", T.LongType()), T.StructField("idx", T.IntegerType())]
-        + [T.StructField("filled", T.LongType())] * (open_batches is not None)
+        + [T.StructField("filled", T.LongType())] * (open_batches is not None) + list(adds)
     )
     gap_micros = None if gap_seconds is None else int(round(gap_seconds * 1_000_000))
     session.ship_by_value(sys.modules[__name__])
 
     def run(batches):
-        return _pack_rows(batches, max_count, max_bytes, gap_micros)
+        packed = _pack_rows(batches, max_count, max_bytes, gap_micros)
+        return packed if then is None else then(packed)
 
     return rows.mapInArrow(run, schema).drop("pos_len", "pos_seq", "pos_sub", "open")
 
@@ -166,6 +170,12 @@ def oversize(fanned: DataFrame, max_bytes: int) -> Column:
 GROUP_ROWS_PER_TASK = 2_000_000
 
 
+def one_task_each(fanned: DataFrame, group_rows_per_task: int = GROUP_ROWS_PER_TASK) -> bool:
+    """Whether every (shard, tag) is small enough for one task; one small aggregation tells."""
+    largest = fanned.groupBy("shard_id", "tag").count().agg(F.max("count")).first()[0]
+    return largest is None or largest <= group_rows_per_task
+
+
 def pack_batches_auto(
     fanned: DataFrame, max_count: int = DEFAULT_MAX_COUNT, max_bytes: int = DEFAULT_MAX_BYTES,
     chunks: int | None = None, order: list[str] | None = None, group_rows_per_task: int = GROUP_ROWS_PER_TASK,
@@ -176,10 +186,8 @@ def pack_batches_auto(
     the rows take a single shuffle and a streaming pass; otherwise (or when ``chunks`` is given)
     the chunked packer splits every group across tasks.
     """
-    if chunks is None:
-        largest = fanned.groupBy("shard_id", "tag").count().agg(F.max("count")).first()[0]
-        if largest is None or largest <= group_rows_per_task:
-            return pack_batches(fanned, max_count, max_bytes, order=order)
+    if chunks is None and one_task_each(fanned, group_rows_per_task):
+        return pack_batches(fanned, max_count, max_bytes, order=order)
     return pack_batches_parallel(fanned, max_count, max_bytes, chunks, order=order)
 
 

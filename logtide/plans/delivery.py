@@ -115,8 +115,7 @@ def ledger(outbound: DataFrame, sender=None, epoch: int = 0, max_count: int = B.
     routed = B.route_messages(outbound)
     fanned = B.fan_out_tags(routed, keep=[*B.MESSAGE_KEY, "arrival_ts", "message"])
     too_big = B.oversize(fanned, max_bytes)
-    packed = B.pack_batches_auto(fanned.where(~too_big), max_count, max_bytes)
-    sent = D.send_batches(packed, sender, epoch).select(*LEDGER_COLUMNS)
+    sent = D.pack_and_send(fanned.where(~too_big), sender, epoch, max_count, max_bytes).select(*LEDGER_COLUMNS)
     dead_rows = fanned.where(too_big).select(*B.MESSAGE_KEY, "tag_index", "tag", F.lit("dead").alias("status"))
     others = routed.where(F.col("status") != "ok").select(
         *B.MESSAGE_KEY,

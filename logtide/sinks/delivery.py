@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from logtide import session
+from logtide.operators import batching as B
 
 
 class AlwaysSucceeds:
@@ -75,27 +76,35 @@ def _send_rows(batches, sender, epoch: int):
             yield b
 
 
-def send_batches(packed: DataFrame, sender=None, epoch: int = 0, presorted: bool = False) -> DataFrame:
+STATUS = T.StructField("status", T.StringType())
+
+
+def send_batches(packed: DataFrame, sender=None, epoch: int = 0) -> DataFrame:
     """Call ``sender`` once per batch of ``packed`` rows; add each row's ``status``.
 
-    ``packed`` carries shard_id, tag, batch_no, idx and message. Unless ``presorted`` (rows of
-    each batch already together and in order), rows shuffle once on (shard_id, tag, batch_no)
-    and sort by index: a batch is at most ``max_count`` rows, so a hot tag's batches spread
+    ``packed`` carries shard_id, tag, batch_no, idx and message. Rows shuffle once on (shard_id, tag,
+    batch_no) and sort by index: a batch is at most ``max_count`` rows, so a hot tag's batches spread
     over many tasks.
     """
     sender = sender or AlwaysSucceeds()
-    rows = packed
-    if not presorted:
-        rows = rows.repartition("shard_id", "tag", "batch_no").sortWithinPartitions(
-            "shard_id", "tag", "batch_no", "idx"
-        )
-    schema = T.StructType(list(rows.schema.fields) + [T.StructField("status", T.StringType())])
+    rows = packed.repartition("shard_id", "tag", "batch_no").sortWithinPartitions("shard_id", "tag", "batch_no", "idx")
     session.ship_by_value(sys.modules[__name__])
+    return rows.mapInArrow(lambda batches: _send_rows(batches, sender, epoch), T.StructType([*rows.schema.fields, STATUS]))
+
 
-    def run(batches):
-        return _send_rows(batches, sender, epoch)
+def pack_and_send(messages: DataFrame, sender=None, epoch: int = 0, max_count: int = B.DEFAULT_MAX_COUNT,
+                  max_bytes: int = B.DEFAULT_MAX_BYTES, order: list[str] | None = None,
+                  group_rows_per_task: int = B.GROUP_ROWS_PER_TASK) -> DataFrame:
+    """Pack fanned-out messages into batches and send each; adds ``batch_no``, ``idx`` and ``status``.
 
-    return rows.mapInArrow(run, schema)
+    One pass packs the rows in order and sends them as it goes, so message texts cross one shuffle.
+    Only if a (shard, tag) is too large for one task are its batches spread over several first.
+    """
+    if not B.one_task_each(messages, group_rows_per_task):
+        return send_batches(B.pack_batches_parallel(messages, max_count, max_bytes, order=order), sender, epoch)
+    sender = sender or AlwaysSucceeds()
+    session.ship_by_value(sys.modules[__name__])
+    return B.pack_batches(messages, max_count, max_bytes, order=order, then=lambda packed: _send_rows(packed, sender, epoch), adds=(STATUS,))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> DataFrame:

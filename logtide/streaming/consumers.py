@@ -8,16 +8,18 @@ writes the outcome of its sends once and derives its other outputs from that tab
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logtide.functions import json as J
 from logtide.functions import positions as P
 from logtide.operators import batching as B
 from logtide.operators import decode as dec
+from logtide.operators import routes as R
 from logtide.operators import unbundle as U
 from logtide.sinks import delivery as D
-from logtide.sinks.delivery import read_epochs, write_epoch
+from logtide.sinks.delivery import last_epoch, read_epochs, write_epoch
 from logtide.sources import records as S
 from logtide.streaming.in_order import POSITION, InOrder
 
@@ -238,6 +240,43 @@ def python_router(route):
     return columns
 
 
+class LogRouter:
+    """A router from a Python function of one decoded log, which delivers messages unchanged.
+
+    ``route(log)`` gets a dict: ``error`` (None if the message could be decoded), ``hostname``,
+    ``programname``, ``container_app``, ``fields`` (the payload's keys, with their text if they are strings
+    and None otherwise) and ``routes`` (dicts of ``type``, ``series`` and ``rule``). It returns a list of tags, or
+    None to ignore the message; an exception fails that message alone. Spark decodes the messages, and
+    only these columns travel to Python.
+    """
+
+    def __init__(self, route, env: str, year: int | None = None):
+        self.route, self.env, self.year = route, env, year
+
+    def add(self, split: DataFrame) -> DataFrame:
+        """``split`` with the columns outcome, tags, delivered and failure."""
+        keep = [c for c in split.columns if c != "error"]
+        logs = decode_messages(split.withColumn("unread", F.col("error")), self.env, self.year, [*keep, "unread"])
+        texts = lambda value, names: [J.string_or_empty(J.member(value, name)).alias(name) for name in names]
+        log = F.struct("error", "hostname", "programname", "container_app",
+                       F.transform_values("fields", lambda _, value: J.as_string(value)).alias("fields"),
+                       F.transform(R.route_meta_columns(F.col("fields"))["routes"], lambda r: F.struct(*texts(r, ("type", "series", "rule")))).alias("routes"))
+        route = self.route
+
+        def verdict(log):
+            if log is None:
+                return None
+            try:
+                tags = route(log.asDict(recursive=True))
+                return ("ignored", None, None) if tags is None else ("ok", list(tags), None)
+            except Exception as error:
+                return "failed", None, f"{type(error).__name__}: {error}"
+
+        run = F.udf(verdict, "outcome string, tags array<string>, failure string", useArrow=True)
+        routed = logs.select(*keep, F.col("unread").alias("error"), run(F.when(F.col("unread").isNull(), log)).alias("routed"))
+        return routed.select(*keep, "error", "routed.*", F.col("message").alias("delivered"))
+
+
 OUTCOME_SCHEMA = D.table_schema(
     **MESSAGE_KEY, tag_index=T.IntegerType(), tag=T.StringType(), batch_no=T.LongType(), idx=T.IntegerType(),
     status=T.StringType(), reason=T.StringType(), detail=T.StringType(), message=T.BinaryType(),
@@ -259,7 +298,7 @@ def outcomes(records: DataFrame, epoch: int, router=example_router, sender=None,
     Also returns the routed messages, which are persisted for the caller to release.
     """
     split = split_with_bytes(records)
-    routed = split.withColumns(router(F.col("message")))
+    routed = router.add(split) if isinstance(router, LogRouter) else split.withColumns(router(F.col("message")))
     if "failure" not in routed.columns:
         routed = routed.withColumn("failure", F.lit(None).cast("string"))
     verdict = B.route_status(F.col("outcome"), F.col("tags"))
@@ -275,7 +314,7 @@ def outcomes(records: DataFrame, epoch: int, router=example_router, sender=None,
         F.coalesce("delivered", F.lit(b"")).alias("message"),
     ).withColumn("bytes", F.octet_length("message"))
     fits = F.col("bytes") <= max_bytes
-    sent = D.send_batches(B.pack_batches_auto(pairs.where(fits), max_count, max_bytes, order=CONSUMER_ORDER), sender, epoch)
+    sent = D.pack_and_send(pairs.where(fits), sender, epoch, max_count, max_bytes, CONSUMER_ORDER)
     sent = sent.withColumn("reason", F.when(F.col("status") == "dead", F.lit("refused")))
     over = pairs.where(~fits).withColumns({"status": F.lit("dead"), "reason": F.lit("over-size")})
     rest = routed.where("status != 'ok'").withColumnRenamed("failed_bytes", "message").drop("tags", "delivered")
@@ -283,8 +322,8 @@ def outcomes(records: DataFrame, epoch: int, router=example_router, sender=None,
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in OUTCOME_SCHEMA]), routed
 
 
-def batch_statistics(done: DataFrame, tags: DataFrame) -> DataFrame:
-    """A trigger's counters per shard, and the number of tags that the shard has had so far."""
+def batch_statistics(shards: DataFrame, done: DataFrame, tags: DataFrame) -> DataFrame:
+    """A trigger's counters for each of its shards, and the number of tags that a shard has had so far."""
     pair = F.col("tag_index").isNotNull()
     first = F.coalesce("tag_index", F.lit(0)) == 0
     reason = F.coalesce("reason", F.lit(""))
@@ -296,7 +335,7 @@ def batch_statistics(done: DataFrame, tags: DataFrame) -> DataFrame:
         "batch-log-failures": reason == "refused",
     }
     counts = done.groupBy("shard_id").agg(*[F.count(F.when(test, 1)).alias(name) for name, test in counted.items()])
-    counts = counts.withColumn("checkpoints-sent", F.lit(1).cast("bigint"))
+    counts = shards.join(counts, "shard_id", "left").fillna(0).withColumn("checkpoints-sent", F.lit(1).cast("bigint"))
     rows = F.array(*[F.struct(F.lit(c).alias("name"), F.lit("counter").alias("category"), F.col(f"`{c}`").alias("value"))
                      for c in counts.columns[1:]])
     gauge = tags.groupBy("shard_id").agg(F.count("tag").alias("value")).select(
@@ -317,15 +356,70 @@ def consume_batch(batch: DataFrame, epoch: int, paths: dict[str, str], router=ex
     done = read_epochs(spark, paths["ledger"], OUTCOME_SCHEMA, epoch)
     delivered = done.where("status = 'sent'").drop("status", "reason", "detail", "tag_index")
     D.write_epoch_by_tag(delivered, paths["by_tag"], epoch)
-    known = read_epochs(spark, paths["tags"], TAGS_SCHEMA, epoch - 1)
-    tags = known.unionByName(done.where("tag is not null").select("shard_id", "tag")).distinct()
-    write_epoch(tags, paths["tags"], epoch)
-    write_epoch(batch_statistics(done, read_epochs(spark, paths["tags"], TAGS_SCHEMA, epoch)), paths["stats"], epoch)
+    write_epoch(_letters(done, epoch), paths["dead"], epoch)
+    known = read_epochs(spark, paths["tags"], TAGS_SCHEMA, before=epoch)
+    seen = done.where("tag is not null").select("shard_id", "tag").distinct()
+    write_epoch(seen.join(known, ["shard_id", "tag"], "left_anti"), paths["tags"], epoch)
+    tags = known.unionByName(read_epochs(spark, paths["tags"], TAGS_SCHEMA, epoch))
+    write_epoch(batch_statistics(batch.select("shard_id").distinct(), done, tags), paths["stats"], epoch)
+
+
+LETTER_SCHEMA = T.StructType([T.StructField("letter_id", T.StringType()), *[
+    OUTCOME_SCHEMA[name] for name in (*MESSAGE_KEY, "tag_index", "tag", "reason", "detail", "message")]])
+
+
+def _letters(done: DataFrame, epoch: int) -> DataFrame:
+    """An epoch's dead letters. Ids follow from what they hold, so a replay gives them again."""
+    content = F.md5(F.to_json(F.struct(*MESSAGE_KEY, "tag_index", "tag", "reason", F.md5("message").alias("message"))).cast("binary"))
+    dead = done.where("status = 'dead'").withColumn("content", content)
+    copy = F.row_number().over(Window.partitionBy("content").orderBy("content"))
+    return dead.withColumn("letter_id", F.concat_ws("-", F.lit(str(epoch)), "content", copy)).select(*LETTER_SCHEMA.names)
 
 
 def dead_letters(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """All messages that a consumer could not deliver, with the reason and their bytes."""
-    return read_epochs(spark, paths["ledger"], OUTCOME_SCHEMA).where("status = 'dead'").drop("status", "batch_no", "idx")
+    return read_epochs(spark, paths["dead"], LETTER_SCHEMA)
+
+
+def consumer_paths(root: str) -> dict[str, str]:
+    """Where a batch consumer keeps its tables."""
+    return {name: f"{root}/{name}" for name in ("ledger", "by_tag", "stats", "tags", "dead", "chosen", "redriven")}
+
+
+CHOSEN_SCHEMA = D.table_schema(letter_id=T.StringType())
+REDRIVEN_SCHEMA = T.StructType([*LETTER_SCHEMA.fields, T.StructField("status", T.StringType())])
+
+
+def redrive(spark: SparkSession, paths: dict[str, str], sender=None, max_count: int = B.DEFAULT_MAX_COUNT,
+            max_bytes: int = B.DEFAULT_MAX_BYTES) -> DataFrame:
+    """Send a consumer's over-size and refused messages again; one row for each letter that was still open.
+
+    A letter that is sent is settled, and no later redrive takes it. Those that fail again, or that no
+    sender can help, stay open. The letters of a run are chosen and written first: if it fails, the next
+    call repeats the same batches under the same idempotency keys, whose epochs count down from -1.
+    """
+    run = last_epoch(spark, paths["redriven"])
+    run = 0 if run is None else run + 1
+    letters = dead_letters(spark, paths)
+    if last_epoch(spark, paths["chosen"]) != run:
+        settled = read_epochs(spark, paths["redriven"], REDRIVEN_SCHEMA).where("status = 'sent'")
+        write_epoch(letters.join(settled, "letter_id", "left_anti").select("letter_id"), paths["chosen"], run)
+    letters = letters.join(read_epochs(spark, paths["chosen"], CHOSEN_SCHEMA, run), "letter_id", "left_semi")
+    letters = letters.withColumn("bytes", F.octet_length("message"))
+    again = F.col("reason").isin("over-size", "refused") & (F.col("bytes") <= max_bytes)
+    sent = D.pack_and_send(letters.where(again), sender, -1 - run, max_count, max_bytes, CONSUMER_ORDER)
+    rest = letters.where(~again).withColumn("status", F.lit("dead"))
+    write_epoch(sent.select(*REDRIVEN_SCHEMA.names).unionByName(rest.select(*REDRIVEN_SCHEMA.names)), paths["redriven"], run)
+    return read_epochs(spark, paths["redriven"], REDRIVEN_SCHEMA, run)
+
+
+def statistics_totals(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """What a consumer's statistics add up to per shard: counters summed, the tag gauge at its last value."""
+    stats = read_epochs(spark, paths["stats"], STATS_SCHEMA)
+    total = lambda name: F.coalesce(F.sum(F.when(F.col("name") == name, F.col("value"))), F.lit(0)).alias(name.replace("-", "_"))
+    counters = ["processed-messages", "unknown-error", "no-tags", "blank-tag", "msg-batched", "batch-log-failures"]
+    tags = F.coalesce(F.max(F.when(F.col("name") == "tag-count", F.col("value"))), F.lit(0)).alias("tag_count")  # it never falls
+    return stats.groupBy("shard_id").agg(*map(total, counters), tags, total("batches-sent"), total("checkpoints-sent"))
 
 
 def batch_consumer(stream: DataFrame, root: str, checkpoint: str, router=example_router, sender=None,
@@ -334,7 +428,7 @@ def batch_consumer(stream: DataFrame, root: str, checkpoint: str, router=example
 
     Started again with the same ``root`` and ``checkpoint``, it goes on where it stopped.
     """
-    paths = {name: f"{root}/{name}" for name in ("ledger", "by_tag", "stats", "tags")}
+    paths = consumer_paths(root)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         consume_batch(batch, epoch, paths, router, sender, max_count, max_bytes)

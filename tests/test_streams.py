@@ -206,7 +206,7 @@ def test_every_message_has_an_outcome(spark):
     rows = [("s", str(i), 0, "k", base64.b64encode(t.encode()).decode(), None) for i, t in enumerate(texts)]
     records = spark.createDataFrame([*rows, ("s", "99", 0, "k", "not base64!", None)], S.RECORD_SCHEMA)
     root = fresh()
-    paths = {name: f"{root}/{name}" for name in ("ledger", "by_tag", "stats", "tags")}
+    paths = C.consumer_paths(root)
     for _ in range(2):  # a replay changes nothing
         C.consume_batch(records, 0, paths, C.python_router(route), RefusesSome(), max_bytes=50)
     done = C.read_epochs(spark, paths["ledger"], C.OUTCOME_SCHEMA).collect()
