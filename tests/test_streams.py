@@ -220,3 +220,45 @@ def test_every_message_has_an_outcome(spark):
     stats = {r.name: r.value for r in C.read_epochs(spark, paths["stats"], C.STATS_SCHEMA).collect()}
     assert stats == {"processed-messages": 8, "unknown-error": 1, "no-tags": 1, "blank-tag": 1, "msg-batched": 5,
                      "batches-sent": 2, "batch-log-failures": 1, "checkpoints-sent": 1, "tag-count": 2}
+
+
+def test_rounds_go_on_after_a_stop(spark, sf001):
+    from logtide.plans import records
+
+    root = fresh()
+    whole = sorted(map(tuple, records.resume_until_caught_up(spark, sf001, per_round=7).collect()))
+    assert max(r[3] for r in whole) > 3
+    first = records.resume_until_caught_up(spark, sf001, 7, root, rounds=2).collect()
+    assert sorted(map(tuple, first)) == [r for r in whole if r[3] <= 2]
+    assert sorted(map(tuple, records.resume_until_caught_up(spark, sf001, 7, root).collect())) == whole
+    assert sorted(map(tuple, records.resume_until_caught_up(spark, sf001, 7, root).collect())) == whole
+
+
+def test_a_round_that_fails_is_taken_again(spark):
+    from logtide.sources.rounds import consume_in_rounds
+
+    records = spark.createDataFrame([("s", 1, str(k), 0) for k in range(7)], "shard_id string, pos_len int, pos_seq string, pos_sub int")
+    starts = spark.createDataFrame([], "shard_id string, start struct<len: int, seq: string, sub: int>")
+    root, seen = fresh(), []
+
+    def handle(rows, number):
+        seen.append((number, sorted(r.pos_seq for r in rows.collect())))
+        if len(seen) == 2:
+            raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        consume_in_rounds(records, starts, root, 3, handle)
+    taken = consume_in_rounds(records, starts, root, 3, handle)
+    assert seen == [(1, ["0", "1", "2"]), (2, ["3", "4", "5"]), (2, ["3", "4", "5"]), (3, ["6"])]
+    assert sorted((r.round, r.pos_seq) for r in taken.collect()) == [(k // 3 + 1, str(k)) for k in range(7)]
+
+
+def test_a_time_from_long_ago_fills_every_minute_since(spark, tmp_path):
+    import datetime as dt
+
+    rows = [(dt.datetime(2020, 1, 1), "s", "tag-count", "gauge", 3), (dt.datetime(2020, 12, 1, 0, 5), "s", "tag-count", "gauge", 5)]
+    spark.createDataFrame(rows, "ts timestamp, shard_id string, name string, category string, value long").write.parquet(str(tmp_path / "consumer_stats.parquet"))
+    minutes = 335 * 1440 + 6
+    assert progress.minute_counters(spark, str(tmp_path)).count() == minutes * 8
+    gauges = progress.minute_gauges(spark, str(tmp_path)).groupBy("value", "carried").count().collect()
+    assert {tuple(r) for r in gauges} == {(3, False, 1), (3, True, minutes - 2), (5, False, 1)}
