@@ -3,8 +3,8 @@
 The prefix array of a text holds, for each position, the polynomial hash of all before it. Two
 subtractions then tell whether any two spans are equal, and a binary search over such comparisons
 finds how far two texts agree from given positions. A fingerprint is built from the same array:
-the hashes of all spans of ``SPAN`` characters are dealt to ``PLACES`` places by their value, and
-each place keeps its smallest. The share of places on which two fingerprints agree estimates the
+the hashes of all spans of ``SPAN`` characters, shorter at the text's end, are dealt to ``PLACES`` places
+by their value, and each place keeps its smallest. The share of places on which two fingerprints agree estimates the
 share of spans that their texts have in common.
 """
 
@@ -21,8 +21,6 @@ from logtide.llm.common import with_columns
 PRIMES = (2_147_483_629, 2_147_483_587)
 BASES = (1_103_515_245, 1_299_709_873)
 SPAN = 12
-# Texts under four spans are compared by shorter ones.
-SHORT_SPAN = 3
 PLACES = 64
 _NONE = 0xFFFF
 
@@ -75,11 +73,10 @@ class PrefixHashes:
 
     def fingerprint(self) -> str:
         """64 places of 16 bits, then the whole text's length and hashes, as hexadecimal digits."""
-        span = SPAN if self.length >= 4 * SPAN else min(SHORT_SPAN, self.length)
         places = np.full(PLACES, _NONE, np.uint64)
-        if span:
-            starts = np.arange(self.length - span + 1)
-            spread = np.sort(self.span(starts, starts + span) * np.uint64(0x9E3779B97F4A7C15))
+        if self.length:
+            starts = np.arange(self.length)
+            spread = np.sort(self.span(starts, np.minimum(starts + SPAN, self.length)) * np.uint64(0x9E3779B97F4A7C15))
             edges = np.arange(PLACES, dtype=np.uint64) << np.uint64(58)
             at = np.searchsorted(spread, edges)
             found = spread[np.minimum(at, len(spread) - 1)]

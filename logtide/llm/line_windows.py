@@ -2,8 +2,8 @@
 
 A single line recurs too easily to mean anything, a run of three seldom does. Every three
 consecutive lines are hashed; a window's first occurrence in the corpus, by document id and then
-position, stays, and later ones mark the lines they cover. Marked lines go, each once, however
-many windows cover it.
+position, stays, and later ones mark the lines they cover, but for those that the first one covers
+too. Marked lines go, each once, however many windows cover it.
 """
 
 from __future__ import annotations
@@ -42,13 +42,15 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
         .agg(F.min(F.struct("doc", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
         .where("n > 1").select("a", "b", "first")
     )
+    # A window that overlaps its own first occurrence, as in a run of equal lines, marks only what lies beyond.
+    start = F.when(F.col("doc") == F.col("first.doc"), F.greatest("at", F.col("first.at") + WINDOW)).otherwise(F.col("at"))
     covered = (
         windows.join(firsts, ["a", "b"])
         .where(F.struct("doc", "at") > F.col("first"))
         .groupBy("doc")
-        .agg(F.collect_set("at").alias("at"))
+        .agg(F.collect_set(F.struct(start.alias("start"), (F.col("at") + WINDOW - 1).alias("stop"))).alias("at"))
         .select(F.col("doc.id").alias("window_id"), F.col("doc.text").alias("window_of"),
-                F.array_distinct(F.flatten(F.transform("at", lambda i: F.sequence(i, i + WINDOW - 1)))).alias("window_covered"))
+                F.array_distinct(F.flatten(F.transform("at", lambda i: F.sequence(i["start"], i["stop"])))).alias("window_covered"))
     )
     marked = rows.drop("window_lines").join(
         covered, F.col(doc_id).eqNullSafe(F.col("window_id")) & (F.col("window_text") == F.col("window_of")), "left")

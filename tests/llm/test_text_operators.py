@@ -265,3 +265,40 @@ def test_quality_raises_the_chance_to_be_taken(session):
     mixed = mixture.mix_sources(docs, F.lit(10), F.when(F.col("good") == 1, 2.0).otherwise(0.5), share=0.3)
     taken = {r.good: r.taken for r in mixed.groupBy("good").agg(F.sum("taken").alias("taken")).collect()}
     assert taken[1] > 2.5 * taken[0]
+
+
+def test_runs_of_equal_lines_keep_their_first_three(session):
+    texts = ["0\n0\n0\n0\n0\nend", "a\nb\na\nb\na\nb\na", "x\n0\n0\n0\ny"]
+    got = {r.doc_id: r.text for r in line_windows.drop_repeated_lines(made_docs(session, texts)).collect()}
+    assert got == {0: "0\n0\n0\nend", 1: "a\nb\na", 2: "x\ny"}
+
+
+def windows_removed(docs):
+    """By plain Python: what is left of texts without lines that an earlier window of three covers."""
+    first, out = {}, {}
+    for i, text in sorted(docs):
+        lines = text.split("\n")
+        gone = set()
+        for k in range(len(lines) - 2):
+            window = tuple(lines[k : k + 3])
+            if not "".join(window).strip(" "):
+                continue
+            at = first.setdefault(window, (i, k))
+            if at != (i, k):
+                gone |= set(range(k, k + 3)) - (set(range(at[1], at[1] + 3)) if at[0] == i else set())
+        out[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
+    return out
+
+
+def test_line_windows_equal_plain_python(session):
+    rng = random.Random(9)
+    docs = [(i, "\n".join(rng.choice(["a", "b", "c", "", " "]) for _ in range(rng.randrange(1, 14)))) for i in range(150)]
+    got = line_windows.drop_repeated_lines(session.createDataFrame(docs, "doc_id long, text string").repartition(4))
+    assert {r.doc_id: r.text for r in got.collect()} == windows_removed(docs)
+
+
+def test_likeness_changes_smoothly_with_length(session):
+    text = " ".join(words(12, 40))
+    rows = session.createDataFrame([(text[:n], text[: n - 1]) for n in range(20, 90)], "text string, cut string")
+    found = fingerprints.fingerprints(rows, "text", ("cut",)).select(fingerprints.likeness(F.col("fingerprint"), F.col("cut_fingerprint")).alias("like"))
+    assert min(r.like for r in found.collect()) > 0.2
