@@ -8,7 +8,9 @@ parsing keep the last value of a repeated key, which is how log producers' paylo
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,8 +23,31 @@ _SETTINGS = {
 }
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the application's workers, once, so that they need no installed copy.
+
+    Spark hands the archive out itself; the executors need not share a folder with this process.
+    """
+    package = os.path.dirname(os.path.abspath(__file__))
+    if spark.sparkContext.applicationId in _SHIPPED or not os.path.isdir(package):
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix="logtide-"), "logtide.zip")
+    with zipfile.ZipFile(archive, "w") as files:
+        for folder, _, names in os.walk(package):
+            for name in sorted(names):
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    files.write(path, os.path.relpath(path, os.path.dirname(package)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(spark.sparkContext.applicationId)
+
+
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings the jobs need; cheap to call repeatedly."""
+    """Apply the settings the jobs need and send the package to the workers; cheap to call repeatedly."""
+    ship_package(spark)
     for key, value in _SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
@@ -46,8 +71,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root and spark.sparkContext.master.startswith("local"):
-        import tempfile
-
         root = tempfile.mkdtemp(prefix="logtide-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
@@ -73,10 +96,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def ship_by_value(*modules) -> None:
-    """Serialise these modules' functions with the tasks that use them.
+    """Serialise these modules' functions with the tasks that use them, as they are now.
 
-    Python tasks (``mapInArrow``, ``applyInPandas``) then run on executors whether or not the
-    package is installed there; an installed copy is simply not needed.
+    An older installed copy on a worker then has no effect on them.
     """
     from pyspark import cloudpickle
 
