@@ -60,12 +60,12 @@ def word_weights(docs: DataFrame, text: str = "text") -> np.ndarray:
         places = np.append(np.flatnonzero(seen), -1)
         yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(np.append(seen[places[:-1]], texts))], names=["place", "texts"])
 
-    counts = docs.select(F.col(text).cast("string")).mapInArrow(run, "place bigint, texts bigint").groupBy("place").agg(F.sum("texts"))
-    found = {place: n for place, n in counts.collect()}  # at most one row for each place
-    total = found.pop(-1, 0)
+    counts = docs.select(F.col(text).cast("string")).mapInArrow(run, "place bigint, texts bigint").groupBy("place").agg(F.sum("texts").alias("texts"))
+    found = counts.toArrow()  # at most one row for each place
+    places, seen = (found.column(name).to_numpy() for name in ("place", "texts"))
+    total = seen[places < 0].sum()
     weights = np.full(1 << PLACE_BITS, np.log(total + 2.0))
-    for place, n in found.items():
-        weights[place] = np.log((total + 2.0) / (n + 1.0))
+    weights[places[places >= 0]] = np.log((total + 2.0) / (seen[places >= 0] + 1.0))
     return weights.astype(np.float32)
 
 

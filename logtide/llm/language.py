@@ -131,20 +131,19 @@ def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str =
     width = PLACES * len(LENGTHS)
     if not drawn:
         return LanguageModel(np.ones(width, np.float32), np.zeros((0, width), np.float32), [], np.zeros(len(LENGTH_CLASSES) + 1))
-    counts = np.array([np.frombuffer(r.counts, np.uint16) for r in drawn], np.float32)
-    labels = np.array([r.lang for r in drawn])
+    labels, counts = np.array([r.lang for r in drawn]), np.frombuffer(b"".join([r.counts for r in drawn]), np.uint16).reshape(len(drawn), width)
+    del drawn
     # Rows are in order of their language, so each one's first text is always learned.
     kept_out = (np.arange(len(labels)) - np.searchsorted(labels, labels)) % KEPT_OUT == KEPT_OUT - 1
     others, counts, labels = counts[kept_out], counts[~kept_out], labels[~kept_out]
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + np.float32(0.1)
-    vectors = _scaled(counts, idf)
     centres, languages = [], []
     for label in sorted(set(labels)):
-        found = _clustered(vectors[labels == label], CENTRES)
+        found = _clustered(_scaled(counts[labels == label], idf), CENTRES)
         centres.append(found)
         languages += [str(label)] * len(found)
     centres = np.concatenate(centres).astype(np.float32)
-    letters = others[:, :PLACES].sum(axis=1) - others[:, 32]
+    letters = others[:, :PLACES].sum(axis=1, dtype=np.int64) - others[:, 32]
     cosines = (_scaled(others, idf) @ centres.T).max(axis=1)
     return LanguageModel(idf, centres, languages, _least_cosines(cosines, letters))
 
