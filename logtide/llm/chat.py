@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROLE, TEXT, NEXT, END = "<|role|>", "<|text|>", "<|next|>", "<|end|>"
+# Turns handled together, so that long conversations take time in proportion to their length.
+GROUP = 256
 _CONTROL = r"(\||/?s>|/?INST\]|/?SYS>)"
 
 
@@ -26,6 +28,25 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])~(~*)" + _CONTROL, "$1$2$3")
 
 
+def _groups(items: Column) -> Column:
+    """An array cut into arrays of ``GROUP`` items."""
+    # The sequence of no items would count down from 0 to -1.
+    firsts = F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items), F.lit(GROUP))).otherwise(F.array().cast("array<int>"))
+    return F.transform(firsts, lambda first: F.slice(items, first, GROUP))
+
+
+def _spans_of(pieces: Column) -> Column:
+    """How many characters the pieces have, and where the learned texts lie in them."""
+    return F.aggregate(
+        pieces,
+        F.struct(F.lit(0).alias("chars"), F.array().cast("array<struct<start:int,length:int>>").alias("spans")),
+        lambda done, p: F.struct(
+            (done["chars"] + F.length(p["mark"]) + F.length(p["text"])).alias("chars"),
+            F.when(p["learned"], F.concat(done["spans"], F.array(F.struct(
+                (done["chars"] + F.length(p["mark"])).alias("start"), F.length(p["text"]).alias("length")))))
+            .otherwise(done["spans"]).alias("spans")))
+
+
 def format_chats(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn", role: str = "role",
                  text: str = "text", learned_role: str = "assistant") -> DataFrame:
     """One row per conversation: its ``formatted`` string and ``loss_spans``.
@@ -48,15 +69,11 @@ def format_chats(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn",
             F.when(last.isNull(), F.lit("")).otherwise(F.lit(END)), F.lit(ROLE), escape(t["role"]), F.lit(TEXT))).alias("mark"),
         escape(t["text"]).alias("text"), (t["role"] == learned_role).alias("learned")))
     chats = chats.select("conv_id", pieces.alias("pieces"))
-    spans = F.aggregate(
-        "pieces",
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans")),
-        lambda done, p: F.struct(
-            (done["at"] + F.length(p["mark"]) + F.length(p["text"])).alias("at"),
-            F.when(p["learned"], F.concat(done["spans"], F.array(F.struct(
-                (done["at"] + F.length(p["mark"])).alias("start"), F.length(p["text"]).alias("length")))))
-            .otherwise(done["spans"]).alias("spans")),
-        lambda done: done["spans"])
+    # Pieces are counted group by group, as an array that grows turn by turn is copied each time.
+    counted = F.transform(_groups(F.col("pieces")), _spans_of)
+    starts = F.aggregate(counted, F.array(F.lit(0)), lambda at, g: F.concat(at, F.array(F.element_at(at, -1) + g["chars"])))
+    spans = F.flatten(F.zip_with(counted, F.slice(starts, 1, F.size(starts) - 1), lambda g, start: F.transform(
+        g["spans"], lambda s: F.struct((s["start"] + start).alias("start"), s["length"].alias("length")))))
     joined = F.array_join(F.transform("pieces", lambda p: F.concat(p["mark"], p["text"])), "")
     return chats.select("conv_id", F.concat(joined, F.lit(END)).alias("formatted"), spans.alias("loss_spans"))
 
@@ -72,8 +89,11 @@ def parse_chat(formatted: Column) -> Column:
 
 def learned_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing between the turns."""
-    return F.array_join(F.transform(loss_spans, lambda s: unescape(
-        F.substr(formatted, s["start"] + 1, s["length"]))), "")
+    # A character's place is counted from the start of its string, so each group of spans is cut out first.
+    parts = F.transform(_groups(loss_spans), lambda g: F.struct(g.alias("spans"), g[0]["start"].alias("start"), F.substr(
+        formatted, g[0]["start"] + 1, F.element_at(g, -1)["start"] + F.element_at(g, -1)["length"] - g[0]["start"]).alias("text")))
+    return F.array_join(F.transform(parts, lambda p: F.array_join(F.transform(p["spans"], lambda s: unescape(
+        F.substr(p["text"], s["start"] - p["start"] + 1, s["length"]))), "")), "")
 
 
 def chat_digests(chats: DataFrame) -> DataFrame:

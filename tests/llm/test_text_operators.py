@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -176,6 +177,16 @@ def test_chats_read_back_exactly(session):
         assert got[c].learned == "".join(t for r, t in turns if r == "assistant")
 
 
+def test_long_chats_take_time_in_proportion(session):
+    # Made up for the test: one conversation of 40,000 turns.
+    turns = session.range(40_000).selectExpr("1 as conv_id", "id as turn", "if(id % 2 = 0, 'user', 'assistant') as role", "concat('é', id, '<|end|>') as text")
+    start = time.monotonic()
+    row = chat.chat_digests(chat.format_chats(turns)).first()
+    assert time.monotonic() - start < 30
+    learned = "".join(f"é{i}<|end|>" for i in range(1, 40_000, 2))
+    assert (row.n_turns, row.loss_chars, row.loss_sha256) == (40_000, len(learned), hashlib.sha256(learned.encode()).hexdigest())
+
+
 def test_leaks_are_found_verbatim_and_reworded(session):
     item, other = words(7, 40, 5000), words(8, 50, 5000)
     reworded = [w for k, w in enumerate(item) if k % 6]
