@@ -4,13 +4,15 @@ Spark's text writer and reader carry the archives, so they may lie in any store
 reaches, and a lost task leaves no half-written file. Payloads longer than a segment are written
 as a chain of segment records, as the format provides for oversized records. Reading turns an
 archive into a table of chunks: record, chunk number, bytes, and the digest of all bytes of the
-record so far. No step of either holds more of a payload than a segment, beyond the page's own row.
+record so far. Archives of other tools are read too, whatever their record ids and digests. No step of either holds more of a payload than a segment, beyond the page's own row.
 
 Archives are compressed whole. Such files are never split, so each is read in order by one task.
 """
 
 from __future__ import annotations
 
+import base64
+import binascii
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +25,11 @@ CHUNK_BYTES = 1 << 20
 # Shorter payloads are stored again rather than referred to.
 LEAST_REFERRED = 100
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+_PAGE = "urn:page:"
 _SAME = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CHUNKS = ("page_id long, url string, record_type string, refers_to long, chunk_no long, chunk binary, "
-          "bytes_so_far long, sha256_so_far string, payload_bytes long, payload_digest string, is_last boolean")
+          "bytes_so_far long, sha256_so_far string, payload_bytes long, payload_digest string, is_last boolean, "
+          "record_id string, refers_to_record string")
 
 
 def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url", html: str = "html",
@@ -54,7 +58,7 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
     first = F.col("segment") == 1
     part = F.when(F.col("revisit"), F.lit(b"")).otherwise(
         F.substr("payload", ((F.col("segment") - 1) * segment_bytes + 1).cast("int"), F.lit(segment_bytes)))
-    name = F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")))
+    name = F.concat(F.lit("<" + _PAGE), F.coalesce(F.col("page_id").cast("string"), F.lit("")))
     address = F.replace(F.replace(F.col("url"), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
 
     def header(label: str, value, when=None):
@@ -72,7 +76,7 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
         header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("sha")), first),
         header("WARC-Payload-Length", F.col("bytes").cast("string"), first),
         header("WARC-Profile", F.lit(_SAME), F.col("revisit")),
-        header("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("first_id").cast("string"), F.lit(">")), F.col("revisit")),
+        header("WARC-Refers-To", F.concat(F.lit("<" + _PAGE), F.col("first_id").cast("string"), F.lit(">")), F.col("revisit")),
         header("WARC-Segment-Number", F.col("segment").cast("string"), parts),
         header("WARC-Segment-Origin-ID", F.concat(name, F.lit(">")), parts & ~first),
         header("WARC-Segment-Total-Length", (F.col("bytes") + len(_HTTP)).cast("string"), parts & (F.col("segment") == F.col("segments"))),
@@ -84,10 +88,26 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
     lines.write.option("compression", "gzip").option("lineSep", "\n").text(path)
 
 
+def _digest(text: str):
+    """A WARC digest as (algorithm's hash or None if unknown, hex digest); its value may be hex or base 32."""
+    name, _, value = text.rpartition(":")
+    name = name.lower().replace("-", "")
+    if name not in ("md5", "sha1", "sha256", "sha512"):
+        return None, value
+    new = hashlib.new(name)
+    if len(value) == 2 * new.digest_size:
+        return new, value.lower()
+    try:
+        return new, base64.b32decode(value.upper() + "=" * (-len(value) % 8)).hex()
+    except binascii.Error:
+        return None, value
+
+
 class _Records:
     """Reads an archive line by line; :meth:`feed` yields the chunks that a line completes."""
 
-    def __init__(self, chunk_bytes: int):
+    def __init__(self, chunk_bytes: int, strict: bool = True):
+        self.strict = strict
         self.chunk_bytes, self.left, self.fields, self.http, self.page = chunk_bytes, None, {}, False, None
 
     def feed(self, line: bytes):
@@ -117,13 +137,17 @@ class _Records:
         kind = get(b"warc-type", b"").decode()
         self.left = int(get(b"content-length", b"0"))
         self.http = get(b"content-type", b"").startswith(b"application/http") and self.left > 0
-        if kind != "continuation":
-            ident = lambda key: (lambda v: int(v) if v else None)(get(key, b"").strip(b"<>").rpartition(b":")[2])
-            url = get(b"warc-target-uri")
+        # A file may also start with later segments of a record that began in another one.
+        if kind != "continuation" or self.page is None:
+            name, refers = (get(key, b"").strip(b"<>").decode("utf-8", "replace") or None for key in (b"warc-record-id", b"warc-refers-to"))
+            page_id = lambda uri: int(uri.removeprefix(_PAGE)) if uri and uri.startswith(_PAGE) and uri != _PAGE else None
+            url, length = get(b"warc-target-uri"), get(b"warc-payload-length")
+            check, digest = _digest(get(b"warc-payload-digest", b"").decode("utf-8", "replace"))
             self.page = {
-                "name": get(b"warc-record-id"), "type": kind, "id": ident(b"warc-record-id"), "refers": ident(b"warc-refers-to"),
-                "url": url.decode("utf-8", "replace") if url is not None else None, "digest": get(b"warc-payload-digest", b"").decode().rpartition(":")[2],
-                "length": int(get(b"warc-payload-length", b"-1")), "seen": 0, "sha": hashlib.sha256(), "chunk": bytearray(), "no": 0}
+                "name": name, "refers_name": refers, "type": kind, "id": page_id(name), "refers": page_id(refers),
+                "url": url.decode("utf-8", "replace") if url is not None else None, "digest": digest or None,
+                "check": None if kind in ("revisit", "continuation") else check, "length": int(length) if length else None,
+                "seen": 0, "sha": hashlib.sha256(), "chunk": bytearray(), "no": 0}
         if not self.left:
             yield from self._close()
 
@@ -145,23 +169,26 @@ class _Records:
         page = self.page
         chunk, page["chunk"] = bytes(page["chunk"]), bytearray()
         page["sha"].update(chunk)
+        if page["check"]:
+            page["check"].update(chunk)
         page["seen"] += len(chunk)
         page["no"] += 1
         revisit = page["type"] == "revisit"
         sha = page["sha"].hexdigest()
-        if last and not revisit and page["digest"] not in ("", sha):
+        if last and self.strict and page["check"] and page["check"].hexdigest() != page["digest"]:
             raise ValueError(f"the payload of record {page['name']!r} does not match its digest")
         return (page["id"], page["url"], page["type"], page["refers"], page["no"] - 1, chunk, page["seen"], sha,
-                page["length"] if revisit else page["seen"], page["digest"] if revisit else sha, last)
+                page["length"] if revisit else page["seen"], page["digest"] if revisit else sha, last, page["name"], page["refers_name"])
 
 
-def _read_lines(batches, chunk_bytes: int, flush_bytes: int = 8 << 20):
+def _read_lines(batches, chunk_bytes: int, strict: bool = True, flush_bytes: int = 8 << 20):
     import pyarrow as pa
 
     types = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
                        ("chunk_no", pa.int64()), ("chunk", pa.binary()), ("bytes_so_far", pa.int64()), ("sha256_so_far", pa.string()),
-                       ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("is_last", pa.bool_())])
-    records, rows, held = _Records(chunk_bytes), [], 0
+                       ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("is_last", pa.bool_()),
+                       ("record_id", pa.string()), ("refers_to_record", pa.string())])
+    records, rows, held = _Records(chunk_bytes, strict), [], 0
     pack = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows), types)], schema=types)
     for batch in batches:
         for line in batch.column(0):
@@ -175,13 +202,15 @@ def _read_lines(batches, chunk_bytes: int, flush_bytes: int = 8 << 20):
         yield pack(rows)
 
 
-def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES, strict: bool = True) -> DataFrame:
     """The archives in ``path`` as a table of chunks, in order within each record.
 
     ``sha256_so_far`` and ``bytes_so_far`` cover the payload up to and with the chunk. The row with
     ``is_last`` tells of the full payload: ``payload_bytes`` and ``payload_digest``, which for a
-    revisit are those of the record it refers to. A record without payload is one empty chunk. A
-    payload that does not match its digest is an error.
+    revisit are those of the record it refers to. A record without payload is one empty chunk.
+    ``page_id`` and ``refers_to`` are set for archives written here; ``record_id`` and
+    ``refers_to_record`` name any archive's records. Requests and other records are rows like the
+    rest, by ``record_type``. A payload that does not match its digest is an error, if ``strict``.
     """
     lines = prepare(spark).read.option("lineSep", "\n").text(path).select(F.col("value").cast("binary"))
-    return lines.mapInArrow(lambda batches: _read_lines(batches, chunk_bytes), CHUNKS)
+    return lines.mapInArrow(lambda batches: _read_lines(batches, chunk_bytes, strict), CHUNKS)

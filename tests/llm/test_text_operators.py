@@ -1,5 +1,7 @@
 """Text operators on small made-up rows, odd ones included, against plain Python."""
 
+import base64
+import gzip
 import hashlib
 import random
 import time
@@ -59,6 +61,30 @@ def test_archives_give_back_pages_in_segments_and_chunks(session, tmp_path):
     assert parts[0][2] == hashlib.sha256(parts[0][1]).hexdigest()
 
 
+def test_archives_of_other_tools_are_read(session, tmp_path):
+    # Made up for the test: records with UUIDs, digests in base 32, and one that has none.
+    def record(kind, name, body, *more):
+        lines = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{name}>", *more, f"Content-Length: {len(body)}", "", ""]
+        return gzip.compress("\r\n".join(lines).encode() + body + b"\r\n\r\n")
+
+    page = b"<p>one</p>\n" * 50
+    sha1 = "WARC-Payload-Digest: sha1:" + base64.b32encode(hashlib.sha1(page).digest()).decode()
+    answer = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n" + page
+    http = "Content-Type: application/http; msgtype=response"
+    good = [record("warcinfo", "a-1", b"software: x\r\n"), record("response", "a-2", answer, http, sha1),
+            record("revisit", "a-3", b"HTTP/1.1 200 OK\r\n\r\n", http, sha1, "WARC-Refers-To: <urn:uuid:a-2>"), record("metadata", "a-4", b"")]
+    (tmp_path / "good.warc.gz").write_bytes(b"".join(good))
+    got = {r.record_id: r for r in warc.read_chunks(session, str(tmp_path / "good.warc.gz")).collect()}
+    assert [got[f"urn:uuid:a-{i}"].record_type for i in range(1, 5)] == ["warcinfo", "response", "revisit", "metadata"]
+    assert got["urn:uuid:a-2"].chunk == page and got["urn:uuid:a-2"].payload_digest == hashlib.sha256(page).hexdigest()
+    assert got["urn:uuid:a-3"].refers_to_record == "urn:uuid:a-2" and got["urn:uuid:a-3"].payload_digest == hashlib.sha1(page).hexdigest()
+    assert all(r.page_id is None for r in got.values())
+    (tmp_path / "bad.warc.gz").write_bytes(record("response", "b-1", answer + b"!", http, sha1))
+    assert warc.read_chunks(session, str(tmp_path / "bad.warc.gz"), strict=False).count() == 1
+    with pytest.raises(Exception, match="does not match its digest"):
+        warc.read_chunks(session, str(tmp_path / "bad.warc.gz")).collect()
+
+
 def test_archives_of_no_pages_are_empty(session, tmp_path):
     warc.write_archives(session.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "e"))
     assert warc.read_chunks(session, str(tmp_path / "e")).count() == 0
