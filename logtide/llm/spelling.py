@@ -7,6 +7,9 @@ letters without two of them. Letters that differ lie in at most two parts, so ne
 least one signature in common, whatever the edit. They also begin or end alike, for an edit leaves
 one half of a word as it was; a signature counts together with either end. An equality join finds the
 candidates, and the join itself checks the edit distance, so that no other pair ever leaves it.
+
+Every join here is of tables that grow with the vocabulary. They are small on disk and many times
+that in memory, so all of them are merge joins and none is broadcast through the driver.
 """
 
 from __future__ import annotations
@@ -78,7 +81,7 @@ def near_words(words: DataFrame, shortest: int = SHORTEST) -> DataFrame:
     keyed = words.select("word", "n", F.explode(signatures(F.col("word"), shortest // 2)).alias("signature"))
     other = keyed.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("signature").alias("shared"))
     close = (F.abs(F.length("word") - F.length("near")) <= 1) & (F.levenshtein("word", "near", 1) == 1)
-    pairs = keyed.join(other, (F.col("signature") == F.col("shared")) & (F.col("word") < F.col("near")) & close)
+    pairs = keyed.hint("merge").join(other, (F.col("signature") == F.col("shared")) & (F.col("word") < F.col("near")) & close)
     pairs = pairs.select("word", "near", "n", "near_n").distinct()
     return pairs.select("word", "near", "near_n").unionByName(
         pairs.select(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n")))
@@ -89,7 +92,7 @@ def roots(forms: DataFrame) -> DataFrame:
     reached = stored(forms.select("word", F.col("form").alias("root")), "spelling")
     while True:
         onward = reached.select(F.col("word").alias("at"), F.col("root").alias("further"))
-        stepped = stored(reached.join(onward, F.col("root") == F.col("at"), "left").select(
+        stepped = stored(reached.hint("merge").join(onward, F.col("root") == F.col("at"), "left").select(
             "word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")), "spelling")
         if stepped.where("moved").isEmpty():
             return stepped.select("word", "root")
@@ -109,9 +112,9 @@ def spelling_variants(words: DataFrame, shortest: int = SHORTEST, rarest: int =
     kept = stored(counted.where((F.length("word") >= shortest) & (F.col("n") >= rarest)), "spelling")
     best = near_words(kept, shortest).groupBy("word").agg(
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
-    formed = kept.join(best, "word", "left").withColumn("leads", -F.col("best.less") >= F.lit(times) * F.col("n"))
+    formed = kept.hint("merge").join(best, "word", "left").withColumn("leads", -F.col("best.less") >= F.lit(times) * F.col("n"))
     formed = stored(formed.select(
         "word", F.when(F.col("leads"), F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("bigint").alias("n_near"),
         F.when(F.col("leads"), -F.col("best.less")).alias("form_n")), "spelling")
     ends = roots(formed.where("form is not null"))
-    return formed.join(ends, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return formed.hint("merge").join(ends, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

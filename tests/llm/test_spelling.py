@@ -60,3 +60,13 @@ def test_words_are_runs_of_letters_with_ascii_lowered(spark, monkeypatch):
         for (i, w), n in wanted.items():
             want[name(i, w)] += n
         assert got == want
+
+
+def test_no_table_of_words_is_broadcast(spark, monkeypatch):
+    """A vocabulary of a few megabytes on disk takes hundreds once it is spread out by signature."""
+    plans = []
+    plan = lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString())
+    monkeypatch.setattr(spelling, "stored", lambda df, name, keep=spelling.stored: (plan(df), keep(df, name))[1])
+    table = prepare(spark).createDataFrame([("lettters", 5), ("letters", 50), ("another", 9)], "word string, n long")
+    plan(spelling.spelling_variants(table))
+    assert sum(p.count("SortMergeJoin") for p in plans) >= 4 and not any("Broadcast" in p for p in plans)
