@@ -177,3 +177,14 @@ def test_highly_compressed_records_leave_in_several_batches():
     out = list(U._unbundle_rows([batch], ["shard_id"], True, True, flush_bytes=3 << 20))
     assert [b.num_rows for b in out] == [3, 3, 3, 1]
     assert all(len(v.as_py()) == 1 << 20 for b in out for v in b.column("payload"))
+
+
+def test_unbundled_records_leave_in_small_batches_by_default():
+    import pyarrow as pa
+
+    # Made up: twenty records of a megabyte of zeros each.
+    blob = zlib.compress(bytes(1 << 20))
+    batch = pa.RecordBatch.from_pydict({"shard_id": ["s"] * 20, "data": [blob] * 20, "kind": ["zlib"] * 20,
+                                        "error": pa.nulls(20, pa.string())})
+    out = list(U._unbundle_rows([batch], ["shard_id"], True, True))
+    assert sum(b.num_rows for b in out) == 20 and max(b.nbytes for b in out) < 6 << 20
