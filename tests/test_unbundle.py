@@ -188,3 +188,16 @@ def test_unbundled_records_leave_in_small_batches_by_default():
                                         "error": pa.nulls(20, pa.string())})
     out = list(U._unbundle_rows([batch], ["shard_id"], True, True))
     assert sum(b.num_rows for b in out) == 20 and max(b.nbytes for b in out) < 6 << 20
+
+
+def test_records_reach_python_in_small_batches(spark):
+    import pyarrow as pa
+
+    from logtide import session
+
+    session.prepare(spark)
+    # Made up: thirty records of a megabyte each.
+    large = spark.range(30, numPartitions=1).selectExpr("repeat('x', 1 << 20) as data")
+    sizes = large.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.nbytes]}) for b in batches), "n long")
+    found = [r.n for r in sizes.collect()]
+    assert sum(found) >= 30 << 20 and max(found) < 6 << 20
