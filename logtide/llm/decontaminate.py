@@ -1,11 +1,12 @@
 """Benchmark passages in documents, verbatim or reworded, by latent semantic retrieval.
 
 Words are weighted by their inverse document frequency over the whole corpus. A randomised singular
-value decomposition of the benchmark's own passages, run as Spark jobs over them, gives the latent
-space in which those passages lie. A space has no fewer dimensions than passages, so that each of
-them keeps its length there; a larger benchmark has several spaces. Documents are read in overlapping windows of ``WINDOW`` words; a
-window whose cosine to a passage reaches ``LEAST_COSINE`` makes a candidate. A window can only do so
-if enough of its weight falls on words of the benchmark, which spares most windows the projection.
+value decomposition of the benchmark's own passages, run as Spark jobs over them, gives a latent
+space of half as many dimensions as passages; a larger benchmark has several spaces. Documents are
+read in overlapping windows of ``WINDOW`` words. Windows and passages are compared as they lie in
+the space, each scaled to length 1 there, so that none is lost for what the space leaves out. A window
+whose cosine to a passage reaches ``LEAST_COSINE`` there, and by their own words too, makes a candidate.
+Windows with little of their weight on words of the benchmark are spared the projection.
 
 A candidate counts if the longest common subsequence of words of the item and the text around the
 window covers ``LEAST_SHARE`` of the item and, for an item with an answer, the answer stands there too.
@@ -23,8 +24,8 @@ PLACE_BITS = 18
 WINDOW = 32
 # Half a window: what is no longer than that lies whole in one of them.
 STEP = 16
-# Dimensions of a latent space, and the passages that share it.
-RANK = 384
+# Passages that share a latent space, which has half as many dimensions. A longer item has one for itself, no larger.
+PASSAGES = 384
 # Low enough for short items of which only LEAST_SHARE is left, in a window that holds other text too.
 LEAST_COSINE = 0.2
 LEAST_SHARE = 0.6
@@ -90,7 +91,7 @@ def _vectors(places, weights, column_of, start, stop) -> np.ndarray:
     return out
 
 
-def latent_space(items: DataFrame, weights: np.ndarray, column_of: np.ndarray, rank: int = RANK, rounds: int = 2) -> np.ndarray:
+def latent_space(items: DataFrame, weights: np.ndarray, column_of: np.ndarray, rank: int = PASSAGES // 2, rounds: int = 2) -> np.ndarray:
     """Orthonormal basis (places x rank) of the leading space of the items' TF-IDF passages.
 
     Randomised subspace iteration: each round multiplies by the passages' matrix and its transpose,
@@ -108,7 +109,7 @@ def latent_space(items: DataFrame, weights: np.ndarray, column_of: np.ndarray, r
                 _, start, stop = _windows(ranges)
                 for k in range(0, len(start), 500):
                     rows = _vectors(_place(hashes), weights, column_of, start[k : k + 500], stop[k : k + 500])
-                    rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-6)
+                    rows = _scaled(rows)
                     total += rows.T @ (rows @ basis)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["part"])
 
@@ -144,12 +145,12 @@ def _contains(text: list[int], answer: list[int]) -> bool:
     return any(text[k : k + len(answer)] == answer for k in range(len(text) - len(answer) + 1))
 
 
-def _sharing(items, rank: int):
-    """Runs of items with at most ``rank`` passages together, and their number; a longer item is alone."""
+def _sharing(items, most: int):
+    """Runs of items with at most ``most`` passages together, and their number; a longer item is alone."""
     counts = [np.bincount(_windows(ranges)[0], minlength=len(ranges) - 1) for _, _, ranges in _read(items.column("text").combine_chunks())]
     first = passages = 0
     for k, own in enumerate(np.concatenate(counts).tolist() if counts else []):
-        if passages and passages + own > rank:
+        if passages and passages + own > most:
             yield items.slice(first, k - first), passages
             first, passages = k, 0
         passages += own
@@ -157,6 +158,11 @@ def _sharing(items, rank: int):
         yield items.slice(first), passages
 
 
+def _scaled(rows: np.ndarray) -> np.ndarray:
+    """The rows, each scaled to length 1."""
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-6)
+
+
 class _Search:
     """The items of one latent space, as the tasks need them."""
 
@@ -174,8 +180,11 @@ class _Search:
             _, start, stop = _windows(np.array([0, len(w)]))
             rows = _vectors(_place(w), weights, column_of, start, stop)
             owner += [k] * len(rows)
-            passages.append(rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-6))
-        self.owner, self.scores = np.array(owner), (basis @ (np.concatenate(passages) @ basis).T).astype(np.float32)
+            passages.append(_scaled(rows))
+        passages = np.concatenate(passages)
+        self.owner, self.passages = np.array(owner), _scaled(passages @ basis).T
+        # Words that are not the benchmark's have column -1, the last row, and add nothing.
+        self.basis, self.words = (np.concatenate([rows, np.zeros_like(rows[:1])]) for rows in (basis, np.ascontiguousarray(passages.T)))
 
     def find(self, hashes, ranges):
         """(text, item, cosine, share) of every item found in a block of texts."""
@@ -185,18 +194,19 @@ class _Search:
         squares = np.concatenate([[0], np.cumsum(squares)])
         text, start, stop = _windows(ranges)
         norm = squares[stop] - squares[start]
-        # The cosine cannot exceed the share of weight that lies on the benchmark's words.
+        # The cosine of the words cannot exceed the share of weight that lies on the benchmark's.
         hopeful = np.flatnonzero((known[stop] - known[start] >= LEAST_COSINE**2 * norm) & (norm > 0))
         best: dict[tuple[int, int], tuple[float, float]] = {}
         for k in range(0, len(hopeful), 500):
             own = hopeful[k : k + 500]
-            # A window's product with the passages is the sum of those of its words.
+            # A window lies in the space where the sum of its words does.
             at = start[own][:, None] + np.arange(WINDOW)
             words_at = places[np.minimum(at, len(places) - 1)]
-            counted = (at < stop[own][:, None]) & (self.column_of[words_at] >= 0)
-            weights = np.where(counted, self.weights[words_at], 0)[:, None, :]
-            cosines = (weights @ self.scores[self.column_of[words_at]])[:, 0] / np.sqrt(norm[own])[:, None]
-            for i, j in zip(*np.nonzero(cosines >= LEAST_COSINE)):
+            weights, columns = np.where(at < stop[own][:, None], self.weights[words_at], 0), self.column_of[words_at]
+            cosines = _scaled((weights[:, None, :] @ self.basis[columns])[:, 0]) @ self.passages
+            i, j = np.nonzero(cosines >= LEAST_COSINE)
+            alike = (weights[i] * self.words[columns[i], j[:, None]]).sum(axis=1) >= LEAST_COSINE * np.sqrt(norm[own[i]])
+            for i, j in zip(i[alike], j[alike]):
                 row, item = int(text[own[i]]), int(self.owner[j])
                 words, answer = self.items[item], self.answers[item]
                 low = max(int(ranges[row]), int(start[own[i]]) - len(words))
@@ -229,12 +239,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     found, weights = docs.sparkSession.createDataFrame([], schema), None
     for k in range(0, items.num_rows, ITEMS_AT_ONCE):
         searches = []
-        for part, passages in _sharing(items.slice(k, ITEMS_AT_ONCE), RANK):
+        for part, passages in _sharing(items.slice(k, ITEMS_AT_ONCE), PASSAGES):
             places = np.unique(np.concatenate([_place(hashes) for _, hashes, _ in _read(part.column("text").combine_chunks())]))
             weights = word_weights(rows) if weights is None else weights
             column_of = np.full(1 << PLACE_BITS, -1, np.int64)
             column_of[places] = np.arange(len(places))
-            basis = latent_space(docs.sparkSession.createDataFrame(part.select(["text"])), weights, column_of, max(RANK, passages))
+            basis = latent_space(docs.sparkSession.createDataFrame(part.select(["text"])), weights, column_of, min(passages + 1, PASSAGES) // 2)
             searches.append(_Search([tuple(r.values()) for r in part.to_pylist()], weights, column_of, basis))
         if not searches:
             continue

@@ -234,6 +234,17 @@ def test_every_item_of_a_large_benchmark_finds_its_own_text(session):
     assert {(r.doc_id, r.item_id) for r in leaks.collect()} >= {(i // 10, i) for i, _ in items}
 
 
+def test_the_latent_space_is_smaller_than_its_passages_and_finds_them_all(session, monkeypatch):
+    items = [words(700 + i, 30, 5000) for i in range(40)] + [words(800, 8_000, 5000)]
+    texts = [" ".join(words(900 + i, 60, 5000) + item + words(950 + i, 60, 5000)) for i, item in enumerate(items)]
+    make, sizes = decontaminate.latent_space, []
+    monkeypatch.setattr(decontaminate, "latent_space", lambda *args: (basis := make(*args), sizes.append(basis.shape[1]))[0])
+    benchmark = session.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    leaks = decontaminate.find_leaks(made_docs(session, texts), benchmark)
+    assert {(r.doc_id, r.item_id) for r in leaks.collect()} == {(i, i) for i in range(41)}
+    assert sizes == [20, 192]  # of 40 passages, and of the 499 of the long item
+
+
 def test_short_reworded_items_are_found_inside_long_documents(session):
     items = [words(300 + i, 18, 5000) for i in range(60)]
     reworded = [[w if k % 5 in (0, 2, 4) else f"new{k}" for k, w in enumerate(item)] for item in items]
