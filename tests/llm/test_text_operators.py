@@ -284,6 +284,20 @@ def test_repeated_spans_equal_brute_force(session):
     assert repeated_spans.drop_repeated_spans(empty(session)).count() == 0
 
 
+def test_texts_are_shuffled_once_to_cut_repeated_spans(session):
+    broadcast = session.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # Columns named like those of the work on the way stay as they are.
+        docs = made_docs(session, odd_texts()).select("doc_id", "text", F.lit(1).alias("whole"), F.lit(2).alias("open"), F.lit(3).alias("id"))
+        cut = repeated_spans.drop_repeated_spans(docs)
+        assert {(r.whole, r.open, r.id) for r in cut.collect()} == {(1, 2, 3)}
+        plan = cut._jdf.queryExecution().executedPlan().toString()
+    finally:
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert "ReusedExchange" in plan
+
+
 def test_repeated_lines_go_where_three_in_a_row_repeat(session):
     texts = ["a\nb\nc\nd", "x\nb\nc\nd\ny", "a\nb", None, "", "p\nq\nr\np\nq\nr", "\n\n\n\n", "\n\n\n\n", "a\nb\nc\nd"]
     got = {r.doc_id: (r.text, r.lines_removed) for r in line_windows.drop_repeated_lines(made_docs(session, texts)).collect()}
