@@ -55,9 +55,9 @@ def word_weights(docs: DataFrame, text: str = "text") -> np.ndarray:
         for batch in batches:
             texts += batch.num_rows
             for _, hashes, ranges in _read(batch.column(0)):
-                text = np.repeat(np.arange(len(ranges) - 1), np.diff(ranges))
-                own = np.unique((text << PLACE_BITS) | _place(hashes))
-                seen += np.bincount(own & ((1 << PLACE_BITS) - 1), minlength=len(seen))
+                places = _place(hashes)
+                for start, stop in zip(ranges[:-1], ranges[1:]):
+                    seen[places[start:stop]] += 1  # once for each place, however often the text has it
         places = np.append(np.flatnonzero(seen), -1)
         yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(np.append(seen[places[:-1]], texts))], names=["place", "texts"])
 
@@ -81,6 +81,19 @@ def _windows(ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text, start, np.minimum(start + WINDOW, ranges[text + 1])
 
 
+def _halves(start: np.ndarray, stop: np.ndarray, ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows as pairs of halves; neighbouring windows share one, which is then there once.
+
+    Returned are the two halves of each window, and for each half which of its ``STEP`` words are
+    there and where. A window of no more than one half has an empty one besides.
+    """
+    words = ranges[-1]
+    first, half = np.unique([start, np.where(start + STEP < stop, start + STEP, words)], return_inverse=True)
+    end = np.append(ranges, words)[np.searchsorted(ranges, first, "right")]
+    at = first[:, None] + np.arange(STEP)
+    return half.reshape(2, -1), at < end[:, None], np.minimum(at, words - 1)
+
+
 def _vectors(places, weights, column_of, start, stop) -> np.ndarray:
     """TF-IDF rows of the windows over the benchmark's places."""
     out = np.zeros((len(start), int(column_of.max()) + 1), np.float32)
@@ -183,30 +196,32 @@ class _Search:
             passages.append(_scaled(rows))
         passages = np.concatenate(passages)
         self.owner, self.passages = np.array(owner), _scaled(passages @ basis).T
+        # What each word adds to a text's place in the space, and to its likeness to every passage by words alone.
         # Words that are not the benchmark's have column -1, the last row, and add nothing.
-        self.basis, self.words = (np.concatenate([rows, np.zeros_like(rows[:1])]) for rows in (basis, np.ascontiguousarray(passages.T)))
+        self.rank = basis.shape[1]
+        self.adds = np.concatenate([np.concatenate([basis, passages.T], axis=1), np.zeros((1, self.rank + len(passages)), np.float32)])
+        self.most = self.adds[:, self.rank :].max(axis=1).astype(np.float64)
 
     def find(self, hashes, ranges):
         """(text, item, cosine, share) of every item found in a block of texts."""
         places = _place(hashes)
-        squares = self.weights[places].astype(np.float64) ** 2
-        known = np.concatenate([[0], np.cumsum(squares * (self.column_of[places] >= 0))])
-        squares = np.concatenate([[0], np.cumsum(squares)])
+        weights, columns = self.weights[places], self.column_of[places]
+        squares = np.concatenate([[0], np.cumsum(weights.astype(np.float64) ** 2)])
+        most = np.concatenate([[0], np.cumsum(weights * self.most[columns])])
         text, start, stop = _windows(ranges)
-        norm = squares[stop] - squares[start]
-        # The cosine of the words cannot exceed the share of weight that lies on the benchmark's.
-        hopeful = np.flatnonzero((known[stop] - known[start] >= LEAST_COSINE**2 * norm) & (norm > 0))
+        least = LEAST_COSINE * np.sqrt(squares[stop] - squares[start])
+        # By its words, a window is no more like any passage than if each word stood in the one that it counts most in.
+        hopeful = np.flatnonzero((most[stop] - most[start] >= 0.999 * least) & (least > 0))
         best: dict[tuple[int, int], tuple[float, float]] = {}
-        for k in range(0, len(hopeful), 500):
-            own = hopeful[k : k + 500]
+        for k in range(0, len(hopeful), 200):
+            own = hopeful[k : k + 200]
+            half, there, at = _halves(start[own], stop[own], ranges)
             # A window lies in the space where the sum of its words does.
-            at = start[own][:, None] + np.arange(WINDOW)
-            words_at = places[np.minimum(at, len(places) - 1)]
-            weights, columns = np.where(at < stop[own][:, None], self.weights[words_at], 0), self.column_of[words_at]
-            cosines = _scaled((weights[:, None, :] @ self.basis[columns])[:, 0]) @ self.passages
-            i, j = np.nonzero(cosines >= LEAST_COSINE)
-            alike = (weights[i] * self.words[columns[i], j[:, None]]).sum(axis=1) >= LEAST_COSINE * np.sqrt(norm[own[i]])
-            for i, j in zip(i[alike], j[alike]):
+            sums = (np.where(there, weights[at], 0)[:, None, :] @ self.adds[columns[at]])[:, 0]
+            sums = sums[half[0]] + sums[half[1]]
+            cosines = _scaled(sums[:, : self.rank]) @ self.passages
+            found = np.flatnonzero((cosines >= LEAST_COSINE) & (sums[:, self.rank :] >= least[own, None]))
+            for i, j in zip(*np.divmod(found, cosines.shape[1])):
                 row, item = int(text[own[i]]), int(self.owner[j])
                 words, answer = self.items[item], self.answers[item]
                 low = max(int(ranges[row]), int(start[own[i]]) - len(words))

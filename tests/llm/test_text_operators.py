@@ -7,6 +7,7 @@ import random
 import time
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -254,6 +255,15 @@ def test_short_reworded_items_are_found_inside_long_documents(session):
     assert {(r.doc_id, r.item_id) for r in leaks.collect()} == {(i, i) for i in range(60)}
 
 
+def test_neighbouring_windows_share_their_common_half():
+    ranges = np.array([0, 0, 1_000, 1_010, 1_026, 1_026, 1_063])
+    _, start, stop = decontaminate._windows(ranges)
+    half, there, at = decontaminate._halves(start, stop, ranges)
+    for k, (i, j) in enumerate(zip(*half)):
+        assert [*at[i][there[i]], *at[j][there[j]]] == list(range(start[k], stop[k]))
+    assert len(at) <= 1_000 / decontaminate.STEP + 12 < 2 * len(start) - 40
+
+
 def test_common_words_is_the_longest_common_subsequence():
     rng = random.Random(7)
     for _ in range(100):
