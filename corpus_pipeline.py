@@ -47,9 +47,10 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> Data
     """One document of each class of near copies stays, the one with the smallest id; nulls come last."""
     prepare(spark)
     docs = marked(docs)
-    classes = jaccard_join.similar_documents(docs, doc_id="mark").select(F.col("doc_id").alias("mark"), "class_id").distinct()
-    ids = docs.select("mark", F.struct(F.col("doc_id").isNull(), "doc_id", "mark").alias("order")).distinct()
-    kept = ids.join(classes, "mark").groupBy("class_id").agg(F.min("order").alias("first")).select("first.mark")
+    classes = jaccard_join.similar_documents(docs, doc_id="mark").groupBy(F.col("doc_id").alias("mark")).agg(F.min("class_id").alias("class_id"))
+    ids = docs.groupBy("mark").agg(F.min("doc_id").alias("doc_id"))  # rows of one mark have one id
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "mark")
+    kept = ids.join(classes, "mark").groupBy("class_id").agg(F.min(order).alias("first")).select("first.mark")
     return docs.hint("merge").join(kept, "mark").dropDuplicates(["mark"]).select(*COLUMNS)
 
 

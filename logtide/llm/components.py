@@ -11,28 +11,35 @@ from logtide.llm.common import stored
 def connected(links: DataFrame) -> DataFrame:
     """Rows (node, root) for every node of ``links`` (a, b); root is the smallest node it reaches.
 
-    Large-star and small-star steps alternate: each hangs a node's neighbours on its smallest one,
-    until all links point at roots. The number of rounds grows with the logarithm of the largest
-    group's diameter. No step gathers a node's neighbours in one place.
+    Large-star and small-star steps alternate: each hangs a node's larger or smaller neighbours on
+    its smallest one, and the last is the one after which all links point at roots. The number of
+    steps grows with the logarithm of the largest group's diameter. No step gathers a node's
+    neighbours in one place. A link may come up several times in later steps, which changes nothing
+    and saves the shuffles that would remove it.
     """
     edges = stored(
         links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
-    while not _stars(edges):
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u")
-        hung = small.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
-            least.select("u", F.col("m").alias("v"))).distinct()
-        edges = stored(hung, "links")
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(
-        edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
-
-
-def _stars(edges: DataFrame) -> bool:
-    """Whether every node hangs on one root, and no root hangs on another node."""
-    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")).unionByName(
-        edges.select(F.col("v").alias("node"), F.lit(0).alias("hangs"), F.lit(1).alias("holds")))
-    seen = ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds"))
-    return seen.where("hangs + holds > 1").count() == 0
+    large = True
+    while True:
+        nodes = stored(_smallest(edges), "links")
+        if nodes.where("loose").isEmpty():
+            return nodes.select("node", "root")
+        if large:
+            hung = edges.join(nodes, F.col("v") == F.col("node")).select("u", F.col("root").alias("v"))
+        else:
+            others = edges.join(nodes, F.col("u") == F.col("node")).where("v != root").select(F.col("v").alias("u"), F.col("root").alias("v"))
+            hung = others.unionByName(nodes.where("node != root").select(F.col("node").alias("u"), F.col("root").alias("v")))
+        edges, large = stored(hung, "links"), not large
+
+
+def _smallest(edges: DataFrame) -> DataFrame:
+    """(node, root, loose) with the smallest of each node and its neighbours as root.
+
+    A node is loose if it hangs on several others, or on one while others hang on it.
+    """
+    ends = edges.select(F.explode(F.array(
+        F.struct(F.col("u").alias("node"), F.col("v").alias("below"), F.lit(False).alias("holds")),
+        F.struct(F.col("v").alias("node"), F.lit(None).cast("bigint").alias("below"), F.lit(True).alias("holds")))).alias("end")).select("end.*")
+    seen = ends.groupBy("node").agg(F.min("below").alias("least"), F.max("below").alias("most"), F.max("holds").alias("holds"))
+    return seen.select("node", F.coalesce("least", "node").alias("root"),
+                       (F.col("most").isNotNull() & (F.col("holds") | (F.col("least") != F.col("most")))).alias("loose"))

@@ -225,8 +225,10 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     exact = stored(_links_within(sets, lambda a, b: _linked(a, b, similarity)), "jaccard")
 
     classes = connected(exact.select(F.col("id").alias("a"), F.col("reaches").alias("b")))
-    counted = exact.groupBy("id").agg(F.sum("links").alias("links"))
-    of_text = texts.join(counted, "id", "left").join(classes, F.col("id") == F.col("node"), "left").select(
+    found = exact.select("id", "links", F.lit(None).cast("bigint").alias("root")).unionByName(
+        classes.select(F.col("node").alias("id"), F.lit(0).cast("bigint").alias("links"), "root"))
+    found = found.groupBy("id").agg(F.sum("links").alias("links"), F.min("root").alias("root"))
+    of_text = texts.select("id", "digest").join(found, "id", "left").select(
         "digest", F.col("id").alias("same_as"), F.coalesce("root", "id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
     return marks.select("id", "digest").join(of_text, "digest", "left").select(
         F.col("id").alias("doc_id"), F.coalesce("same_as", "id").alias("same_as"),

@@ -39,3 +39,20 @@ def test_groups_equal_union_find(spark, links):
     wanted = roots_of([link for link in links if link[0] != link[1]])
     assert len(found) == len(wanted)
     assert {r.node: r.root for r in found} == wanted
+
+
+def test_links_two_steps_from_their_root_take_few_stages(spark):
+    links = spark.createDataFrame([(k, k // 10) for k in range(100, 1000)] + [(k, k // 10) for k in range(10, 100)], "a bigint, b bigint")
+    context, joins = spark.sparkContext, spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    context.setJobGroup("two steps", "connected groups")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = connected(links)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", joins)
+    assert {r.node: r.root for r in found.collect()} == {k: int(str(k)[0]) for k in range(1, 1000)}
+    tracker = context.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("two steps") for s in tracker.getJobInfo(job).stageIds}
+    ran = [s for s in map(tracker.getStageInfo, stages) if s and s.numCompletedTasks]
+    assert 0 < len(ran) <= 13
